@@ -362,3 +362,59 @@ def merge_carcass_edits(spark: SparkSession, root: str, kept_path: str | None =
 
 def validate_survey_inputs(spark: SparkSession, root: str) -> DataFrame:
     return jobs.validate_survey_inputs(spark, root)
+
+
+# ------------------------------------------------------------ streams
+
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def streaming_live_summary(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Run the live summary stream over every sighting now in ``root`` and return its output table."""
+    from spawnlens.streaming import summaries
+
+    base = _fresh_dir(spark, "spawning-streams")
+    ds = _ds(spark, root)
+    stream = summaries.read_layer_stream(spark, root, schemas.LIVE, glob="live_sightings.parquet")
+    _run_to_end(summaries.start_live_summary(spark, ds, stream, f"{base}/live_summary", f"{base}/_checkpoint", _cfg(year)))
+    return spark.read.parquet(f"{base}/live_summary")
+
+
+def streaming_carcass_summary(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Run the carcass summary stream over every find now in ``root`` and return its output table."""
+    from spawnlens.streaming import summaries
+
+    base = _fresh_dir(spark, "spawning-streams")
+    ds = _ds(spark, root)
+    stream = summaries.read_layer_stream(spark, root, schemas.CARCASSES, glob="carcass_finds.parquet")
+    _run_to_end(summaries.start_carcass_summary(spark, ds, stream, f"{base}/carcass_summary", f"{base}/_checkpoint", _cfg(year)))
+    return spark.read.parquet(f"{base}/carcass_summary")
+
+
+def streaming_carcass_edits_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every change now in ``root`` to the kept carcass table as a stream; return the merged table."""
+    from spawnlens.streaming import summaries
+
+    base = _fresh_dir(spark, "spawning-streams")
+    kept = jobs.kept_carcasses(tables.read_table(spark, root, "carcass_finds"))
+    stream = summaries.read_layer_stream(spark, root, schemas.CARCASS_EDITS, glob="carcass_edits.parquet")
+    _run_to_end(summaries.start_carcass_edits_upsert(spark, kept, stream, f"{base}/carcass_finds", f"{base}/_checkpoint"))
+    return spark.read.parquet(f"{base}/carcass_finds")
+
+
+def streaming_raw_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the four layers as streams; return each archive's row count."""
+    from spawnlens.streaming import summaries
+
+    base = _fresh_dir(spark, "spawning-archive")
+    result = []
+    for table in schemas.SURVEY_TABLES:
+        stream = summaries.read_layer_stream(spark, root, schemas.ALL_TABLES[table], glob=f"{table}.parquet")
+        path = f"{base}/{table}"
+        _run_to_end(summaries.start_raw_archive(spark, table, stream, path, f"{base}/_checkpoints/{table}"))
+        result.append((table, spark.read.parquet(path).count()))
+    return spark.createDataFrame(result, "table string, rows bigint")

@@ -109,7 +109,8 @@ def write_csv_extract(df: DataFrame, path: str) -> None:
         out.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
-        .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
