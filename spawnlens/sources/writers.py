@@ -28,6 +28,7 @@ BACKUP_OUTPUTS = {
 REPORT_OUTPUTS = ["metadata", "live_detail", "carcass_detail", "live_summary", "carcass_summary"]
 EXTRACT_OUTPUT = "live_extract"
 REPORT_PREFIX = "SpawningSurvey"
+CSV_NULL_MARKER = "\u0000"
 
 
 def run_stamp() -> str:
@@ -60,7 +61,14 @@ def read_back(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.St
     if not is_complete(spark, path):
         return None
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+        # An empty unquoted field is null and a quoted "" is the empty string: the reader's
+        # null marker is a value no text holds, so only unquoted empties map to it.
+        reader = (
+            spark.read.option("header", True)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("nullValue", CSV_NULL_MARKER)
+        )
         return reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
     return spark.read.format(fmt).load(path)
 

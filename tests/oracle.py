@@ -59,3 +59,8 @@ def diff(df, con, sql: str, limit: int = 5) -> str | None:
         f"rows differ: spark {sum(srows.values())} duckdb {sum(drows.values())}\n"
         f"  only spark: {only_s}\n  only duckdb: {only_d}"
     )
+
+
+def bag(df) -> Counter:
+    """The rows of a DataFrame as a multiset (order and null placement ignored)."""
+    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
