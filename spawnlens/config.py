@@ -36,7 +36,7 @@ def local_midnight_utc(day: dt.date, zone: str) -> dt.datetime:
 class ReportConfig:
     """Everything a yearly report depends on besides its input tables."""
 
-    year: int = DEFAULT_YEAR
+    year: int | None = DEFAULT_YEAR
     zone: str = LOCAL_ZONE
     suffix: str = LOCAL_SUFFIX
     cutover_date: dt.date = CUTOVER_LOCAL_DATE

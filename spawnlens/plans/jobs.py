@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spawnlens.config import ReportConfig
+from spawnlens.config import DEFAULT_YEAR, ReportConfig
 from spawnlens.functions import timefuncs as tf
 from spawnlens.plans import analytics, reports
 from spawnlens.sources import schemas, writers
@@ -79,7 +79,7 @@ def annual_report(
 
 
 def hosted_layer_annual_report(
-    spark: SparkSession, root: str, year: int = reports.ReportConfig().year, out_root: str | None = None, stamp: str | None = None
+    spark: SparkSession, root: str, year: int = DEFAULT_YEAR, out_root: str | None = None, stamp: str | None = None
 ) -> DataFrame:
     """The main yearly run over the exported hosted layers in ``root``."""
     ds = load_dataset(spark, root)
@@ -87,7 +87,7 @@ def hosted_layer_annual_report(
 
 
 def snapshot_folder_annual_report(
-    spark: SparkSession, root: str, year: int = ReportConfig().year, out_root: str | None = None, stamp: str | None = None
+    spark: SparkSession, root: str, year: int = DEFAULT_YEAR, out_root: str | None = None, stamp: str | None = None
 ) -> DataFrame:
     """The yearly run over a downloaded snapshot folder; stops before writing if a table is absent or mistyped."""
     check = scan_survey_dataset(spark, root).where(~F.col("schema_ok")).collect()
@@ -98,7 +98,7 @@ def snapshot_folder_annual_report(
 
 
 def script_tool_annual_report_v1(
-    spark: SparkSession, root: str, year: int = ReportConfig().year, out_folder: str | None = None, stamp: str | None = None
+    spark: SparkSession, root: str, year: int = DEFAULT_YEAR, out_folder: str | None = None, stamp: str | None = None
 ) -> DataFrame:
     """The older parameterised tool: year and output folder as arguments, older live sums, no CSV extract."""
     ds = load_dataset(spark, root)
@@ -143,27 +143,42 @@ def survey_years(surveys: DataFrame) -> list[int]:
 def all_years_report_backfill(
     spark: SparkSession, root: str, out_root: str | None = None, stamp: str | None = None
 ) -> DataFrame:
-    """Build metadata and both summaries for every survey year, one folder per year.
+    """Build metadata and both summaries for every survey year in one pass each.
 
-    The shared survey context (roster, local dates) is computed once and
-    checkpointed; each year's folder is overwritten, never appended.
+    Each survey belongs to exactly one UTC year, so the all-years tables are
+    the union of the yearly ones. They are written partitioned by year (one
+    folder per year under each output); dynamic partition overwrite replaces a
+    year's folder without touching others, never appending. Returns the rows
+    per year and output, counted from what was written.
     """
     ds = load_dataset(spark, root)
     out_root = out_root or default_output_root(spark)
     stamp = stamp or writers.run_stamp()
-    checkpoint_dir(spark)
-    result = []
-    for year in survey_years(ds.surveys):
-        cfg = ReportConfig(year)
-        tables = {
-            "metadata": reports.survey_metadata(ds, cfg),
-            "live_summary": reports.live_summary(ds, cfg),
-            "carcass_summary": reports.carcass_summary(ds, cfg),
-        }
-        folder = f"{out_root.rstrip('/')}/{writers.REPORT_PREFIX}_backfill_{stamp}/year={year}"
-        written = writers.write_report_bundle(spark, tables, folder)
-        result += [(year, r["output"], r["rows"]) for r in written.collect()]
-    return spark.createDataFrame(result, "year int, output string, rows bigint")
+    cfg = ReportConfig(None)
+    extra = ("report_year",)
+    outputs = {
+        "metadata": reports.survey_metadata(ds, cfg, extra),
+        "live_summary": reports.live_summary_unsorted(ds, cfg, extra=extra),
+        "carcass_summary": reports.carcass_summary_unsorted(ds, cfg, extra),
+    }
+    folder = f"{out_root.rstrip('/')}/{writers.REPORT_PREFIX}_backfill_{stamp}"
+    counts = None
+    for name, df in outputs.items():
+        path = f"{folder}/{name}"
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("report_year")
+            .parquet(path)
+        )
+        written = (
+            spark.read.parquet(path)
+            .groupBy(F.col("report_year").cast("int").alias("year"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .withColumn("output", F.lit(name))
+        )
+        counts = written if counts is None else counts.unionByName(written)
+    return counts.select("year", "output", "rows")
 
 
 # ---------------------------------------------------------------- carcass change log

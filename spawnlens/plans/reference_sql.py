@@ -572,6 +572,15 @@ UNION ALL SELECT 'carcass_finds', CAST(COUNT(*) AS BIGINT) FROM carcass_finds
 UNION ALL SELECT 'survey_observers', CAST(COUNT(*) AS BIGINT) FROM survey_observers"""
 
 
+ALL_YEARS_REPORT_BACKFILL_SQL = f"""WITH {_year_live_sums('dtmDate IS NOT NULL')}, {_year_carcass_sums('dtmDate IS NOT NULL', 'c.strCarcassSpecies IS NOT NULL')},
+d AS (SELECT globalid, CAST(year(dtmDate) AS INTEGER) AS yr FROM survey_visits WHERE dtmDate IS NOT NULL)
+SELECT yr AS year, 'metadata' AS output, CAST(COUNT(*) AS BIGINT) AS rows FROM d GROUP BY yr
+UNION ALL
+SELECT d.yr, 'live_summary', CAST(COUNT(*) AS BIGINT) FROM d LEFT JOIN agg a ON a.sid = d.globalid GROUP BY d.yr
+UNION ALL
+SELECT d.yr, 'carcass_summary', CAST(COUNT(*) AS BIGINT) FROM d LEFT JOIN cagg a ON a.sid = d.globalid GROUP BY d.yr"""
+
+
 BY_QUERY: dict[str, str] = {
     "survey_metadata": SURVEY_METADATA_SQL,
     "live_summary": LIVE_SUMMARY_SQL,
@@ -634,4 +643,5 @@ BY_QUERY: dict[str, str] = {
     "write_report_bundle": WRITE_REPORT_BUNDLE_SQL,
     "write_raw_backup": WRITE_RAW_BACKUP_SQL,
     "write_csv_extract": LIVE_CURRENT_EXTRACT_SQL,
+    "all_years_report_backfill": ALL_YEARS_REPORT_BACKFILL_SQL,
 }

@@ -45,7 +45,9 @@ def head_columns(suffix: str = "_Pacific") -> list[str]:
 
 
 def year_surveys(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
-    """The report year's surveys (UTC date in the year)."""
+    """The report year's surveys (UTC date in the year); every dated survey when the year is None."""
+    if cfg.year is None:
+        return ds.surveys.where(F.col("dtmDate").isNotNull())
     return temporal.filter_year(ds.surveys, cfg.year)
 
 
@@ -77,15 +79,16 @@ def survey_context(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
                 tf.duration_minutes(F.col("dtmManualTimeStart"), F.col("dtmManualTimeEnd"))
             ),
             "_era": temporal.era(F.col("CreationDate"), cfg.cutover_utc),
+            "report_year": F.year("dtmDate"),
         }
     )
     return join_survey_observers(s, ds.observers)
 
 
-def survey_metadata(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
-    """One row per survey of the year in the report's 17-column layout."""
+def survey_metadata(ds: SurveyDataset, cfg: ReportConfig, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per survey of the year in the report's 17-column layout (plus ``extra`` context columns)."""
     cols = head_columns(cfg.suffix) + ["ysnLiveFish", "ysnCarcasses", "strComments", f"CreationDate{cfg.suffix}"]
-    return survey_context(ds, cfg).select(*cols)
+    return survey_context(ds, cfg).select(*cols, *extra)
 
 
 # ---------------------------------------------------------------- live fish
@@ -164,9 +167,8 @@ def live_review_rollup(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
     return relational.sort_by_stream_date(out, ["globalid_x", "strLiveSpecies"], date_text=f"dtmDate{cfg.suffix}")
 
 
-def _live_summary_unsorted(ds: SurveyDataset, cfg: ReportConfig, drop_null_species: bool = False) -> DataFrame:
-    ctx = survey_context(ds, cfg)
-    parts = live_parts_by_survey_species(ds.live, drop_null_species)
+def live_summary_from_parts(ctx: DataFrame, parts: DataFrame, cfg: ReportConfig, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Survey context joined to summed live parts: one row per survey and species, one for empty surveys."""
     joined = ctx.join(
         parts, (ctx["globalid"] == parts["parentglobalid"]) & ctx["_era"].isNotNull(), "left"
     ).withColumns(rules.live_measures_from_parts(F.col("_era")))
@@ -174,26 +176,33 @@ def _live_summary_unsorted(ds: SurveyDataset, cfg: ReportConfig, drop_null_speci
     joined = cleaning.mark_reported_absence(joined, "ysnLiveFish", "_absent")
     joined = relational.combine_zero_and_total(joined, "_absent", "intLiveFish", "intLiveFish")
     cols = head_columns(cfg.suffix) + ["ysnLiveFish", "strLiveSpecies"] + LIVE_SUM_MEASURES + ["strComments"]
-    return joined.select(*cols)
+    return joined.select(*cols, *extra)
+
+
+def live_summary_unsorted(
+    ds: SurveyDataset, cfg: ReportConfig, drop_null_species: bool = False, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    parts = live_parts_by_survey_species(ds.live, drop_null_species)
+    return live_summary_from_parts(survey_context(ds, cfg), parts, cfg, extra)
 
 
 def live_summary(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
     """Live fish, sexes, pairs and redds per year survey and species, one row for empty surveys."""
     return relational.sort_by_stream_date(
-        _live_summary_unsorted(ds, cfg), ["globalid", "strLiveSpecies"], date_text=f"dtmDate{cfg.suffix}"
+        live_summary_unsorted(ds, cfg), ["globalid", "strLiveSpecies"], date_text=f"dtmDate{cfg.suffix}"
     )
 
 
 def live_summary_v1(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
     """The older tool's live summary: sightings without species dropped before summing."""
     return relational.sort_by_stream_date(
-        _live_summary_unsorted(ds, cfg, drop_null_species=True), ["globalid", "strLiveSpecies"], date_text=f"dtmDate{cfg.suffix}"
+        live_summary_unsorted(ds, cfg, drop_null_species=True), ["globalid", "strLiveSpecies"], date_text=f"dtmDate{cfg.suffix}"
     )
 
 
 def fill_null_live_counts(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
     """The live summary's keys and measures with null counts as zero."""
-    summary = _live_summary_unsorted(ds, cfg).select("globalid", "strLiveSpecies", *LIVE_SUM_MEASURES)
+    summary = live_summary_unsorted(ds, cfg).select("globalid", "strLiveSpecies", *LIVE_SUM_MEASURES)
     return cleaning.fill_null_counts(summary, LIVE_SUM_MEASURES)
 
 
@@ -335,10 +344,8 @@ def carcass_review_rollup(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
     return relational.sort_by_stream_date(out, ["globalid_x", "strCarcassSpecies"], date_text=f"dtmDate{cfg.suffix}")
 
 
-def carcass_summary(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
-    """Carcass totals per year survey and species (finds without species left out), one row for empty surveys."""
-    ctx = survey_context(ds, cfg)
-    parts = carcass_parts_by_survey_species(ds.carcasses, drop_null_species=True)
+def carcass_summary_from_parts(ctx: DataFrame, parts: DataFrame, cfg: ReportConfig, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Survey context joined to summed carcass parts: one row per survey and species, one for empty surveys."""
     joined = ctx.join(parts, ctx["globalid"] == parts["parentglobalid"], "left")
     joined = joined.withColumn(
         "intNewNumCarcasses", rules.new_carcass_count(F.col("intNumCarcasses"), F.col("intCountedLast"))
@@ -354,8 +361,19 @@ def carcass_summary(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
         *CARCASS_NEW_COLUMNS,
         "strComments",
     ]
-    out = joined.select(*cols)
-    return relational.sort_by_stream_date(out, ["globalid", "strCarcassSpecies"], date_text=f"dtmDate{cfg.suffix}")
+    return joined.select(*cols, *extra)
+
+
+def carcass_summary_unsorted(ds: SurveyDataset, cfg: ReportConfig, extra: tuple[str, ...] = ()) -> DataFrame:
+    parts = carcass_parts_by_survey_species(ds.carcasses, drop_null_species=True)
+    return carcass_summary_from_parts(survey_context(ds, cfg), parts, cfg, extra)
+
+
+def carcass_summary(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
+    """Carcass totals per year survey and species (finds without species left out), one row for empty surveys."""
+    return relational.sort_by_stream_date(
+        carcass_summary_unsorted(ds, cfg), ["globalid", "strCarcassSpecies"], date_text=f"dtmDate{cfg.suffix}"
+    )
 
 
 def carcass_detail(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spawnlens.config import ReportConfig
-from spawnlens.operators import cleaning, relational, rules
+from spawnlens.operators import rules
 from spawnlens.plans import jobs, reports
 from spawnlens.sources import schemas
 from spawnlens.sources.tables import SurveyDataset
@@ -48,16 +48,6 @@ def _write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _live_summary_from_parts(ds: SurveyDataset, cfg: ReportConfig, parts: DataFrame) -> DataFrame:
-    ctx = reports.survey_context(ds, cfg)
-    joined = ctx.join(parts, (ctx["globalid"] == parts["parentglobalid"]) & ctx["_era"].isNotNull(), "left")
-    joined = joined.withColumns(rules.live_measures_from_parts(F.col("_era")))
-    joined = cleaning.mark_reported_absence(joined, "ysnLiveFish", "_absent")
-    joined = relational.combine_zero_and_total(joined, "_absent", "intLiveFish", "intLiveFish")
-    cols = reports.head_columns(cfg.suffix) + ["ysnLiveFish", "strLiveSpecies"] + reports.LIVE_SUM_MEASURES + ["strComments"]
-    return joined.select(*cols)
-
-
 def start_live_summary(
     spark: SparkSession,
     ds: SurveyDataset,
@@ -83,33 +73,13 @@ def start_live_summary(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_table(_live_summary_from_parts(ds, cfg, batch), out_path)
+        _write_table(reports.live_summary_from_parts(reports.survey_context(ds, cfg), batch, cfg), out_path)
 
     writer = parts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _carcass_summary_from_parts(ds: SurveyDataset, cfg: ReportConfig, parts: DataFrame) -> DataFrame:
-    ctx = reports.survey_context(ds, cfg)
-    joined = ctx.join(parts, ctx["globalid"] == parts["parentglobalid"], "left")
-    joined = joined.withColumn(
-        "intNewNumCarcasses", rules.new_carcass_count(F.col("intNumCarcasses"), F.col("intCountedLast"))
-    )
-    joined = cleaning.mark_reported_absence(joined, "ysnCarcasses", "_absent")
-    joined = relational.combine_zero_and_total(joined, "_absent", "intNumCarcasses", "intTotalCarcasses")
-    cols = reports.head_columns(cfg.suffix) + [
-        "ysnCarcasses",
-        "strCarcassSpecies",
-        F.col("intTotalCarcasses").cast("long").alias("intTotalCarcasses"),
-        "intCountedLast",
-        "intNewNumCarcasses",
-        *reports.CARCASS_NEW_COLUMNS,
-        "strComments",
-    ]
-    return joined.select(*cols)
-
-
 def start_carcass_summary(
     spark: SparkSession,
     ds: SurveyDataset,
@@ -126,7 +96,7 @@ def start_carcass_summary(
     parts = reports.carcass_parts_by_survey_species(year_finds, drop_null_species=True)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_table(_carcass_summary_from_parts(ds, cfg, batch), out_path)
+        _write_table(reports.carcass_summary_from_parts(reports.survey_context(ds, cfg), batch, cfg), out_path)
 
     writer = parts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer
