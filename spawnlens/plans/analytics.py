@@ -246,3 +246,52 @@ def validate_survey_inputs(ds: SurveyDataset) -> DataFrame:
     for p in problems[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+def redd_resighting_history(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
+    """Per stream and redd label: visits that recorded it, first and last local visit date.
+
+    Redds are revisited through the season; the span between first and last
+    sighting is the basis of redd-life estimates. Labels are compared as
+    typed. Sightings are reduced to distinct (survey, label) pairs before the
+    survey join.
+    """
+    labels = ds.live.where(F.col("strReddID").isNotNull()).groupBy("parentglobalid", "strReddID").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    s = dated_surveys(ds.surveys).select(
+        "globalid", "strStream", F.to_date(tf.utc_to_local(F.col("dtmDate"), cfg.zone)).alias("_local_day")
+    )
+    joined = labels.join(s, labels["parentglobalid"] == s["globalid"], "inner")
+    out = joined.groupBy("strStream", "strReddID").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.sum("_rows").alias("sightings"),
+        F.min("_local_day").alias("first_seen"),
+        F.max("_local_day").alias("last_seen"),
+    )
+    return out.withColumn("days_seen_span", F.datediff("last_seen", "first_seen"))
+
+
+def stream_peak_live_counts(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
+    """Per year, stream and species: the highest single-visit live count and the visit that saw it.
+
+    Peak counts are a common escapement index. Ties go to the earliest local
+    visit date, then the smallest survey id. Chosen with one ``min`` over a
+    struct per group, which aggregates partially instead of ranking rows in a window.
+    """
+    s = dated_surveys(ds.surveys).select(
+        "globalid", "year", "strStream", "CreationDate",
+        F.to_date(tf.utc_to_local(F.col("dtmDate"), cfg.zone)).alias("_local_day"),
+    )
+    per_visit = reports.counted_live_sums(s, ds.live, cfg)
+    best = F.min(F.struct((-F.col("intLiveFish")).alias("neg"), F.col("_local_day").alias("day"), F.col("globalid").alias("gid")))
+    out = per_visit.groupBy("year", "strStream", "strLiveSpecies").agg(best.alias("_b"), F.count(F.lit(1)).alias("visits"))
+    return out.select(
+        "year",
+        "strStream",
+        "strLiveSpecies",
+        (-F.col("_b.neg")).cast("long").alias("peak_live_fish"),
+        F.date_format("_b.day", "MM/dd/yyyy").alias("peak_date_Pacific"),
+        F.col("_b.gid").alias("peak_globalid"),
+        "visits",
+    )

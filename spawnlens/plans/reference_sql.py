@@ -581,6 +581,30 @@ UNION ALL
 SELECT d.yr, 'carcass_summary', CAST(COUNT(*) AS BIGINT) FROM d LEFT JOIN cagg a ON a.sid = d.globalid GROUP BY d.yr"""
 
 
+REDD_RESIGHTING_HISTORY_SQL = f"""WITH x AS (
+  SELECT s.globalid, s.strStream, l.strReddID, CAST({_local('s.dtmDate')} AS DATE) AS d
+  FROM live_sightings l JOIN survey_visits s ON l.parentglobalid = s.globalid
+  WHERE s.dtmDate IS NOT NULL AND l.strReddID IS NOT NULL
+)
+SELECT strStream, strReddID, CAST(COUNT(DISTINCT globalid) AS BIGINT) AS visits, CAST(COUNT(*) AS BIGINT) AS sightings,
+  MIN(d) AS first_seen, MAX(d) AS last_seen, CAST(date_diff('day', MIN(d), MAX(d)) AS INTEGER) AS days_seen_span
+FROM x GROUP BY strStream, strReddID"""
+
+STREAM_PEAK_LIVE_COUNTS_SQL = f"""WITH {_year_live_sums('dtmDate IS NOT NULL')},
+v AS (
+  SELECT CAST(year(e.dtmDate) AS INTEGER) AS yr, e.strStream, a.strLiveSpecies, e.globalid,
+    CAST({_local('e.dtmDate')} AS DATE) AS d, a.intMales + a.intFemales + a.intUnknown AS fish
+  FROM agg a JOIN e ON e.globalid = a.sid
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY yr, strStream, strLiveSpecies ORDER BY fish DESC, d, globalid) AS rn,
+    COUNT(*) OVER (PARTITION BY yr, strStream, strLiveSpecies) AS n
+  FROM v
+)
+SELECT yr AS year, strStream, strLiveSpecies, CAST(fish AS BIGINT) AS peak_live_fish, strftime(d, '%m/%d/%Y') AS peak_date_Pacific,
+  globalid AS peak_globalid, CAST(n AS BIGINT) AS visits
+FROM r WHERE rn = 1"""
+
+
 BY_QUERY: dict[str, str] = {
     "survey_metadata": SURVEY_METADATA_SQL,
     "live_summary": LIVE_SUMMARY_SQL,
@@ -644,4 +668,6 @@ BY_QUERY: dict[str, str] = {
     "write_raw_backup": WRITE_RAW_BACKUP_SQL,
     "write_csv_extract": LIVE_CURRENT_EXTRACT_SQL,
     "all_years_report_backfill": ALL_YEARS_REPORT_BACKFILL_SQL,
+    "redd_resighting_history": REDD_RESIGHTING_HISTORY_SQL,
+    "stream_peak_live_counts": STREAM_PEAK_LIVE_COUNTS_SQL,
 }

@@ -288,6 +288,14 @@ def live_carcass_side_by_side(spark: SparkSession, root: str, year: int = DEFAUL
     return analytics.live_carcass_side_by_side(_ds(spark, root), _cfg(year))
 
 
+def redd_resighting_history(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.redd_resighting_history(_ds(spark, root), ReportConfig())
+
+
+def stream_peak_live_counts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.stream_peak_live_counts(_ds(spark, root), ReportConfig())
+
+
 def distinct_redds_by_stream(spark: SparkSession, root: str) -> DataFrame:
     return analytics.distinct_redds_by_stream(_ds(spark, root))
 
