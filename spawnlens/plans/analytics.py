@@ -8,7 +8,7 @@ survey before joining, as the reports do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spawnlens.config import ReportConfig
@@ -194,27 +194,41 @@ def approx_distinct_redds_by_stream(ds: SurveyDataset, relative_sd: float = 0.01
     )
 
 
-def _problems_for_values(df: DataFrame, layer: str, checked: dict[str, list[str]]) -> list[DataFrame]:
-    return [
-        df.where(F.col(c).isNotNull() & ~F.col(c).isin(values)).select(
-            F.lit(layer).alias("layer"), "globalid", F.lit("unlisted_value").alias("problem")
-        )
-        for c, values in checked.items()
-    ]
+def _row_problems(df: DataFrame, layer: str, checked: dict[str, list[str]], extra: dict[str, Column] | None = None) -> DataFrame:
+    """Row-level problems of one layer in a single pass: each row gets the list of problem names it has."""
+    flags = {name: cond for name, cond in (extra or {}).items()}
+    unlisted = None
+    for c, values in checked.items():
+        cond = F.col(c).isNotNull() & ~F.col(c).isin(values)
+        unlisted = cond if unlisted is None else (unlisted | cond)
+    if unlisted is not None:
+        flags["unlisted_value"] = unlisted
+    names = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in flags.items()]))
+    return df.select("globalid", F.explode(names).alias("problem")).select(F.lit(layer).alias("layer"), "globalid", "problem")
 
 
 def validate_survey_inputs(ds: SurveyDataset) -> DataFrame:
-    """Every (layer, id, problem) found in the four layers: broken links, repeats, bad values and clocks."""
+    """Every (layer, id, problem) found in the four layers: broken links, repeats, bad values and clocks.
+
+    Per layer: one pass flags row-level problems, one anti-join finds parents
+    that match no survey, and one aggregate finds repeated ids.
+    """
     problems: list[DataFrame] = []
     survey_ids = ds.surveys.select(F.col("globalid").alias("_sid"))
-    layers = (("live", ds.live, F.col("parentglobalid")), ("carcasses", ds.carcasses, F.col("parentglobalid")),
-              ("observers", ds.observers, text.strip_braces(F.col("parentglobalid"))))
-    for layer, df, key in layers:
-        problems.append(
-            df.where(F.col("parentglobalid").isNull()).select(
-                F.lit(layer).alias("layer"), "globalid", F.lit("null_parent").alias("problem")
-            )
-        )
+    bad_clock = None
+    for c in SURVEY_CLOCKS:
+        cond = F.col(c).isNotNull() & ~tf.clock_is_valid(F.col(c))
+        bad_clock = cond if bad_clock is None else (bad_clock | cond)
+    problems.append(
+        _row_problems(ds.surveys, "surveys", SURVEY_CHECKED_VALUES, {"null_date": F.col("dtmDate").isNull(), "bad_clock": bad_clock})
+    )
+    layers = (
+        ("live", ds.live, F.col("parentglobalid"), LIVE_CHECKED_VALUES),
+        ("carcasses", ds.carcasses, F.col("parentglobalid"), CARCASS_CHECKED_VALUES),
+        ("observers", ds.observers, text.strip_braces(F.col("parentglobalid")), {}),
+    )
+    for layer, df, key, checked in layers:
+        problems.append(_row_problems(df, layer, checked, {"null_parent": F.col("parentglobalid").isNull()}))
         keyed = df.where(F.col("parentglobalid").isNotNull()).select("globalid", key.alias("_key"))
         problems.append(
             keyed.join(survey_ids, keyed["_key"] == survey_ids["_sid"], "left_anti").select(
@@ -227,21 +241,6 @@ def validate_survey_inputs(ds: SurveyDataset) -> DataFrame:
                 F.lit(layer).alias("layer"), "globalid", F.lit("repeated_row").alias("problem")
             )
         )
-    problems.append(
-        ds.surveys.where(F.col("dtmDate").isNull()).select(
-            F.lit("surveys").alias("layer"), "globalid", F.lit("null_date").alias("problem")
-        )
-    )
-    bad_clock = None
-    for c in SURVEY_CLOCKS:
-        cond = F.col(c).isNotNull() & ~tf.clock_is_valid(F.col(c))
-        bad_clock = cond if bad_clock is None else (bad_clock | cond)
-    problems.append(
-        ds.surveys.where(bad_clock).select(F.lit("surveys").alias("layer"), "globalid", F.lit("bad_clock").alias("problem"))
-    )
-    problems += _problems_for_values(ds.surveys, "surveys", SURVEY_CHECKED_VALUES)
-    problems += _problems_for_values(ds.live, "live", LIVE_CHECKED_VALUES)
-    problems += _problems_for_values(ds.carcasses, "carcasses", CARCASS_CHECKED_VALUES)
     out = problems[0]
     for p in problems[1:]:
         out = out.unionByName(p)

@@ -51,21 +51,26 @@ def year_surveys(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
     return temporal.filter_year(ds.surveys, cfg.year)
 
 
-def observer_roster(observers: DataFrame) -> DataFrame:
+def observer_roster(observers: DataFrame, for_surveys: DataFrame | None = None) -> DataFrame:
     """One cleaned, ordered name list per survey id.
 
     Names are trimmed, braces are removed from every text column (so observer
     ids match survey ids), full names are formed, and each survey's names are
-    joined in ``objectid`` order.
+    joined in ``objectid`` order. With ``for_surveys``, only observers of
+    those surveys (by ``globalid``) are aggregated; the semi-join shares the
+    aggregate's partitioning, so it adds no shuffle of its own.
     """
     cleaned = cleaning.strip_guid_braces(cleaning.strip_whitespace(observers, ["strFirstName", "strLastName"]))
     named = cleaning.full_name(cleaned)
+    if for_surveys is not None:
+        ids = for_surveys.select(F.col("globalid").alias("_for"))
+        named = named.join(ids, named["parentglobalid"] == ids["_for"], "left_semi")
     return relational.ordered_string_agg(named, "parentglobalid", "strFullName", "objectid", "strFullName")
 
 
 def join_survey_observers(surveys: DataFrame, observers: DataFrame) -> DataFrame:
     """Surveys with their roster; a survey without observers gets null."""
-    roster = observer_roster(observers).withColumnRenamed("parentglobalid", "_roster_of")
+    roster = observer_roster(observers, for_surveys=surveys).withColumnRenamed("parentglobalid", "_roster_of")
     return surveys.join(roster, surveys["globalid"] == roster["_roster_of"], "left").drop("_roster_of")
 
 
