@@ -104,3 +104,75 @@ def row_total(df: DataFrame, cols: list[str], out: str) -> DataFrame:
 def combine_zero_and_total(df: DataFrame, zero: str, total: str, out: str) -> DataFrame:
     """``out`` = zero marker + counted total, each zero-filled."""
     return df.withColumn(out, F.coalesce(F.col(zero), F.lit(0)) + F.coalesce(F.col(total), F.lit(0)))
+
+
+# A key is hot when it holds at least this share of the child rows and at least
+# MIN_HOT_ROWS rows; at most 1/HOT_SHARE keys can qualify, which bounds the
+# broadcast hot-key table.
+HOT_SHARE = 0.001
+MIN_HOT_ROWS = 200_000
+ROWS_PER_SPLIT = 1_000_000
+MAX_SPLITS = 4096
+
+
+def hot_keys(
+    children: DataFrame,
+    key: str,
+    hot_share: float = HOT_SHARE,
+    min_hot_rows: int = MIN_HOT_ROWS,
+    rows_per_split: int = ROWS_PER_SPLIT,
+) -> DataFrame:
+    """Keys holding a large share of ``children``, each with the number of splits it needs.
+
+    Counting is a partial aggregate over the key column only. The row total is
+    the one number brought to the driver. The result has at most
+    ``1 / hot_share`` rows.
+    """
+    counts = children.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    threshold = max(int(total * hot_share), min_hot_rows, 1)
+    splits = F.least(F.ceil(F.col("_n") / F.lit(rows_per_split)), F.lit(MAX_SPLITS)).cast("int")
+    return counts.where(F.col("_n") >= threshold).select("_hot_key", F.greatest(splits, F.lit(2)).alias("_splits"))
+
+
+def skew_split_join(
+    children: DataFrame,
+    parents: DataFrame,
+    child_key: str,
+    parent_key: str,
+    hot: DataFrame | None = None,
+    how: str = "inner",
+    **hot_options,
+) -> DataFrame:
+    """Join many children to their unique parent, with hot parents split over tasks.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` (children on
+    the left): each child meets exactly one replica of its parent, so every
+    join type keeps its meaning.
+
+    Children of a hot key get a salt in ``[0, splits)`` from a hash of the
+    whole row (deterministic, so a recomputed task assigns the same salt);
+    only the hot parents are replicated once per salt. Every other key joins
+    with salt 0. The join then shuffles on (key, salt), so one parent that
+    owns a third of all rows is spread over many tasks. The hot-key table is
+    bounded (see ``hot_keys``) and broadcast.
+    """
+    hot = hot_keys(children, child_key, **hot_options) if hot is None else hot
+    hot_b = F.broadcast(hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in children.columns])
+    salted_children = (
+        children.join(hot_b, F.col(child_key) == F.col("_hot_key"), "left")
+        .withColumn("_salt", F.when(F.col("_splits").isNotNull(), F.pmod(row_hash, F.col("_splits"))).otherwise(F.lit(0)).cast("int"))
+        .drop("_hot_key", "_splits")
+    )
+    salted_parents = (
+        parents.join(hot_b, F.col(parent_key) == F.col("_hot_key"), "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)))
+        .drop("_hot_key", "_splits")
+    )
+    joined = salted_children.join(
+        salted_parents.withColumnRenamed("_salt", "_psalt"),
+        (F.col(child_key) == F.col(parent_key)) & (F.col("_salt") == F.col("_psalt")),
+        how,
+    )
+    return joined.drop("_salt", "_psalt") if how in ("inner", "left") else joined.drop("_salt")

@@ -5,7 +5,8 @@ and species (a map-side partial aggregate, so a survey holding a large share
 of all rows never lands in one task), and only that small result is joined to
 the year's surveys. The era, which decides the live counting rules, is a
 property of the survey and is applied after the join. Detail tables join every
-observation to its survey; there adaptive execution splits a skewed survey.
+observation to its survey; there a survey holding a large share of all rows
+is split over several tasks by salting (``relational.skew_split_join``).
 """
 
 from __future__ import annotations
@@ -249,7 +250,7 @@ def _year_live_rows(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
         "strReddID",
         "SHAPE",
     )
-    return s.join(live, s["globalid_x"] == live["parentglobalid"], "inner")
+    return relational.skew_split_join(live, s, "parentglobalid", "globalid_x")
 
 
 def live_detail_columns(suffix: str) -> list[str]:
@@ -401,7 +402,7 @@ def carcass_detail(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
         "ysnCountedLast",
         "SHAPE",
     )
-    rows = s.join(c, s["globalid_x"] == c["parentglobalid"], "inner").withColumns(rules.carcass_indicator_columns())
+    rows = relational.skew_split_join(c, s, "parentglobalid", "globalid_x").withColumns(rules.carcass_indicator_columns())
     cols = [
         "globalid_x",
         "strStream",

@@ -105,7 +105,7 @@ def split_at_cutover(spark: SparkSession, root: str) -> DataFrame:
     ds = _ds(spark, root)
     cfg = ReportConfig()
     s = ds.surveys.select(F.col("globalid").alias("_sid"), F.col("CreationDate").alias("_created"))
-    rows = ds.live.select("globalid", "parentglobalid").join(s, F.col("parentglobalid") == F.col("_sid"), "inner")
+    rows = relational.skew_split_join(ds.live.select("globalid", "parentglobalid"), s, "parentglobalid", "_sid")
     return temporal.split_at_cutover(rows, "_created", cfg.cutover_utc).select("globalid", "parentglobalid", "era")
 
 
@@ -166,7 +166,7 @@ def row_total(spark: SparkSession, root: str) -> DataFrame:
     s = ds.surveys.where(F.col("CreationDate").isNotNull()).select(
         F.col("globalid").alias("_sid"), temporal.era(F.col("CreationDate"), cfg.cutover_utc).alias("_era")
     )
-    rows = ds.live.join(s, F.col("parentglobalid") == F.col("_sid"), "inner")
+    rows = relational.skew_split_join(ds.live, s, "parentglobalid", "_sid")
     ind = rules.live_indicators_for_era(F.col("_era"))
     rows = rows.withColumns({k: ind[k] for k in ("intMales", "intFemales", "intUnknown")})
     return relational.row_total(rows, ["intMales", "intFemales", "intUnknown"], "intLiveFish").select("globalid", "intLiveFish")
