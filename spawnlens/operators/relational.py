@@ -124,15 +124,23 @@ def hot_keys(
 ) -> DataFrame:
     """Keys holding a large share of ``children``, each with the number of splits it needs.
 
-    Counting is a partial aggregate over the key column only. The row total is
-    the one number brought to the driver. The result has at most
-    ``1 / hot_share`` rows.
+    The row total comes from a count that needs no columns (Parquet footers
+    only). A key is hot at ``max(total * hot_share, min_hot_rows)`` rows, so at
+    most ``1 / hot_share`` keys qualify; when the total is below
+    ``min_hot_rows`` no key can, and no counting pass runs. Otherwise one
+    partial aggregate over the key column finds them, and the bounded result
+    is kept as a small local table.
     """
-    counts = children.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
+    schema = f"_hot_key {children.schema[key].dataType.simpleString()}, _splits int"
+    spark = children.sparkSession
+    total = children.count()
     threshold = max(int(total * hot_share), min_hot_rows, 1)
+    if total < threshold:
+        return spark.createDataFrame([], schema)
+    counts = children.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
     splits = F.least(F.ceil(F.col("_n") / F.lit(rows_per_split)), F.lit(MAX_SPLITS)).cast("int")
-    return counts.where(F.col("_n") >= threshold).select("_hot_key", F.greatest(splits, F.lit(2)).alias("_splits"))
+    rows = counts.where(F.col("_n") >= threshold).select("_hot_key", F.greatest(splits, F.lit(2)).alias("_splits")).collect()
+    return spark.createDataFrame(rows, schema)
 
 
 def skew_split_join(

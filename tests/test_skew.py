@@ -34,8 +34,17 @@ def test_split_join_equals_plain_join(spark):
 
 def test_hot_parent_rows_are_spread_over_partitions(spark):
     children, parents = skewed(spark)
-    split = relational.skew_split_join(children, parents, "pid", "parent_id", hot_share=0.1, min_hot_rows=100, rows_per_split=1000)
-    per_task = split.where(F.col("pid") == "p0").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    # Force a shuffle join that keeps its partitions, as at scale.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        split = relational.skew_split_join(children, parents, "pid", "parent_id", hot_share=0.1, min_hot_rows=100, rows_per_split=1000)
+        per_task = split.where(F.col("pid") == "p0").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
     assert len(per_task) > 1
     assert max(r["count"] for r in per_task) < 10402 * 0.6
 
