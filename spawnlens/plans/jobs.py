@@ -68,11 +68,14 @@ def annual_report(
     backup_rows = {r["table"]: r["rows"] for r in backup.collect()}
     result = [(writers.BACKUP_OUTPUTS[t], n) for t, n in backup_rows.items()]
     folder = writers.bundle_folder(out_root, cfg.year, stamp)
-    bundle = writers.write_report_bundle(spark, reports.report_tables(ds, cfg, v1=v1), folder)
+    # The survey context feeds every table: materialise it once in the shared checkpoint folder.
+    checkpoint_dir(spark)
+    ctx = reports.survey_context(ds, cfg).checkpoint(eager=True)
+    bundle = writers.write_report_bundle(spark, reports.report_tables(ds, cfg, v1=v1, ctx=ctx), folder)
     result += [(r["output"], r["rows"]) for r in bundle.collect()]
     if csv_extract:
         path = f"{folder}/{writers.EXTRACT_OUTPUT}"
-        writers.write_csv_extract(reports.live_current_extract(ds, cfg), path)
+        writers.write_csv_extract(reports.live_current_extract(ds, cfg, ctx), path)
         back = writers.read_csv_extract(spark, path, EXTRACT_SCHEMA)
         result.append((writers.EXTRACT_OUTPUT, back.count()))
     return spark.createDataFrame(result, "output string, rows bigint")
@@ -134,12 +137,6 @@ def rerun_annual_report(spark: SparkSession, ds: SurveyDataset, out_root: str, s
     return report_outputs_present(spark, out_root, cfg.year, stamp)
 
 
-def survey_years(surveys: DataFrame) -> list[int]:
-    """Distinct UTC years of survey dates (a handful of values)."""
-    rows = surveys.where(F.col("dtmDate").isNotNull()).select(F.year("dtmDate").alias("y")).distinct().collect()
-    return sorted(r["y"] for r in rows)
-
-
 def all_years_report_backfill(
     spark: SparkSession, root: str, out_root: str | None = None, stamp: str | None = None
 ) -> DataFrame:

@@ -227,9 +227,18 @@ def live_total_per_survey(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
     )
 
 
-def _year_live_rows(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
-    """Year surveys joined to each of their sightings, with the report's survey columns."""
-    s = temporal.with_local_report_columns(year_surveys(ds, cfg), cfg.zone, cfg.suffix, cfg.abbreviations)
+def local_year_surveys(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
+    """The year's surveys with their local date text and local creation text."""
+    return temporal.with_local_report_columns(year_surveys(ds, cfg), cfg.zone, cfg.suffix, cfg.abbreviations)
+
+
+def _year_live_rows(ds: SurveyDataset, cfg: ReportConfig, surveys: DataFrame | None = None) -> DataFrame:
+    """Year surveys joined to each of their sightings, with the report's survey columns.
+
+    ``surveys`` may be a prepared frame of the year's surveys with local columns
+    (such as a checkpointed survey context); by default it is derived here.
+    """
+    s = local_year_surveys(ds, cfg) if surveys is None else surveys
     s = s.select(
         F.col("globalid").alias("globalid_x"),
         "strStream",
@@ -272,15 +281,15 @@ def live_detail_columns(suffix: str) -> list[str]:
     ]
 
 
-def live_detail(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
+def live_detail(ds: SurveyDataset, cfg: ReportConfig, surveys: DataFrame | None = None) -> DataFrame:
     """Every sighting of the year's surveys with survey stream, local date and flag; sorted."""
-    out = _year_live_rows(ds, cfg).select(*live_detail_columns(cfg.suffix))
+    out = _year_live_rows(ds, cfg, surveys).select(*live_detail_columns(cfg.suffix))
     return relational.sort_by_stream_date(out, ["globalid_x", "globalid_y"], date_text=f"dtmDate{cfg.suffix}")
 
 
-def live_current_extract(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
+def live_current_extract(ds: SurveyDataset, cfg: ReportConfig, surveys: DataFrame | None = None) -> DataFrame:
     """Current-form sightings of the year with their per-row indicators (the CSV extract's rows)."""
-    rows = _year_live_rows(ds, cfg)
+    rows = _year_live_rows(ds, cfg, surveys)
     rows = rows.where(temporal.era(F.col("_survey_created"), cfg.cutover_utc) == temporal.CURRENT)
     local_created = tf.utc_to_local(F.col("_survey_created"), cfg.zone)
     rows = rows.withColumn(f"CreationDate{cfg.suffix}_x", tf.render_iso_local(F.col("_survey_created"), local_created))
@@ -382,9 +391,9 @@ def carcass_summary(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
     )
 
 
-def carcass_detail(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
+def carcass_detail(ds: SurveyDataset, cfg: ReportConfig, surveys: DataFrame | None = None) -> DataFrame:
     """Every find of the year's surveys with survey context and its counted-last and new-by-sex split."""
-    s = temporal.with_local_report_columns(year_surveys(ds, cfg), cfg.zone, cfg.suffix, cfg.abbreviations)
+    s = local_year_surveys(ds, cfg) if surveys is None else surveys
     s = s.select(
         F.col("globalid").alias("globalid_x"),
         "strStream",
@@ -435,12 +444,26 @@ def new_carcass_count_by_parent(carcasses: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- the report set
 
 
-def report_tables(ds: SurveyDataset, cfg: ReportConfig, v1: bool = False) -> dict[str, DataFrame]:
-    """The five report tables of a year, by output name."""
+def report_tables(ds: SurveyDataset, cfg: ReportConfig, v1: bool = False, ctx: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five report tables of a year, by output name.
+
+    All five start from one survey context (year surveys with local columns,
+    duration, era and roster). Pass ``ctx`` (for example a checkpointed
+    ``survey_context``) to compute it once for the whole set.
+    """
+    ctx = survey_context(ds, cfg) if ctx is None else ctx
+    metadata_cols = head_columns(cfg.suffix) + ["ysnLiveFish", "ysnCarcasses", "strComments", f"CreationDate{cfg.suffix}"]
+    live_parts = live_parts_by_survey_species(ds.live, drop_null_species=v1)
+    carcass_parts = carcass_parts_by_survey_species(ds.carcasses, drop_null_species=True)
+    date_text = f"dtmDate{cfg.suffix}"
     return {
-        "metadata": survey_metadata(ds, cfg),
-        "live_detail": live_detail(ds, cfg),
-        "carcass_detail": carcass_detail(ds, cfg),
-        "live_summary": live_summary_v1(ds, cfg) if v1 else live_summary(ds, cfg),
-        "carcass_summary": carcass_summary(ds, cfg),
+        "metadata": ctx.select(*metadata_cols),
+        "live_detail": live_detail(ds, cfg, ctx),
+        "carcass_detail": carcass_detail(ds, cfg, ctx),
+        "live_summary": relational.sort_by_stream_date(
+            live_summary_from_parts(ctx, live_parts, cfg), ["globalid", "strLiveSpecies"], date_text=date_text
+        ),
+        "carcass_summary": relational.sort_by_stream_date(
+            carcass_summary_from_parts(ctx, carcass_parts, cfg), ["globalid", "strCarcassSpecies"], date_text=date_text
+        ),
     }

@@ -146,7 +146,3 @@ def start_raw_archive(
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(archive_path)
-
-
-def layer_schema(table: str) -> T.StructType:
-    return schemas.ALL_TABLES[table]
