@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spawnlens.config import DEFAULT_YEAR, ReportConfig
-from spawnlens.functions import timefuncs as tf
 from spawnlens.plans import analytics, reports
 from spawnlens.sources import schemas, writers
 from spawnlens.sources.tables import SchemaMismatch, SurveyDataset, load_dataset, scan_survey_dataset

@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 from spawnlens.config import ReportConfig
 from spawnlens.operators import rules
 from spawnlens.plans import jobs, reports
-from spawnlens.sources import schemas
 from spawnlens.sources.tables import SurveyDataset
 
 
