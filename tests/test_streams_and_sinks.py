@@ -124,3 +124,21 @@ def test_backup_renders_times_as_text(spark, data_dir, scratch):
     sample = back.where(F.col("CreationDate").isNotNull()).first()
     assert sample["CreationDate"].endswith(" UTC+0000")
     assert sample["CreationDate_Pacific"][-8:] in ("PDT-0700", "PST-0800")
+
+
+def test_snapshot_folder_check_stops_before_writing(spark, data_dir, scratch):
+    import pytest
+
+    from spawnlens.sources.tables import SchemaMismatch, scan_survey_dataset
+
+    folder = f"{scratch}/snapshot"
+    os.makedirs(folder)
+    for name in ("survey_visits", "live_sightings", "carcass_finds"):
+        os.symlink(f"{data_dir}/sf0.001/{name}.parquet", f"{folder}/{name}.parquet")
+    found = {r["table"]: (r["rows"], r["schema_ok"]) for r in scan_survey_dataset(spark, folder).collect()}
+    assert found["survey_observers"] == (0, False)
+    assert found["survey_visits"][1] is True and found["survey_visits"][0] > 0
+    out = f"{scratch}/out"
+    with pytest.raises(SchemaMismatch):
+        jobs.snapshot_folder_annual_report(spark, folder, 2024, out, "2025-01-01_0000")
+    assert not os.path.exists(out)
