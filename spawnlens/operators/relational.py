@@ -115,32 +115,36 @@ ROWS_PER_SPLIT = 1_000_000
 MAX_SPLITS = 4096
 
 
-def hot_keys(
+def hot_key_rows(
     children: DataFrame,
     key: str,
     hot_share: float = HOT_SHARE,
     min_hot_rows: int = MIN_HOT_ROWS,
     rows_per_split: int = ROWS_PER_SPLIT,
-) -> DataFrame:
+) -> list[tuple]:
     """Keys holding a large share of ``children``, each with the number of splits it needs.
 
     The row total comes from a count that needs no columns (Parquet footers
     only). A key is hot at ``max(total * hot_share, min_hot_rows)`` rows, so at
-    most ``1 / hot_share`` keys qualify; when the total is below
-    ``min_hot_rows`` no key can, and no counting pass runs. Otherwise one
-    partial aggregate over the key column finds them, and the bounded result
-    is kept as a small local table.
+    most ``1 / hot_share`` keys qualify and the list brought to the driver is
+    bounded; when the total is below ``min_hot_rows`` no key can qualify and no
+    counting pass runs. Otherwise one partial aggregate over the key column
+    finds them.
     """
-    schema = f"_hot_key {children.schema[key].dataType.simpleString()}, _splits int"
-    spark = children.sparkSession
     total = children.count()
     threshold = max(int(total * hot_share), min_hot_rows, 1)
     if total < threshold:
-        return spark.createDataFrame([], schema)
+        return []
     counts = children.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
     splits = F.least(F.ceil(F.col("_n") / F.lit(rows_per_split)), F.lit(MAX_SPLITS)).cast("int")
-    rows = counts.where(F.col("_n") >= threshold).select("_hot_key", F.greatest(splits, F.lit(2)).alias("_splits")).collect()
-    return spark.createDataFrame(rows, schema)
+    hot = counts.where(F.col("_n") >= threshold).select("_hot_key", F.greatest(splits, F.lit(2)).alias("_splits"))
+    return [tuple(r) for r in hot.collect()]
+
+
+def hot_keys(children: DataFrame, key: str, **hot_options) -> DataFrame:
+    """``hot_key_rows`` as a small local DataFrame (``_hot_key``, ``_splits``)."""
+    schema = f"_hot_key {children.schema[key].dataType.simpleString()}, _splits int"
+    return children.sparkSession.createDataFrame(hot_key_rows(children, key, **hot_options), schema)
 
 
 def skew_split_join(
@@ -163,9 +167,14 @@ def skew_split_join(
     only the hot parents are replicated once per salt. Every other key joins
     with salt 0. The join then shuffles on (key, salt), so one parent that
     owns a third of all rows is spread over many tasks. The hot-key table is
-    bounded (see ``hot_keys``) and broadcast.
+    bounded (see ``hot_key_rows``) and broadcast; with no hot key this is a
+    plain join.
     """
-    hot = hot_keys(children, child_key, **hot_options) if hot is None else hot
+    if hot is None:
+        rows = hot_key_rows(children, child_key, **hot_options)
+        if not rows:
+            return children.join(parents, F.col(child_key) == F.col(parent_key), how)
+        hot = children.sparkSession.createDataFrame(rows, f"_hot_key {children.schema[child_key].dataType.simpleString()}, _splits int")
     hot_b = F.broadcast(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in children.columns])
     salted_children = (
