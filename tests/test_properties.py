@@ -109,3 +109,18 @@ def test_position_is_dense_and_ordered(spark, data_dir):
     assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r["strStream"] is None, r["strStream"] or "", r["dtmDate_Pacific"] is None, r["dtmDate_Pacific"] or "", r["globalid"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from spawnlens.plans import runs
+
+    root = f"{data_dir}/odd"
+    names = ["live_summary", "carcass_detail", "render_timestamps", "decode_epoch_millis", "combine_date_and_clock", "filter_year"]
+    utc = {n: bag(getattr(runs, n)(spark, root)) for n in names}
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        for n in names:
+            assert bag(getattr(runs, n)(spark, root)) == utc[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
