@@ -5,7 +5,7 @@ Streaming. Each stream keeps a small running aggregate in Spark's state store
 (one row per survey and species, or one row per edited find), which the
 checkpoint makes exactly-once across stops and restarts. No watermark is set,
 so no row is ever dropped for arriving late. After every micro-batch the
-complete aggregate is joined to the (static) survey side and the output table
+complete aggregate is joined to the (static, checkpointed once) survey side and the output table
 is rewritten, so the table always equals the batch report over the rows seen
 so far.
 """
@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spawnlens.config import ReportConfig
 from spawnlens.operators import rules
 from spawnlens.plans import jobs, reports
+from spawnlens.session import checkpoint_dir
 from spawnlens.sources.tables import SurveyDataset
 
 
@@ -43,6 +44,16 @@ def _year_ids(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
     return reports.year_surveys(ds, cfg).select(F.col("globalid").alias("_year_sid"))
 
 
+def _static_context(spark: SparkSession, ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
+    """The year's survey context, computed once per stream start and checkpointed.
+
+    Surveys and observers are read whole when the stream starts; every
+    micro-batch joins its running aggregate to this one materialised copy.
+    """
+    checkpoint_dir(spark)
+    return reports.survey_context(ds, cfg).checkpoint(eager=True)
+
+
 def _write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -70,9 +81,10 @@ def start_live_summary(
     parts = year_live.groupBy("parentglobalid", "strLiveSpecies").agg(
         *[F.sum(c).alias(n) for n, c in parts_expr.items()]
     )
+    ctx = _static_context(spark, ds, cfg)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_table(reports.live_summary_from_parts(reports.survey_context(ds, cfg), batch, cfg), out_path)
+        _write_table(reports.live_summary_from_parts(ctx, batch, cfg), out_path)
 
     writer = parts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -93,9 +105,10 @@ def start_carcass_summary(
     ids = _year_ids(ds, cfg)
     year_finds = carcass_stream.join(ids, carcass_stream["parentglobalid"] == ids["_year_sid"], "left_semi")
     parts = reports.carcass_parts_by_survey_species(year_finds, drop_null_species=True)
+    ctx = _static_context(spark, ds, cfg)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_table(reports.carcass_summary_from_parts(reports.survey_context(ds, cfg), batch, cfg), out_path)
+        _write_table(reports.carcass_summary_from_parts(ctx, batch, cfg), out_path)
 
     writer = parts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer
