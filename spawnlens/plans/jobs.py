@@ -206,9 +206,15 @@ def winning_changes(edits: DataFrame) -> DataFrame:
     return edits.groupBy("globalid").agg(F.max(ordered).alias("w")).select("globalid", "w.*")
 
 
-def apply_changes(kept: DataFrame, winners: DataFrame) -> DataFrame:
-    """Upsert winning changes into the kept finds: deletes remove, inserts and updates replace values."""
-    k = kept.select(*MERGED_COLUMNS).alias("k")
+def apply_changes(kept: DataFrame, winners: DataFrame, keep_deleted: bool = False) -> DataFrame:
+    """Upsert winning changes into the kept finds: deletes remove, inserts and updates replace values.
+
+    With ``keep_deleted`` the result keeps deleted finds as tombstones (flag
+    ``_deleted``), so a later change still finds the find's survey, creation
+    time and location; ``kept`` may then carry such a flag itself.
+    """
+    k_cols = MERGED_COLUMNS + (["_deleted"] if "_deleted" in kept.columns else [])
+    k = kept.select(*k_cols).alias("k")
     w = winners.alias("w")
     joined = k.join(w, F.col("k.globalid") == F.col("w.globalid"), "full")
     changed = F.col("w.globalid").isNotNull()
@@ -221,6 +227,9 @@ def apply_changes(kept: DataFrame, winners: DataFrame) -> DataFrame:
         F.col("k.SHAPE").alias("SHAPE"),
     ]
     deleted = changed & (F.col("w.strOperation") == "delete")
+    if keep_deleted:
+        was_deleted = F.coalesce(F.col("k._deleted"), F.lit(False)) if "_deleted" in kept.columns else F.lit(False)
+        return joined.select(*cols, F.when(changed, deleted).otherwise(was_deleted).alias("_deleted"))
     return joined.where(~deleted).select(*cols)
 
 

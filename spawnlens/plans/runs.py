@@ -411,7 +411,7 @@ def streaming_carcass_edits_upsert(spark: SparkSession, root: str) -> DataFrame:
     kept = jobs.kept_carcasses(tables.read_table(spark, root, "carcass_finds"))
     stream = summaries.read_layer_stream(spark, root, schemas.CARCASS_EDITS, glob="carcass_edits.parquet")
     _run_to_end(summaries.start_carcass_edits_upsert(spark, kept, stream, f"{base}/carcass_finds", f"{base}/_checkpoint"))
-    return spark.read.parquet(f"{base}/carcass_finds")
+    return summaries.read_kept_table(spark, f"{base}/carcass_finds")
 
 
 def streaming_raw_archive(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ from spawnlens.config import ReportConfig
 from spawnlens.operators import rules
 from spawnlens.plans import jobs, reports
 from spawnlens.session import checkpoint_dir
+from spawnlens.sources import writers
 from spawnlens.sources.tables import SurveyDataset
 
 
@@ -115,6 +116,18 @@ def start_carcass_summary(
     return writer.start()
 
 
+EDIT_BUCKETS = 64
+
+
+def _bucket(n_buckets: int):
+    return F.pmod(F.xxhash64(F.col("globalid")), F.lit(n_buckets)).cast("int")
+
+
+def read_kept_table(spark: SparkSession, path: str) -> DataFrame:
+    """The kept carcass table maintained by the edits stream, without deleted finds."""
+    return spark.read.parquet(path).where(~F.col("_deleted")).select(*jobs.MERGED_COLUMNS)
+
+
 def start_carcass_edits_upsert(
     spark: SparkSession,
     kept: DataFrame,
@@ -122,19 +135,39 @@ def start_carcass_edits_upsert(
     out_path: str,
     checkpoint: str,
     available_now: bool = True,
+    n_buckets: int = EDIT_BUCKETS,
 ) -> StreamingQuery:
-    """Apply a stream of carcass changes to the kept table, writing the merged table to ``out_path``.
+    """Apply a stream of carcass changes to the kept table at ``out_path``.
 
     The state holds the winning change per find (latest ``dtmEdited``, then
     highest ``edit_seq``), so a change older than one already applied never
-    overrides it and repeated deliveries change nothing.
+    overrides it and repeated deliveries change nothing. The table is stored
+    in hash buckets of the find id, deleted finds kept as tombstones; each
+    micro-batch (update mode: only finds whose winner changed) rewrites just
+    the buckets it touches, with dynamic partition overwrite. The merged
+    buckets are checkpointed before the overwrite, so the write never reads
+    the files it replaces, and a replayed batch writes the same rows again.
     """
+    if not writers.is_complete(spark, out_path):
+        initial = kept.select(*jobs.MERGED_COLUMNS).withColumns({"_deleted": F.lit(False), "_bucket": _bucket(n_buckets)})
+        initial.write.mode("overwrite").partitionBy("_bucket").parquet(out_path)
     winners = jobs.winning_changes(edits_stream)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_table(jobs.apply_changes(kept, batch), out_path)
-
-    writer = winners.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+        changes = batch.withColumn("_bucket", _bucket(n_buckets))
+        touched = [r["_bucket"] for r in changes.select("_bucket").distinct().collect()]
+        if not touched:
+            return
+        current = spark.read.parquet(out_path).where(F.col("_bucket").isin(touched))
+        checkpoint_dir(spark)
+        merged = (
+            jobs.apply_changes(current, changes.drop("_bucket"), keep_deleted=True)
+            .withColumn("_bucket", _bucket(n_buckets))
+            .checkpoint(eager=True)
+        )
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(out_path)
+
+    writer = winners.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -60,7 +60,13 @@ def test_edits_stream_equals_batch_merge(spark, data_dir, scratch):
     q = summaries.start_carcass_edits_upsert(spark, kept, stream, f"{scratch}/out", f"{scratch}/ckpt")
     q.awaitTermination()
     edits = spark.read.parquet(f"{root}/carcass_edits.parquet")
-    assert bag(spark.read.parquet(f"{scratch}/out")) == bag(jobs.apply_changes(kept, jobs.winning_changes(edits)))
+    expected = bag(jobs.apply_changes(kept, jobs.winning_changes(edits)))
+    assert bag(summaries.read_kept_table(spark, f"{scratch}/out")) == expected
+    # Restarting with the same checkpoint and no new changes leaves the table as it is.
+    q = summaries.start_carcass_edits_upsert(spark, kept, summaries.read_layer_stream(
+        spark, incoming, schemas.CARCASS_EDITS, max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ckpt")
+    q.awaitTermination()
+    assert bag(summaries.read_kept_table(spark, f"{scratch}/out")) == expected
 
 
 def test_raw_archive_stores_each_row_once_across_restarts(spark, data_dir, scratch):
