@@ -13,14 +13,36 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
-def build_session(master: str | None = None, app_name: str = "spawnlens", conf: dict | None = None) -> SparkSession:
-    """A session with the recommended settings; ``conf`` overrides them."""
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, floor: int = 8) -> int:
+    """Initial shuffle partition count that keeps each partition near ``target_bytes``.
+
+    Adaptive execution coalesces partitions that come out small, so the
+    count is sized for the largest shuffle (about the input size) and may be
+    generous: 100 TB of input gives about 800,000 partitions of 128 MB.
+    """
+    return max(floor, -(-input_bytes // target_bytes))
+
+
+def build_session(
+    master: str | None = None, app_name: str = "spawnlens", conf: dict | None = None, input_bytes: int | None = None
+) -> SparkSession:
+    """A session with the recommended settings; ``conf`` overrides them.
+
+    With ``input_bytes`` (the size of the survey tables), the shuffle partition
+    count is sized by ``shuffle_partitions_for``.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if input_bytes is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions_for(input_bytes)))
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():

@@ -69,3 +69,11 @@ def test_scan_feature_layer_reads_pages(spark, scratch):
     assert rows["l1"]["CreationDate"] == dt.datetime(2023, 11, 14, 22, 13, 20, 123000)
     assert (rows["l1"]["SHAPE"]["x"], rows["l1"]["SHAPE"]["wkid"]) == (1.5, 3857)
     assert rows["l2"]["SHAPE"] is None and rows["l2"]["strLiveSex"] == "Ñ" and rows["l2"]["parentglobalid"] is None
+
+
+def test_shuffle_partitions_grow_with_input():
+    from spawnlens.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(128 * 1024 * 1024 * 100) == 100
+    assert shuffle_partitions_for(100 * 10**12) > 700_000
