@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: time, cleaning, joins and aggregation, counting rules."""

@@ -188,6 +188,7 @@ def live_summary_from_parts(ctx: DataFrame, parts: DataFrame, cfg: ReportConfig,
 def live_summary_unsorted(
     ds: SurveyDataset, cfg: ReportConfig, drop_null_species: bool = False, extra: tuple[str, ...] = ()
 ) -> DataFrame:
+    """The live summary before the report's sort (for writers that do not need the order)."""
     parts = live_parts_by_survey_species(ds.live, drop_null_species)
     return live_summary_from_parts(survey_context(ds, cfg), parts, cfg, extra)
 
@@ -380,6 +381,7 @@ def carcass_summary_from_parts(ctx: DataFrame, parts: DataFrame, cfg: ReportConf
 
 
 def carcass_summary_unsorted(ds: SurveyDataset, cfg: ReportConfig, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The carcass summary before the report's sort."""
     parts = carcass_parts_by_survey_species(ds.carcasses, drop_null_species=True)
     return carcass_summary_from_parts(survey_context(ds, cfg), parts, cfg, extra)
 
