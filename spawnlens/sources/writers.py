@@ -10,6 +10,7 @@ as absent.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,8 +87,25 @@ def backup_view(df: DataFrame, table: str, cfg: ReportConfig) -> DataFrame:
     return temporal.render_timestamps(with_twins, cfg.zone, cfg.suffix, cfg.abbreviations)
 
 
+def _write_all(jobs: list, max_parallel: int) -> list:
+    """Run independent write jobs from a few driver threads; results in input order.
+
+    Each job is its own Spark job, so small tables do not wait for each other;
+    on a cluster they share executors under the session's scheduler.
+    """
+    if max_parallel <= 1 or len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(jobs))) as pool:
+        return [f.result() for f in [pool.submit(job) for job in jobs]]
+
+
 def write_raw_backup(
-    spark: SparkSession, tables: dict[str, DataFrame], root: str, stamp: str, cfg: ReportConfig | None = None
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    root: str,
+    stamp: str,
+    cfg: ReportConfig | None = None,
+    max_parallel: int = 4,
 ) -> DataFrame:
     """Save every row of every layer, all years, under ``<root>/..._BKUP_<stamp>``.
 
@@ -95,13 +113,17 @@ def write_raw_backup(
     """
     cfg = cfg or ReportConfig()
     folder = backup_folder(root, stamp)
-    result = []
-    for table, df in tables.items():
-        out = backup_view(df, table, cfg)
-        path = f"{folder}/{table}"
-        out.write.mode("overwrite").parquet(path)
-        back = read_back(spark, path)
-        result.append((table, back.count(), len(back.columns)))
+
+    def job(table: str, df: DataFrame):
+        def run():
+            path = f"{folder}/{table}"
+            backup_view(df, table, cfg).write.mode("overwrite").parquet(path)
+            back = read_back(spark, path)
+            return (table, back.count(), len(back.columns))
+
+        return run
+
+    result = _write_all([job(t, df) for t, df in tables.items()], max_parallel)
     return spark.createDataFrame(result, "table string, rows bigint, columns int")
 
 
@@ -136,11 +158,18 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return back
 
 
-def write_report_bundle(spark: SparkSession, report: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> DataFrame:
+def write_report_bundle(
+    spark: SparkSession, report: dict[str, DataFrame], folder: str, fmt: str = "parquet", max_parallel: int = 4
+) -> DataFrame:
     """Write each report table under ``folder`` and return (output, rows read back)."""
-    result = []
-    for name, df in report.items():
-        path = f"{folder}/{name}"
-        df.write.mode("overwrite").format(fmt).save(path)
-        result.append((name, read_back(spark, path, fmt).count()))
+
+    def job(name: str, df: DataFrame):
+        def run():
+            path = f"{folder}/{name}"
+            df.write.mode("overwrite").format(fmt).save(path)
+            return (name, read_back(spark, path, fmt).count())
+
+        return run
+
+    result = _write_all([job(n, df) for n, df in report.items()], max_parallel)
     return spark.createDataFrame(result, "output string, rows bigint")
