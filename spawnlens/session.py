@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 
 # Settings the reports are tuned for: adaptive execution coalesces small shuffle
 # partitions and splits skewed join partitions (one survey can hold a large share
-# of all sightings), and the Parquet reader pushes filters into the scan.
+# of all sightings), and the Parquet reader pushes filters into the scan. The web
+# UI is off for batch runs; pass {"spark.ui.enabled": "true"} to turn it on.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
