@@ -389,7 +389,7 @@ def streaming_live_summary(spark: SparkSession, root: str, year: int = DEFAULT_Y
     ds = _ds(spark, root)
     stream = summaries.read_layer_stream(spark, root, schemas.LIVE, glob="live_sightings.parquet")
     _run_to_end(summaries.start_live_summary(spark, ds, stream, f"{base}/live_summary", f"{base}/_checkpoint", _cfg(year)))
-    return spark.read.parquet(f"{base}/live_summary")
+    return summaries.read_summary_table(spark, f"{base}/live_summary")
 
 
 def streaming_carcass_summary(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -400,7 +400,7 @@ def streaming_carcass_summary(spark: SparkSession, root: str, year: int = DEFAUL
     ds = _ds(spark, root)
     stream = summaries.read_layer_stream(spark, root, schemas.CARCASSES, glob="carcass_finds.parquet")
     _run_to_end(summaries.start_carcass_summary(spark, ds, stream, f"{base}/carcass_summary", f"{base}/_checkpoint", _cfg(year)))
-    return spark.read.parquet(f"{base}/carcass_summary")
+    return summaries.read_summary_table(spark, f"{base}/carcass_summary")
 
 
 def streaming_carcass_edits_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -5,9 +5,10 @@ Streaming. Each stream keeps a small running aggregate in Spark's state store
 (one row per survey and species, or one row per edited find), which the
 checkpoint makes exactly-once across stops and restarts. No watermark is set,
 so no row is ever dropped for arriving late. After every micro-batch the
-complete aggregate is joined to the (static, checkpointed once) survey side and the output table
-is rewritten, so the table always equals the batch report over the rows seen
-so far.
+changed part of the aggregate is joined to the (static, checkpointed once)
+survey side and only the touched hash buckets of the output table are
+rewritten, so the table always equals the batch report over the rows seen so
+far.
 """
 
 from __future__ import annotations
@@ -55,8 +56,63 @@ def _static_context(spark: SparkSession, ds: SurveyDataset, cfg: ReportConfig) -
     return reports.survey_context(ds, cfg).checkpoint(eager=True)
 
 
-def _write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+SUMMARY_BUCKETS = 64
+
+
+def _survey_bucket(col: str, n_buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(n_buckets)).cast("int")
+
+
+def read_summary_table(spark: SparkSession, path: str) -> DataFrame:
+    """A summary table maintained by a summary stream, in the report's column layout."""
+    return spark.read.parquet(path).drop("_bucket")
+
+
+def _start_summary(
+    spark: SparkSession,
+    ctx: DataFrame,
+    parts: DataFrame,
+    build,
+    species: str,
+    marker: str,
+    out_path: str,
+    checkpoint: str,
+    available_now: bool,
+    n_buckets: int,
+) -> StreamingQuery:
+    """Maintain ``build(ctx, parts)`` at ``out_path`` from a stream of per-survey, per-species parts.
+
+    The table is stored in hash buckets of the survey id. It starts with one
+    empty row per survey (``marker`` null). The aggregate runs in update mode,
+    so each micro-batch carries only the (survey, species) groups whose sums
+    changed, with their running totals; the batch rewrites just the buckets of
+    those surveys: their changed rows are replaced, and the empty row of a
+    survey that now has counted rows is dropped. A replayed batch writes the
+    same rows again.
+    """
+    if not writers.is_complete(spark, out_path):
+        empty = spark.createDataFrame([], parts.schema)
+        initial = build(ctx, empty).withColumn("_bucket", _survey_bucket("globalid", n_buckets))
+        initial.write.mode("overwrite").partitionBy("_bucket").parquet(out_path)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        touched = [r[0] for r in batch.select(_survey_bucket("parentglobalid", n_buckets)).distinct().collect()]
+        if not touched:
+            return
+        surveys = batch.select(F.col("parentglobalid").alias("_p")).distinct()
+        changed = build(ctx.join(surveys, ctx["globalid"] == surveys["_p"], "left_semi"), batch).where(F.col(marker).isNotNull())
+        current = spark.read.parquet(out_path).where(F.col("_bucket").isin(touched)).drop("_bucket")
+        keys = changed.select(F.col("globalid").alias("_g"), F.col(species).alias("_s"))
+        counted = changed.select(F.col("globalid").alias("_c")).distinct()
+        keep = current.join(keys, (current["globalid"] == keys["_g"]) & current[species].eqNullSafe(keys["_s"]), "left_anti")
+        keep = keep.join(counted, (keep["globalid"] == counted["_c"]) & keep[marker].isNull(), "left_anti")
+        checkpoint_dir(spark)
+        merged = keep.unionByName(changed).withColumn("_bucket", _survey_bucket("globalid", n_buckets)).checkpoint(eager=True)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(out_path)
+
+    writer = parts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def start_live_summary(
@@ -67,13 +123,15 @@ def start_live_summary(
     checkpoint: str,
     cfg: ReportConfig | None = None,
     available_now: bool = True,
+    n_buckets: int = SUMMARY_BUCKETS,
 ) -> StreamingQuery:
     """Maintain the year's live summary at ``out_path`` from a stream of sightings.
 
     ``ds`` supplies the surveys and observers (read whole); its ``live``
     member is not used. Sightings of other years' surveys are dropped on
     arrival by a semi-join with the year's survey ids, so the state holds at
-    most one row per year survey and species.
+    most one row per year survey and species. Read the result with
+    ``read_summary_table``.
     """
     cfg = cfg or ReportConfig()
     ids = _year_ids(ds, cfg)
@@ -82,14 +140,12 @@ def start_live_summary(
     parts = year_live.groupBy("parentglobalid", "strLiveSpecies").agg(
         *[F.sum(c).alias(n) for n, c in parts_expr.items()]
     )
-    ctx = _static_context(spark, ds, cfg)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_table(reports.live_summary_from_parts(ctx, batch, cfg), out_path)
+    def build(ctx: DataFrame, p: DataFrame) -> DataFrame:
+        return reports.live_summary_from_parts(ctx, p, cfg)
 
-    writer = parts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    ctx = _static_context(spark, ds, cfg)
+    return _start_summary(spark, ctx, parts, build, "strLiveSpecies", "intMales", out_path, checkpoint, available_now, n_buckets)
 
 
 def start_carcass_summary(
@@ -100,20 +156,19 @@ def start_carcass_summary(
     checkpoint: str,
     cfg: ReportConfig | None = None,
     available_now: bool = True,
+    n_buckets: int = SUMMARY_BUCKETS,
 ) -> StreamingQuery:
-    """Maintain the year's carcass summary at ``out_path`` from a stream of finds."""
+    """Maintain the year's carcass summary at ``out_path`` from a stream of finds (see ``start_live_summary``)."""
     cfg = cfg or ReportConfig()
     ids = _year_ids(ds, cfg)
     year_finds = carcass_stream.join(ids, carcass_stream["parentglobalid"] == ids["_year_sid"], "left_semi")
     parts = reports.carcass_parts_by_survey_species(year_finds, drop_null_species=True)
-    ctx = _static_context(spark, ds, cfg)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_table(reports.carcass_summary_from_parts(ctx, batch, cfg), out_path)
+    def build(ctx: DataFrame, p: DataFrame) -> DataFrame:
+        return reports.carcass_summary_from_parts(ctx, p, cfg)
 
-    writer = parts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    ctx = _static_context(spark, ds, cfg)
+    return _start_summary(spark, ctx, parts, build, "strCarcassSpecies", "intCountedLast", out_path, checkpoint, available_now, n_buckets)
 
 
 EDIT_BUCKETS = 64

@@ -47,7 +47,7 @@ def test_live_summary_stream_resumes_without_double_counting(spark, data_dir, sc
         q.awaitTermination()
         assert q.exception() is None
     expected = bag(reports.live_summary(ds, CFG))
-    assert bag(spark.read.parquet(out)) == expected
+    assert bag(summaries.read_summary_table(spark, out)) == expected
 
 
 def test_edits_stream_equals_batch_merge(spark, data_dir, scratch):
@@ -148,3 +148,15 @@ def test_snapshot_folder_check_stops_before_writing(spark, data_dir, scratch):
     with pytest.raises(SchemaMismatch):
         jobs.snapshot_folder_annual_report(spark, folder, 2024, out, "2025-01-01_0000")
     assert not os.path.exists(out)
+
+
+def test_carcass_summary_stream_in_many_batches(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    ds = load_dataset(spark, root)
+    incoming = f"{scratch}/finds"
+    split_into_files(f"{root}/carcass_finds.parquet", incoming, 5)
+    stream = summaries.read_layer_stream(spark, incoming, schemas.CARCASSES, max_files_per_trigger=1)
+    q = summaries.start_carcass_summary(spark, ds, stream, f"{scratch}/out", f"{scratch}/ckpt", CFG, n_buckets=7)
+    q.awaitTermination()
+    assert q.exception() is None
+    assert bag(summaries.read_summary_table(spark, f"{scratch}/out")) == bag(reports.carcass_summary(ds, CFG))
