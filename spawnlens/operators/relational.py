@@ -107,9 +107,10 @@ def combine_zero_and_total(df: DataFrame, zero: str, total: str, out: str) -> Da
 
 
 # A key is hot when it holds at least this share of the child rows and at least
-# MIN_HOT_ROWS rows; at most 1/HOT_SHARE keys can qualify, which bounds the
-# broadcast hot-key table.
-HOT_SHARE = 0.001
+# MIN_HOT_ROWS rows; at most 1/HOT_SHARE (100,000) keys can qualify, which bounds
+# the broadcast hot-key table to a few megabytes. At 10^11 rows a key is hot from
+# 10^6 rows on, so no task joins more than about that many rows of one survey.
+HOT_SHARE = 0.00001
 MIN_HOT_ROWS = 200_000
 ROWS_PER_SPLIT = 1_000_000
 MAX_SPLITS = 4096
