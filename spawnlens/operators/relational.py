@@ -114,38 +114,47 @@ HOT_SHARE = 0.00001
 MIN_HOT_ROWS = 200_000
 ROWS_PER_SPLIT = 1_000_000
 MAX_SPLITS = 4096
+# With a hot key, a parent side of at most this many rows (checked by a count) is
+# broadcast instead: a broadcast join has no skewed partition to split.
+BROADCAST_PARENT_ROWS = 200_000
 
 
-def hot_key_rows(
+def hot_key_table(
     children: DataFrame,
     key: str,
     hot_share: float = HOT_SHARE,
     min_hot_rows: int = MIN_HOT_ROWS,
     rows_per_split: int = ROWS_PER_SPLIT,
-) -> list[tuple]:
-    """Keys holding a large share of ``children``, each with the number of splits it needs.
+) -> DataFrame | None:
+    """Keys holding a large share of ``children`` (``_hot_key``) and the splits each needs (``_splits``).
 
     The row total comes from a count that needs no columns (Parquet footers
     only). A key is hot at ``max(total * hot_share, min_hot_rows)`` rows, so at
-    most ``1 / hot_share`` keys qualify and the list brought to the driver is
-    bounded; when the total is below ``min_hot_rows`` no key can qualify and no
-    counting pass runs. Otherwise one partial aggregate over the key column
-    finds them.
+    most ``1 / hot_share`` keys qualify; when the total is below
+    ``min_hot_rows`` no key can qualify and no counting pass runs. Otherwise
+    one partial aggregate over the key column finds them, and the small result
+    is checkpointed so later joins broadcast it without recounting. Returns
+    None when no key is hot.
     """
     total = children.count()
     threshold = max(int(total * hot_share), min_hot_rows, 1)
     if total < threshold:
-        return []
+        return None
     counts = children.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
     splits = F.least(F.ceil(F.col("_n") / F.lit(rows_per_split)), F.lit(MAX_SPLITS)).cast("int")
+    checkpoint_dir(children.sparkSession)
     hot = counts.where(F.col("_n") >= threshold).select("_hot_key", F.greatest(splits, F.lit(2)).alias("_splits"))
-    return [tuple(r) for r in hot.collect()]
+    hot = hot.checkpoint(eager=True)
+    return None if hot.isEmpty() else hot
 
 
 def hot_keys(children: DataFrame, key: str, **hot_options) -> DataFrame:
-    """``hot_key_rows`` as a small local DataFrame (``_hot_key``, ``_splits``)."""
+    """``hot_key_table`` as a DataFrame, empty when no key is hot."""
+    hot = hot_key_table(children, key, **hot_options)
+    if hot is not None:
+        return hot
     schema = f"_hot_key {children.schema[key].dataType.simpleString()}, _splits int"
-    return children.sparkSession.createDataFrame(hot_key_rows(children, key, **hot_options), schema)
+    return children.sparkSession.createDataFrame([], schema)
 
 
 def skew_split_join(
@@ -155,6 +164,7 @@ def skew_split_join(
     parent_key: str,
     hot: DataFrame | None = None,
     how: str = "inner",
+    broadcast_parent_rows: int = BROADCAST_PARENT_ROWS,
     **hot_options,
 ) -> DataFrame:
     """Join many children to their unique parent, with hot parents split over tasks.
@@ -168,14 +178,16 @@ def skew_split_join(
     only the hot parents are replicated once per salt. Every other key joins
     with salt 0. The join then shuffles on (key, salt), so one parent that
     owns a third of all rows is spread over many tasks. The hot-key table is
-    bounded (see ``hot_key_rows``) and broadcast; with no hot key this is a
-    plain join.
+    bounded (see ``hot_key_table``) and broadcast; with no hot key this is a
+    plain join, and with a parent side of at most ``broadcast_parent_rows``
+    rows (counted first) the parents are broadcast instead.
     """
     if hot is None:
-        rows = hot_key_rows(children, child_key, **hot_options)
-        if not rows:
+        hot = hot_key_table(children, child_key, **hot_options)
+        if hot is None:
             return children.join(parents, F.col(child_key) == F.col(parent_key), how)
-        hot = children.sparkSession.createDataFrame(rows, f"_hot_key {children.schema[child_key].dataType.simpleString()}, _splits int")
+        if parents.count() <= broadcast_parent_rows:
+            return children.join(F.broadcast(parents), F.col(child_key) == F.col(parent_key), how)
     hot_b = F.broadcast(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in children.columns])
     salted_children = (

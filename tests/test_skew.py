@@ -28,7 +28,7 @@ def test_hot_keys_are_bounded_and_found(spark):
 def test_split_join_equals_plain_join(spark):
     children, parents = skewed(spark)
     plain = children.join(parents, children["pid"] == parents["parent_id"], "inner")
-    split = relational.skew_split_join(children, parents, "pid", "parent_id", hot_share=0.1, min_hot_rows=100, rows_per_split=1000)
+    split = relational.skew_split_join(children, parents, "pid", "parent_id", hot_share=0.1, min_hot_rows=100, rows_per_split=1000, broadcast_parent_rows=0)
     assert bag(split.select(*plain.columns)) == bag(plain)
 
 
@@ -40,7 +40,7 @@ def test_hot_parent_rows_are_spread_over_partitions(spark):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        split = relational.skew_split_join(children, parents, "pid", "parent_id", hot_share=0.1, min_hot_rows=100, rows_per_split=1000)
+        split = relational.skew_split_join(children, parents, "pid", "parent_id", hot_share=0.1, min_hot_rows=100, rows_per_split=1000, broadcast_parent_rows=0)
         per_task = split.where(F.col("pid") == "p0").groupBy(F.spark_partition_id().alias("task")).count().collect()
     finally:
         for k, v in before.items():
@@ -51,8 +51,17 @@ def test_hot_parent_rows_are_spread_over_partitions(spark):
 
 def test_split_anti_and_left_joins_keep_their_meaning(spark):
     children, parents = skewed(spark)
-    opts = dict(hot_share=0.1, min_hot_rows=100, rows_per_split=1000)
+    opts = dict(hot_share=0.1, min_hot_rows=100, rows_per_split=1000, broadcast_parent_rows=0)
     for how in ("left_anti", "left_semi", "left"):
         plain = children.join(parents, children["pid"] == parents["parent_id"], how)
         split = relational.skew_split_join(children, parents, "pid", "parent_id", how=how, **opts)
         assert bag(split.select(*plain.columns)) == bag(plain), how
+
+
+def test_small_parent_side_is_broadcast_when_a_key_is_hot(spark):
+    children, parents = skewed(spark)
+    joined = relational.skew_split_join(children, parents, "pid", "parent_id", hot_share=0.1, min_hot_rows=100)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+    plain = children.join(parents, children["pid"] == parents["parent_id"], "inner")
+    assert bag(joined.select(*plain.columns)) == bag(plain)
