@@ -88,6 +88,13 @@ def scan_attribute_table(spark: SparkSession, path: str, fields: list[str] | Non
     return df.select(*fields)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def scan_survey_dataset(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """One row per survey table of a snapshot folder: its row count and schema check.
 
@@ -98,13 +105,10 @@ def scan_survey_dataset(spark: SparkSession, root: str, fmt: str = "parquet") ->
     rows = []
     for name, declared in schemas.SURVEY_TABLES.items():
         path = table_path(root, name, fmt)
-        try:
-            df = spark.read.parquet(path) if fmt == "parquet" else spark.read.format(fmt).load(path)
-        except Exception as err:  # an absent table is a finding, not a failure
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        if not path_exists(spark, path):
             rows.append((name, 0, False))
             continue
+        df = spark.read.parquet(path) if fmt == "parquet" else spark.read.format(fmt).load(path)
         ok = not schemas.missing_or_mistyped(df.schema, declared)
         rows.append((name, df.count(), ok))
     return spark.createDataFrame(rows, "table string, rows bigint, schema_ok boolean")
