@@ -160,3 +160,16 @@ def test_carcass_summary_stream_in_many_batches(spark, data_dir, scratch):
     q.awaitTermination()
     assert q.exception() is None
     assert bag(summaries.read_summary_table(spark, f"{scratch}/out")) == bag(reports.carcass_summary(ds, CFG))
+
+
+def test_backfill_writes_each_year_apart_and_reruns_without_appending(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    first = bag(jobs.all_years_report_backfill(spark, root, scratch, "2025-01-01_0000"))
+    again = bag(jobs.all_years_report_backfill(spark, root, scratch, "2025-01-01_0000"))
+    assert first == again
+    folder = f"{scratch}/{writers.REPORT_PREFIX}_backfill_2025-01-01_0000/metadata"
+    years = sorted(d for d in os.listdir(folder) if d.startswith("report_year="))
+    surveys = load_dataset(spark, root).surveys.where(F.col("dtmDate").isNotNull())
+    assert years == sorted(f"report_year={r[0]}" for r in surveys.select(F.year("dtmDate")).distinct().collect())
+    metadata_rows = sum(n for (year, output, n), k in first.items() for _ in range(k) if output == "metadata")
+    assert metadata_rows == surveys.count()
