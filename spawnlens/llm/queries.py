@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spawnlens.llm import credentials, language, toxicity
+from spawnlens.llm import bpe, credentials, exact_dedup, language, toxicity
 from spawnlens.llm.tables import id_remainder, read
 
+WORD_VOCABULARY = "word_bpe_49k.json"
+
 
 def language_identification(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from the documents that are not held out."""
@@ -29,3 +33,13 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """Secrets and linked parts of credentials in every document."""
     return credentials.find_secrets(read(spark, root, "documents"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are copies of each other, and which of them stays."""
+    return exact_dedup.exact_duplicates(read(spark, root, "documents"))
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded and decoded with the word-level BPE vocabulary in the folder TOKENIZER_DIR."""
+    return bpe.encode_documents(read(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
