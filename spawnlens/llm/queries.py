@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spawnlens.llm import bpe, credentials, exact_dedup, language, toxicity
+from spawnlens.llm import bpe, chat, credentials, decontamination, exact_dedup, language, toxicity, warc
 from spawnlens.llm.tables import id_remainder, read
+from spawnlens.session import checkpoint_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -43,3 +45,21 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded and decoded with the word-level BPE vocabulary in the folder TOKENIZER_DIR."""
     return bpe.encode_documents(read(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold an item of the benchmark, with the item."""
+    items = read(spark, root, "benchmark").select("item_id", F.col("text").alias("question"))
+    return decontamination.find_leaks(read(spark, root, "documents"), items)
+
+
+def chat_transcripts(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation that isn't an earlier snapshot of another, rendered for training."""
+    return chat.render(read(spark, root, "conversations"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to a web archive and read back from it."""
+    folder = f"{checkpoint_dir(spark)}/archives-{uuid4().hex}"
+    warc.write_archives(read(spark, root, "pages"), folder)
+    return warc.read_archives(spark, folder)
