@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spawnlens.llm import bpe, chat, credentials, decontamination, exact_dedup, language, toxicity, warc
+from spawnlens.llm import bpe, chat, credentials, decontamination, exact_dedup, language, repeated_windows, toxicity, warc
 from spawnlens.llm.tables import id_remainder, read
 from spawnlens.session import checkpoint_dir
 
@@ -63,3 +63,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     folder = f"{checkpoint_dir(spark)}/archives-{uuid4().hex}"
     warc.write_archives(read(spark, root, "pages"), folder)
     return warc.read_archives(spark, folder)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier document has."""
+    return repeated_windows.remove_repeats(read(spark, root, "documents")).drop("kept")
