@@ -14,6 +14,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -150,7 +151,7 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, with_ids: bool = Fal
             ids_sha.append(hashlib.sha256(ids.encode()).hexdigest())
             decoded_sha.append(hashlib.sha256(tokens.encode()).hexdigest())
             if with_ids:
-                all_ids.append([int(i) for i in ids.split()])
+                all_ids.append(np.array(ids.split(), np.int32))
         columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(decoded_sha, pa.string())]
         names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
         if with_ids:

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spawnlens.llm import bpe, chat, credentials, decontamination, exact_dedup, language, repeated_windows, toxicity, warc
+from spawnlens.llm import bpe, chat, credentials, decontamination, exact_dedup, jaccard, language, repeated_windows, toxicity, warc
 from spawnlens.llm.tables import id_remainder, read
 from spawnlens.session import checkpoint_dir
 
@@ -49,8 +49,11 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold an item of the benchmark, with the item."""
-    items = read(spark, root, "benchmark").select("item_id", F.col("text").alias("question"))
-    return decontamination.find_leaks(read(spark, root, "documents"), items)
+    return decontamination.find_leaks(read(spark, root, "documents"), benchmark_items(spark, root))
+
+
+def benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    return read(spark, root, "benchmark").select("item_id", F.col("text").alias("question"))
 
 
 def chat_transcripts(spark: SparkSession, root: str) -> DataFrame:
@@ -68,3 +71,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages that an earlier document has."""
     return repeated_windows.remove_repeats(read(spark, root, "documents")).drop("kept")
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that are near duplicates of each other."""
+    return jaccard.near_duplicates(read(spark, root, "documents"))
