@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from spawnlens.session import checkpoint_dir
 
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State stays on disk. Many small stores would each reserve megabytes for files that they hardly fill.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": STATE_ON_DISK,
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: str = "text") -> Column:
@@ -60,13 +64,15 @@ def exact_duplicates(docs: DataFrame, digest_length: int = 64, folder: str | Non
     docs.select("doc_id", sha.alias("text_sha256"), F.input_file_name().alias("locator")).write.mode("overwrite").parquet(f"{folder}/arrivals")
     arrivals = spark.read.parquet(f"{folder}/arrivals").withColumn("digest", F.substring("text_sha256", 1, digest_length))
 
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, STATE_ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
     try:
+        for name, value in STATE_SETTINGS.items():
+            spark.conf.set(name, value)
         incoming = spark.readStream.schema(arrivals.drop("digest").schema).parquet(f"{folder}/arrivals")
         state = digest_state(incoming.withColumn("digest", F.substring("text_sha256", 1, digest_length)), folder)
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
     # Every hit is checked on the full bytes, read back by locator and id.
     hits = state.where("group_size > 1")

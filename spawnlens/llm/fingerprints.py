@@ -72,8 +72,9 @@ def repeated_hashes(
         counts = np.minimum(counts, 65535).astype(np.uint16)
         buckets, starts = np.unique(hashes >> shift, return_index=True)
         ends = [*starts[1:], len(hashes)]
+        short = hashes.view(np.uint8).reshape(-1, 8)[:, :7]  # the bucket has the last byte, which is the highest
         return pa.RecordBatch.from_arrays(
-            [pa.array(buckets.astype(np.int32)), pa.array([hashes[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+            [pa.array(buckets.astype(np.int32)), pa.array([short[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
              pa.array([counts[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())], ["bucket", "hashes", "counts"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +97,10 @@ def repeated_hashes(
             for bucket, hashes, counts in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 held.setdefault(bucket, []).append((hashes, counts))
         for bucket, parts in held.items():
-            hashes = np.frombuffer(b"".join(h for h, _ in parts), np.uint64)
+            short = np.frombuffer(b"".join(h for h, _ in parts), np.uint8).reshape(-1, 7)
+            hashes = np.full((len(short), 8), bucket >> (BUCKET_BITS - 8), np.uint8)
+            hashes[:, :7] = short
+            hashes = hashes.view(np.uint64).ravel()
             counts = np.frombuffer(b"".join(c for _, c in parts), np.uint16)
             order = np.argsort(hashes)
             hashes, counts = hashes[order], counts[order].astype(np.int64)

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +68,10 @@ def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame, repeated: Repeated, percent: int) -> DataFrame:
-    """One row per row of `docs`: doc_id, n_shingles and, where a partner is possible, set_key, prefix and shingles."""
+    """One row per row of `docs`: doc_id, n_shingles and, where a partner is possible, set_key, prefix and shingles.
+
+    `shingles` leaves out those that no other document has.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -87,7 +91,7 @@ def signatures(docs: DataFrame, repeated: Repeated, percent: int) -> DataFrame:
             rest = rest[np.lexsort((own[rest], often[rest]))]
             keys.append(np.array([own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64), n], np.uint64).tobytes())
             prefixes.append(np.sort(own[rest[: length - alone]]).view(np.int64))
-            sets.append(own.tobytes())
+            sets.append(own[common].tobytes())  # others can't be in a second document
         return pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
             ["doc_id", "n_shingles", "set_key", "prefix", "shingles"])
@@ -96,21 +100,20 @@ def signatures(docs: DataFrame, repeated: Repeated, percent: int) -> DataFrame:
 
 
 def verified_pairs(pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, of_a, of_b) that are similar enough, as links (a, b)."""
+    """The pairs (a, b, n_a, n_b, of_a, of_b) that are similar enough, as links (a, b)."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for x, y in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * both >= percent * (len(x) + len(y) - both))
+            for n, x, y in zip(pc.add(batch.column("n_a"), batch.column("n_b")).to_pylist(), batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist()):
+                both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
+                linked.append(100 * both >= percent * (n - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return pairs.mapInArrow(work, "a long, b long")
 
 
-def linked_in_blocks(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+def linked_in_blocks(ids: np.ndarray, totals: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join the documents of one or two blocks as all their similar pairs would: each to its smallest partner found."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -125,7 +128,7 @@ def linked_in_blocks(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> t
         part = np.zeros((len(sets), 4096), np.float32)
         part[owner[a:b], column[a:b] - start] = 1
         common += part @ part.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    linked = 100 * common >= percent * (totals[:, None] + totals[None, :] - common)
     label, last = np.arange(len(sets)), None
     while last is None or (label != last).any():
         last = label
@@ -136,15 +139,15 @@ def linked_in_blocks(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> t
 
 
 def family_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links within families; `members` has family, size, doc_id and shingles."""
+    """Links within families; `members` has family, size, doc_id, n_shingles and shingles."""
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    dealt = members.select("family", "doc_id", "shingles", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    dealt = dealt.select("family", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "doc_id", "shingles")
+    dealt = members.select("family", "doc_id", "n_shingles", "shingles", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    dealt = dealt.select("family", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "doc_id", "n_shingles", "shingles")
 
     def work(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
-        a, b = linked_in_blocks(table.column("doc_id").to_numpy(), sets, percent)
+        a, b = linked_in_blocks(table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy(), sets, percent)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return dealt.groupBy("family", "x", "y").applyInArrow(work, "a long, b long")
@@ -163,7 +166,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     every = signatures(docs, repeated, percent).checkpoint()
     possible = every.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
     first = possible.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    distinct = possible.join(first, ["set_key", "doc_id"]).dropDuplicates(["set_key"]).checkpoint()
+    distinct = possible.select("set_key", "doc_id", "n_shingles", "prefix").join(first, ["set_key", "doc_id"]).dropDuplicates(["set_key"]).checkpoint()
 
     # Documents with one prefix and size are a group, named after its smallest member.
     grouped = distinct.select("doc_id", "n_shingles", "prefix", F.xxhash64("prefix", "n_shingles").alias("group_key"))
@@ -176,7 +179,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     alike = groups.where("members > 1").select(F.col("id").alias("a"), F.col("id").alias("b"))
     families = components(crowded.union(alike)).select(F.col("node").alias("group"), F.col("component").alias("family"))
 
-    sets = distinct.select("doc_id", "shingles")
+    sets = possible.select("doc_id", "n_shingles", "shingles")
     in_family = membership.join(families, "group").select("doc_id", "family").checkpoint()
     sized = in_family.join(in_family.groupBy("family").agg(F.count("*").alias("size")), "family")
     links = family_links(sized.join(sets, "doc_id"), percent)
@@ -188,8 +191,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     pairs = (
         group_pairs.join(membership.select(F.col("doc_id").alias("a"), F.col("group").alias("x")), "x")
         .join(membership.select(F.col("doc_id").alias("b"), F.col("group").alias("y")), "y").select("a", "b")
-        .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
+        .join(sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("shingles").alias("of_a")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("shingles").alias("of_b")), "b")
     )
     linked = components(links.union(verified_pairs(pairs, percent)))
 

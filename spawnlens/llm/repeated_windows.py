@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 
 from spawnlens.llm.fingerprints import BYTE, STEP, Repeated, mix, repeated_hashes
 from spawnlens.llm.tables import map_text
+from spawnlens.session import checkpoint_dir
 
 WINDOW = 50
 PIECE = 20
 #: Runs whose first digit at least so many documents share are compared window by window, each on its own.
-FREQUENT = 500
+FREQUENT = 200_000
 
 
 def power_hashes(data: np.ndarray, longest: int) -> dict[int, np.ndarray]:
@@ -67,51 +69,80 @@ def digits_of(texts: list[str]) -> np.ndarray:
     return np.concatenate(own) if own else np.empty(0, np.uint64)
 
 
-def candidate_runs(docs: DataFrame, repeated: Repeated) -> DataFrame:
-    """Runs whose first digit several documents have: doc_id, starts, digits, contents, texts (each an array)."""
+def hit_runs(data: bytes, known: Repeated) -> Iterator[tuple[int, bytes, int | None]]:
+    """Start, bytes and first digit of each run that other documents may have.
+
+    Runs with a very frequent digit come as single windows without one: they are dealt by what they hold.
+    """
+    if len(data) < WINDOW:
+        return
+    digits, starts, ends = runs(data)
+    hit = np.flatnonzero(known.has(digits))
+    often = known.frequency(digits[hit]) >= FREQUENT
+    for start, end, digit, split in zip(starts[hit].tolist(), ends[hit].tolist(), digits[hit].view(np.int64).tolist(), often.tolist()):
+        if split:
+            for one in range(start, end):
+                yield one, data[one : one + WINDOW], None
+        else:
+            yield start, data[start : end + WINDOW - 1], digit
+
+
+def content_key(run: bytes) -> bytes:
+    return hashlib.blake2b(run, digest_size=16).digest()
+
+
+def places(docs: DataFrame, repeated: Repeated) -> DataFrame:
+    """Where the documents have runs that others may have: doc_id, start, content."""
     shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known, rows = shared.value, []
-        sent: set[bytes] = set()
-        ids, texts = batch.column(0).to_pylist(), batch.column("text").to_pylist()
-        # In order of id, so that the text of a run goes out once a slice, with the smallest id that has it.
-        for row in sorted(range(len(ids)), key=lambda r: (ids[r] is None, ids[r])):
-            if len(data := texts[row].encode()) < WINDOW or ids[row] is None:
-                continue
-            digits, starts, ends = runs(data)
-            hit = np.flatnonzero(known.has(digits))
-            if not len(hit):
-                continue
-            often = known.frequency(digits[hit]) >= FREQUENT
-            spans = [(int(a), int(b), int(d)) for a, b, d in zip(starts[hit[~often]], ends[hit[~often]], digits[hit[~often]].view(np.int64))]
-            spans += [(s, s + 1, None) for a, b in zip(starts[hit[often]], ends[hit[often]]) for s in range(a, b)]
-            for start, end, digit in spans:
-                own = data[start : end + WINDOW - 1]
-                content = hashlib.blake2b(own, digest_size=16).digest()
-                new = content not in sent
-                if new:
-                    sent.add(content)
-                key = digit if digit is not None else int.from_bytes(content[:8], "little", signed=True)
-                rows.append((ids[row], int(start), content, key if new else None, own if new else None))
-        columns = list(zip(*rows)) or [()] * 5
-        kinds = [batch.schema.field(0).type, pa.int32(), pa.binary(), pa.int64(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "start", "content", "digit", "run"])
+        rows = [(i, start, content_key(run)) for i, text in zip(batch.column(0).to_pylist(), batch.column("text").to_pylist())
+                for start, run, _ in hit_runs(text.encode(), shared.value)]
+        columns = list(zip(*rows)) or [()] * 3
+        kinds = [pa.int64(), pa.int32(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "start", "content"])
+
+    return map_text(docs, ["doc_id"], work, "doc_id long, start int, content binary")
 
-    return map_text(docs, ["doc_id"], work, "doc_id long, start int, content binary, digit long, run binary")
 
+def contents(docs: DataFrame, repeated: Repeated) -> DataFrame:
+    """What these runs hold: digit, run, doc_id, shared. Of equal runs in a slice of documents one row is sent.
 
-def owners(candidates: DataFrame) -> DataFrame:
-    """For each run's content, the smallest doc_id that has each of its windows: content, spans (from, to, owner)."""
-    contents = candidates.where("digit IS NOT NULL").groupBy("content").agg(
-        F.min("doc_id").alias("doc_id"), F.first("digit").alias("digit"), F.first("run").alias("run"))
+    It has the smallest doc_id, and `shared` tells that other documents of the slice have the run too.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(repeated)
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found: dict[bytes, list] = {}
+        for i, text in sorted(zip(batch.column(0).to_pylist(), batch.column("text").to_pylist())):
+            for _, run, digit in hit_runs(text.encode(), known.value):
+                if run not in found:
+                    found[run] = [int.from_bytes(content_key(run)[:8], "little", signed=True) if digit is None else digit, run, i, False]
+                elif found[run][2] != i:
+                    found[run][3] = True
+        columns = list(zip(*found.values())) or [()] * 4
+        kinds = [pa.int64(), pa.binary(), pa.int64(), pa.bool_()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["digit", "run", "doc_id", "shared"])
+
+    return map_text(docs, ["doc_id"], work, "digit long, run binary, doc_id long, shared boolean")
+
+
+def owners(sent: DataFrame) -> DataFrame:
+    """For each run that several documents have a window of: content, and spans (from, to, owner) of its windows.
+
+    The owner is the smallest doc_id that has the window.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        smallest: dict[bytes, tuple[int, bool]] = {}
+        for batch in batches:
+            for run, i, shared in zip(*(batch.column(c).to_pylist() for c in ("run", "doc_id", "shared"))):
+                known = smallest.get(run)
+                smallest[run] = (i, shared) if known is None else (min(i, known[0]), shared or known[1] or i != known[0])
+        if not smallest:
             return
-        ids = table.column("doc_id").to_numpy()
-        texts = table.column("run").to_pylist()
+        texts = list(smallest)
+        ids = np.array([i for i, _ in smallest.values()], np.int64)
         sizes = np.array([len(t) for t in texts]) - WINDOW + 1
         hashes = np.concatenate(list(window_hashes(texts)))
         run = np.repeat(np.arange(len(texts)), sizes)
@@ -120,17 +151,20 @@ def owners(candidates: DataFrame) -> DataFrame:
         owner = np.empty(len(hashes), np.int64)
         owner[order] = np.repeat(ids[run[order[first]]], np.diff(np.r_[first, len(hashes)]))
         begin = np.cumsum(sizes) - sizes
+        taken = np.array([shared for _, shared in smallest.values()]) | np.logical_or.reduceat(owner != ids[run], begin)
         cut = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (run[1:] != run[:-1])])
         ends = np.r_[cut[1:], len(owner)]
+        cut, ends = cut[taken[run[cut]]], ends[taken[run[cut]]]
         rows = run[cut]
         spans = pa.StructArray.from_arrays(
             [pa.array((cut - begin[rows]).astype(np.int32)), pa.array((ends - begin[rows]).astype(np.int32)), pa.array(owner[cut])], ["from", "to", "owner"])
-        offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([table.column("content").combine_chunks(), pa.ListArray.from_arrays(pa.array(offsets), spans)], ["content", "spans"])
+        named = np.flatnonzero(taken)
+        offsets = pa.array(np.r_[np.searchsorted(rows, named), len(rows)].astype(np.int32))
+        keys = pa.array([content_key(texts[t]) for t in named], pa.binary())
+        yield pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(offsets, spans)], ["content", "spans"])
 
-    partitions = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return contents.repartition(4 * partitions, "digit").select("content", "doc_id", "run").mapInArrow(
-        work, "content binary, spans array<struct<from: int, to: int, owner: long>>")
+    partitions = int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sent.repartition(partitions, "digit").mapInArrow(work, "content binary, spans array<struct<from: int, to: int, owner: long>>")
 
 
 def window_hashes(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -154,12 +188,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the comparison, each cut on its own. Rows without one are left whole and take nothing from others. Other columns are
     ignored.
     """
-    candidates = candidate_runs(docs, repeated_hashes(docs, digits_of, frequent_from=FREQUENT)).checkpoint()
-    found = candidates.select("doc_id", "start", "content").join(owners(candidates), "content")
+    # A copy of a whole earlier text goes as a whole, so only the first of equal texts is sorted.
+    same = docs.where("doc_id IS NOT NULL").select("doc_id", F.sha2("text", 256).alias("sha"), F.octet_length("text").alias("n_bytes"))
+    first = same.groupBy("sha").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    folder = f"{checkpoint_dir(docs.sparkSession)}/whole-copies-{uuid4().hex}"
+    same.join(first, "sha").where(f"doc_id > first AND n_bytes >= {WINDOW}").select("doc_id", "n_bytes").distinct().write.parquet(folder)
+    copies = docs.sparkSession.read.parquet(folder)
+    numbered = docs.where("doc_id IS NOT NULL").join(copies.select("doc_id"), "doc_id", "left_anti")
+    repeated = repeated_hashes(numbered, digits_of, size_bits=28, frequent_from=FREQUENT)
+    found = places(numbered, repeated).join(owners(contents(numbered, repeated)), "content")
     found = found.select("doc_id", "start", F.filter("spans", lambda s: s.owner < F.col("doc_id")).alias("spans")).where(F.size("spans") > 0)
     cuts = found.select("doc_id", F.transform("spans", lambda s: F.struct(
         (F.col("start") + s["from"]).alias("from"), (F.col("start") + s.to + WINDOW - 1).alias("to"))).alias("spans"))
-    cuts = cuts.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    whole = F.array(F.struct(F.lit(0).alias("from"), F.col("n_bytes").alias("to")))
+    cuts = cuts.union(copies.select("doc_id", whole.alias("spans"))).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
