@@ -24,6 +24,8 @@ from spawnlens.llm.tables import map_text, slices
 
 #: Distinct chunks that a task remembers before it starts anew.
 REMEMBERED = 150_000
+#: Up to so many kinds of joins are tried out ahead for all texts of a slice; beyond, only those that each text has.
+KINDS_AHEAD = 40_000
 
 
 class ChunkEncoder:
@@ -52,6 +54,17 @@ class ChunkEncoder:
         apart, _ = zip(*self.encode([left, " " + right]))
         return self.encode([f"{left} {right}"])[0][0] == " ".join(filter(None, apart))
 
+    def all_safe(self, chunks: set[str]) -> bool:
+        """Whether no order of these chunks has a join that changes the tokens; false also if that is too much to try."""
+        ends, starts = {c[-1:]: c for c in chunks}, {c[:1]: c for c in chunks}
+        if len(ends) * len(starts) > KINDS_AHEAD:
+            return False
+        for end, left in ends.items():
+            for start, right in starts.items():
+                if (end, start) not in self.joins:
+                    self.joins[end, start] = self.agrees(left, right)
+        return all(self.joins[end, start] for end in ends for start in starts)
+
     def unsafe(self, chunks: list[str]) -> bool:
         """Whether any join of these chunks is of a kind that changes the tokens. A kind is the characters beside it."""
         found = False
@@ -79,10 +92,12 @@ class ChunkEncoder:
             self.known = dict(self.shared)
         if len(self.first) > REMEMBERED:
             self.first = {}
-        self.learn(self.known, {chunk for chunks in cut for chunk in chunks[1:]}, " ")
-        self.learn(self.first, {chunks[0] for chunks in cut}, "")
+        later, first = set().union(*(chunks[1:] for chunks in cut)), {chunks[0] for chunks in cut}
+        self.learn(self.known, later, " ")
+        self.learn(self.first, first, "")
+        safe = self.all_safe(later | first)
         for chunks in cut:
-            if len(chunks) > 1 and self.unsafe(chunks):
+            if not safe and len(chunks) > 1 and self.unsafe(chunks):
                 yield self.repaired(chunks)
             else:
                 parts = [self.first[chunks[0]], *map(self.known.__getitem__, chunks[1:])]
