@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Typed clock text: one or two digits of hour 0-23, a colon, one or two digits of minute 0-59.
-CLOCK_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9])$"
+CLOCK_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9])\z"
 
 
 def epoch_millis_to_utc(millis: Column) -> Column:
@@ -103,8 +103,12 @@ def combine_date_and_clock(local: Column, clock: Column) -> Column:
 
 
 def duration_minutes(start_clock: Column, end_clock: Column) -> Column:
-    """End minus start in minutes, both on one day: no wrap and no zone."""
-    return clock_minutes(end_clock) - clock_minutes(start_clock)
+    """End minus start in minutes, both on one day: no wrap and no zone.
+
+    Both clocks are read even if one is null, so that unreadable text never passes.
+    """
+    start, end = (F.coalesce(clock_minutes(clock), F.lit(-1)) for clock in (start_clock, end_clock))
+    return F.when(F.least(start, end) >= 0, end - start)
 
 
 def minutes_interval(minutes: Column) -> Column:

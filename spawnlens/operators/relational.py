@@ -104,105 +104,3 @@ def row_total(df: DataFrame, cols: list[str], out: str) -> DataFrame:
 def combine_zero_and_total(df: DataFrame, zero: str, total: str, out: str) -> DataFrame:
     """``out`` = zero marker + counted total, each zero-filled."""
     return df.withColumn(out, F.coalesce(F.col(zero), F.lit(0)) + F.coalesce(F.col(total), F.lit(0)))
-
-
-# A key is hot when it holds at least this share of the child rows and at least
-# MIN_HOT_ROWS rows; at most 1/HOT_SHARE (100,000) keys can qualify, which bounds
-# the broadcast hot-key table to a few megabytes. At 10^11 rows a key is hot from
-# 10^6 rows on, so no task joins more than about that many rows of one survey.
-HOT_SHARE = 0.00001
-MIN_HOT_ROWS = 200_000
-ROWS_PER_SPLIT = 1_000_000
-MAX_SPLITS = 4096
-# With a hot key, a parent side of at most this many rows (checked by a count) is
-# broadcast instead: a broadcast join has no skewed partition to split.
-BROADCAST_PARENT_ROWS = 200_000
-
-
-def hot_key_table(
-    children: DataFrame,
-    key: str,
-    hot_share: float = HOT_SHARE,
-    min_hot_rows: int = MIN_HOT_ROWS,
-    rows_per_split: int = ROWS_PER_SPLIT,
-) -> DataFrame | None:
-    """Keys holding a large share of ``children`` (``_hot_key``) and the splits each needs (``_splits``).
-
-    The row total comes from a count that needs no columns (Parquet footers
-    only). A key is hot at ``max(total * hot_share, min_hot_rows)`` rows, so at
-    most ``1 / hot_share`` keys qualify; when the total is below
-    ``min_hot_rows`` no key can qualify and no counting pass runs. Otherwise
-    one partial aggregate over the key column finds them, and the small result
-    is checkpointed so later joins broadcast it without recounting. Returns
-    None when no key is hot.
-    """
-    total = children.count()
-    threshold = max(int(total * hot_share), min_hot_rows, 1)
-    if total < threshold:
-        return None
-    counts = children.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
-    splits = F.least(F.ceil(F.col("_n") / F.lit(rows_per_split)), F.lit(MAX_SPLITS)).cast("int")
-    checkpoint_dir(children.sparkSession)
-    hot = counts.where(F.col("_n") >= threshold).select("_hot_key", F.greatest(splits, F.lit(2)).alias("_splits"))
-    hot = hot.checkpoint(eager=True)
-    return None if hot.isEmpty() else hot
-
-
-def hot_keys(children: DataFrame, key: str, **hot_options) -> DataFrame:
-    """``hot_key_table`` as a DataFrame, empty when no key is hot."""
-    hot = hot_key_table(children, key, **hot_options)
-    if hot is not None:
-        return hot
-    schema = f"_hot_key {children.schema[key].dataType.simpleString()}, _splits int"
-    return children.sparkSession.createDataFrame([], schema)
-
-
-def skew_split_join(
-    children: DataFrame,
-    parents: DataFrame,
-    child_key: str,
-    parent_key: str,
-    hot: DataFrame | None = None,
-    how: str = "inner",
-    broadcast_parent_rows: int = BROADCAST_PARENT_ROWS,
-    **hot_options,
-) -> DataFrame:
-    """Join many children to their unique parent, with hot parents split over tasks.
-
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` (children on
-    the left): each child meets exactly one replica of its parent, so every
-    join type keeps its meaning.
-
-    Children of a hot key get a salt in ``[0, splits)`` from a hash of the
-    whole row (deterministic, so a recomputed task assigns the same salt);
-    only the hot parents are replicated once per salt. Every other key joins
-    with salt 0. The join then shuffles on (key, salt), so one parent that
-    owns a third of all rows is spread over many tasks. The hot-key table is
-    bounded (see ``hot_key_table``) and broadcast; with no hot key this is a
-    plain join, and with a parent side of at most ``broadcast_parent_rows``
-    rows (counted first) the parents are broadcast instead.
-    """
-    if hot is None:
-        hot = hot_key_table(children, child_key, **hot_options)
-        if hot is None:
-            return children.join(parents, F.col(child_key) == F.col(parent_key), how)
-        if parents.count() <= broadcast_parent_rows:
-            return children.join(F.broadcast(parents), F.col(child_key) == F.col(parent_key), how)
-    hot_b = F.broadcast(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in children.columns])
-    salted_children = (
-        children.join(hot_b, F.col(child_key) == F.col("_hot_key"), "left")
-        .withColumn("_salt", F.when(F.col("_splits").isNotNull(), F.pmod(row_hash, F.col("_splits"))).otherwise(F.lit(0)).cast("int"))
-        .drop("_hot_key", "_splits")
-    )
-    salted_parents = (
-        parents.join(hot_b, F.col(parent_key) == F.col("_hot_key"), "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)))
-        .drop("_hot_key", "_splits")
-    )
-    joined = salted_children.join(
-        salted_parents.withColumnRenamed("_salt", "_psalt"),
-        (F.col(child_key) == F.col(parent_key)) & (F.col("_salt") == F.col("_psalt")),
-        how,
-    )
-    return joined.drop("_salt", "_psalt") if how in ("inner", "left") else joined.drop("_salt")

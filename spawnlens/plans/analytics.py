@@ -100,7 +100,7 @@ def orphan_observations(ds: SurveyDataset) -> DataFrame:
     ):
         src = df.select("globalid", "parentglobalid", key.alias("_key"))
         sid = ids if layer != "observers" else ids.select(text.strip_braces(F.col("_sid")).alias("_sid"))
-        orphans = relational.skew_split_join(src, sid, "_key", "_sid", how="left_anti")
+        orphans = src.join(sid, F.col("_key") == F.col("_sid"), "left_anti")
         out.append(orphans.select(F.lit(layer).alias("layer"), "globalid", "parentglobalid"))
     return out[0].unionByName(out[1]).unionByName(out[2]).distinct()
 
@@ -231,7 +231,7 @@ def validate_survey_inputs(ds: SurveyDataset) -> DataFrame:
         problems.append(_row_problems(df, layer, checked, {"null_parent": F.col("parentglobalid").isNull()}))
         keyed = df.where(F.col("parentglobalid").isNotNull()).select("globalid", key.alias("_key"))
         problems.append(
-            relational.skew_split_join(keyed, survey_ids, "_key", "_sid", how="left_anti").select(
+            keyed.join(survey_ids, F.col("_key") == F.col("_sid"), "left_anti").select(
                 F.lit(layer).alias("layer"), "globalid", F.lit("orphan_parent").alias("problem")
             )
         )

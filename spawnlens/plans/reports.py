@@ -6,7 +6,7 @@ of all rows never lands in one task), and only that small result is joined to
 the year's surveys. The era, which decides the live counting rules, is a
 property of the survey and is applied after the join. Detail tables join every
 observation to its survey; there a survey holding a large share of all rows
-is split over several tasks by salting (``relational.skew_split_join``).
+is split over several tasks by adaptive execution.
 """
 
 from __future__ import annotations
@@ -260,7 +260,7 @@ def _year_live_rows(ds: SurveyDataset, cfg: ReportConfig, surveys: DataFrame | N
         "strReddID",
         "SHAPE",
     )
-    return relational.skew_split_join(live, s, "parentglobalid", "globalid_x")
+    return live.join(s, F.col("parentglobalid") == F.col("globalid_x"))
 
 
 def live_detail_columns(suffix: str) -> list[str]:
@@ -413,7 +413,7 @@ def carcass_detail(ds: SurveyDataset, cfg: ReportConfig, surveys: DataFrame | No
         "ysnCountedLast",
         "SHAPE",
     )
-    rows = relational.skew_split_join(c, s, "parentglobalid", "globalid_x").withColumns(rules.carcass_indicator_columns())
+    rows = c.join(s, F.col("parentglobalid") == F.col("globalid_x")).withColumns(rules.carcass_indicator_columns())
     cols = [
         "globalid_x",
         "strStream",

@@ -105,7 +105,7 @@ def split_at_cutover(spark: SparkSession, root: str) -> DataFrame:
     ds = _ds(spark, root)
     cfg = ReportConfig()
     s = ds.surveys.select(F.col("globalid").alias("_sid"), F.col("CreationDate").alias("_created"))
-    rows = relational.skew_split_join(ds.live.select("globalid", "parentglobalid"), s, "parentglobalid", "_sid")
+    rows = ds.live.select("globalid", "parentglobalid").join(s, F.col("parentglobalid") == F.col("_sid"))
     return temporal.split_at_cutover(rows, "_created", cfg.cutover_utc).select("globalid", "parentglobalid", "era")
 
 
@@ -166,7 +166,7 @@ def row_total(spark: SparkSession, root: str) -> DataFrame:
     s = ds.surveys.where(F.col("CreationDate").isNotNull()).select(
         F.col("globalid").alias("_sid"), temporal.era(F.col("CreationDate"), cfg.cutover_utc).alias("_era")
     )
-    rows = relational.skew_split_join(ds.live, s, "parentglobalid", "_sid")
+    rows = ds.live.join(s, F.col("parentglobalid") == F.col("_sid"))
     ind = rules.live_indicators_for_era(F.col("_era"))
     rows = rows.withColumns({k: ind[k] for k in ("intMales", "intFemales", "intUnknown")})
     return relational.row_total(rows, ["intMales", "intFemales", "intUnknown"], "intLiveFish").select("globalid", "intLiveFish")
@@ -387,7 +387,7 @@ def streaming_live_summary(spark: SparkSession, root: str, year: int = DEFAULT_Y
 
     base = _fresh_dir(spark, "spawning-streams")
     ds = _ds(spark, root)
-    stream = summaries.read_layer_stream(spark, root, schemas.LIVE, glob="live_sightings.parquet")
+    stream = summaries.read_table_stream(spark, root, "live_sightings", schemas.LIVE)
     _run_to_end(summaries.start_live_summary(spark, ds, stream, f"{base}/live_summary", f"{base}/_checkpoint", _cfg(year)))
     return summaries.read_summary_table(spark, f"{base}/live_summary")
 
@@ -398,7 +398,7 @@ def streaming_carcass_summary(spark: SparkSession, root: str, year: int = DEFAUL
 
     base = _fresh_dir(spark, "spawning-streams")
     ds = _ds(spark, root)
-    stream = summaries.read_layer_stream(spark, root, schemas.CARCASSES, glob="carcass_finds.parquet")
+    stream = summaries.read_table_stream(spark, root, "carcass_finds", schemas.CARCASSES)
     _run_to_end(summaries.start_carcass_summary(spark, ds, stream, f"{base}/carcass_summary", f"{base}/_checkpoint", _cfg(year)))
     return summaries.read_summary_table(spark, f"{base}/carcass_summary")
 
@@ -409,7 +409,7 @@ def streaming_carcass_edits_upsert(spark: SparkSession, root: str) -> DataFrame:
 
     base = _fresh_dir(spark, "spawning-streams")
     kept = jobs.kept_carcasses(tables.read_table(spark, root, "carcass_finds"))
-    stream = summaries.read_layer_stream(spark, root, schemas.CARCASS_EDITS, glob="carcass_edits.parquet")
+    stream = summaries.read_table_stream(spark, root, "carcass_edits", schemas.CARCASS_EDITS)
     _run_to_end(summaries.start_carcass_edits_upsert(spark, kept, stream, f"{base}/carcass_finds", f"{base}/_checkpoint"))
     return summaries.read_kept_table(spark, f"{base}/carcass_finds")
 
@@ -421,7 +421,7 @@ def streaming_raw_archive(spark: SparkSession, root: str) -> DataFrame:
     base = _fresh_dir(spark, "spawning-archive")
     result = []
     for table in schemas.SURVEY_TABLES:
-        stream = summaries.read_layer_stream(spark, root, schemas.ALL_TABLES[table], glob=f"{table}.parquet")
+        stream = summaries.read_table_stream(spark, root, table, schemas.ALL_TABLES[table])
         path = f"{base}/{table}"
         _run_to_end(summaries.start_raw_archive(spark, table, stream, path, f"{base}/_checkpoints/{table}"))
         result.append((table, spark.read.parquet(path).count()))

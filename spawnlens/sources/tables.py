@@ -97,6 +97,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a folder, on whatever file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(files.exists(hpath)) and bool(files.getFileStatus(hpath).isDirectory())
+
+
 def scan_survey_dataset(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """One row per survey table of a snapshot folder: its row count and schema check.
 
@@ -124,7 +131,7 @@ def scan_feature_layer(spark: SparkSession, path: str, schema=None) -> DataFrame
     ``geometry`` with ``x``, ``y`` and ``spatialReference.wkid``. Pages are read
     in parallel with a declared schema (no inference pass), features are
     exploded, attributes are cast to the layer schema and epoch milliseconds
-    become UTC timestamps.
+    become UTC timestamps. A damaged page stops the job.
     """
     layer = schema or schemas.LIVE
     attr_fields = []
@@ -160,7 +167,7 @@ def scan_feature_layer(spark: SparkSession, path: str, schema=None) -> DataFrame
             )
         ]
     )
-    pages = spark.read.schema(page_schema).option("multiLine", True).json(path)
+    pages = spark.read.schema(page_schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
     feats = pages.select(F.explode("features").alias("f"))
     cols = []
     for f in layer.fields:

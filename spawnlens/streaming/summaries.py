@@ -23,7 +23,7 @@ from spawnlens.functions.timefuncs import epoch_millis_to_utc
 from spawnlens.operators import rules
 from spawnlens.plans import jobs, reports
 from spawnlens.session import checkpoint_dir
-from spawnlens.sources import writers
+from spawnlens.sources import tables, writers
 from spawnlens.sources.tables import SurveyDataset
 
 
@@ -43,6 +43,17 @@ def read_layer_stream(
     return reader.parquet(source)
 
 
+def read_table_stream(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    """A table of ``root`` as a stream, whether it is one file or a folder of part files.
+
+    Spark streams folders only, so a single file is read as the one file of its name in ``root``.
+    """
+    path = tables.table_path(root, table)
+    if tables.is_folder(spark, path):
+        return read_layer_stream(spark, path, schema)
+    return read_layer_stream(spark, root, schema, glob=f"{table}.parquet")
+
+
 def _year_ids(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
     return reports.year_surveys(ds, cfg).select(F.col("globalid").alias("_year_sid"))
 

@@ -1,67 +1,26 @@
-"""A parent that owns a third of all child rows is split over several tasks, with unchanged results."""
+"""A visit that holds a third of all rows is split over several tasks by the joins' own plans."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from spawnlens.operators import relational
-from tests.oracle import bag
 
-
-def skewed(spark):
-    # Made-up rows: 30,000 children, every third one belongs to parent p0.
-    children = spark.range(30000).select(
-        F.concat(F.lit("c"), F.col("id").cast("string")).alias("cid"),
-        F.when(F.col("id") % 3 == 0, F.lit("p0")).otherwise(F.concat(F.lit("p"), (F.col("id") % 50).cast("string"))).alias("pid"),
-        (F.col("id") % 7).alias("v"),
-    )
-    extra = spark.createDataFrame([("dup", "p0", 1), ("dup", "p0", 1), ("orphan", "zz", 2), ("nullparent", None, 3)], "cid string, pid string, v long")
-    parents = spark.range(50).select(F.concat(F.lit("p"), F.col("id").cast("string")).alias("parent_id"), F.col("id").alias("w"))
-    return children.unionByName(extra), parents
-
-
-def test_hot_keys_are_bounded_and_found(spark):
-    children, _ = skewed(spark)
-    hot = relational.hot_keys(children, "pid", hot_share=0.1, min_hot_rows=100, rows_per_split=1000)
-    rows = {r["_hot_key"]: r["_splits"] for r in hot.collect()}
-    assert rows == {"p0": 11}  # 10,402 rows at 1,000 per split
-
-
-def test_split_join_equals_plain_join(spark):
-    children, parents = skewed(spark)
-    plain = children.join(parents, children["pid"] == parents["parent_id"], "inner")
-    split = relational.skew_split_join(children, parents, "pid", "parent_id", hot_share=0.1, min_hot_rows=100, rows_per_split=1000, broadcast_parent_rows=0)
-    assert bag(split.select(*plain.columns)) == bag(plain)
-
-
-def test_hot_parent_rows_are_spread_over_partitions(spark):
-    children, parents = skewed(spark)
-    # Force a shuffle join that keeps its partitions, as at scale.
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    before = {k: spark.conf.get(k) for k in settings}
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_adaptive_execution_splits_a_hot_visit(spark, how):
+    # Made-up rows: every third child belongs to visit 0; visits are unique.
+    children = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("parent"), F.sha2(F.col("id").cast("string"), 256).alias("note"))
+    visits = spark.range(0 if how == "inner" else 1, 300_000, 2).select(F.col("id").alias("visit"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        split = relational.skew_split_join(children, parents, "pid", "parent_id", hot_share=0.1, min_hot_rows=100, rows_per_split=1000, broadcast_parent_rows=0)
-        per_task = split.where(F.col("pid") == "p0").groupBy(F.spark_partition_id().alias("task")).count().collect()
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = children.join(visits, F.col("parent") == F.col("visit"), how)
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
     finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
-    assert len(per_task) > 1
-    assert max(r["count"] for r in per_task) < 10402 * 0.6
-
-
-def test_split_anti_and_left_joins_keep_their_meaning(spark):
-    children, parents = skewed(spark)
-    opts = dict(hot_share=0.1, min_hot_rows=100, rows_per_split=1000, broadcast_parent_rows=0)
-    for how in ("left_anti", "left_semi", "left"):
-        plain = children.join(parents, children["pid"] == parents["parent_id"], how)
-        split = relational.skew_split_join(children, parents, "pid", "parent_id", how=how, **opts)
-        assert bag(split.select(*plain.columns)) == bag(plain), how
-
-
-def test_small_parent_side_is_broadcast_when_a_key_is_hot(spark):
-    children, parents = skewed(spark)
-    joined = relational.skew_split_join(children, parents, "pid", "parent_id", hot_share=0.1, min_hot_rows=100)
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "_salt" not in plan
-    plain = children.join(parents, children["pid"] == parents["parent_id"], "inner")
-    assert bag(joined.select(*plain.columns)) == bag(plain)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
