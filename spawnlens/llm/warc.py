@@ -27,12 +27,13 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
+def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z", compression: str = "gzip") -> None:
     """Write one record per row of `pages` (page_id, url, html) into WARC files in `folder`.
 
     Of pages with equal payloads of at least `least_bytes` bytes the one with the smallest page_id becomes a response
     and the others revisit it; smaller ones are all responses. A null html is an empty payload. A record without
     page_id has no number in its record id. Line breaks in a url are percent-encoded; other columns are ignored.
+    Each task writes its own file, so files stay small enough to be read whole; with `compression` "none" they can be split.
     """
     html = F.coalesce("html", F.lit(""))
     content = F.when(F.octet_length(html) >= least_bytes, F.sha2(html, 256)).otherwise(F.concat_ws(":", "page_id", F.lit("own")))
@@ -55,7 +56,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
         line("WARC-Payload-Digest", F.lit("sha1:"), base32_sha1(F.col("html"))),
         F.lit("Content-Type: application/http; msgtype=response\r\n"), line("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"), block)
-    joined.select(record.alias("value")).write.option("lineSep", END).text(folder)
+    joined.select(record.alias("value")).write.option("lineSep", END).text(folder, compression=compression)
 
 
 def header(name: str, head: str = "head") -> Column:
