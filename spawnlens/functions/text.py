@@ -18,8 +18,8 @@ def strip_whitespace(c: Column) -> Column:
 
 
 def full_name(first: Column, last: Column) -> Column:
-    """Trimmed first name, one space, trimmed last name; null if either part is null."""
-    return F.concat(strip_whitespace(first), F.lit(" "), strip_whitespace(last))
+    """First name, one space, last name, as they are; null if either part is null."""
+    return F.concat(first, F.lit(" "), last)
 
 
 def strip_braces(c: Column) -> Column:

@@ -15,7 +15,7 @@ def strip_whitespace(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def full_name(df: DataFrame, first: str = "strFirstName", last: str = "strLastName", out: str = "strFullName") -> DataFrame:
-    """Add ``out``: trimmed first and last name joined by a space, null if either is null."""
+    """Add ``out``: first and last name joined by a space, null if either is null. Trim the names first."""
     return df.withColumn(out, text.full_name(F.col(first), F.col(last)))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spawnlens.config import DEFAULT_YEAR, ReportConfig
 from spawnlens.functions import timefuncs as tf
 from spawnlens.operators import cleaning, relational, rules, temporal
-from spawnlens.plans import analytics, jobs, reports
+from spawnlens.plans import analytics, jobs, populations, reports
 from spawnlens.session import shared_dir
 from spawnlens.sources import schemas, tables, writers
 
@@ -186,7 +186,7 @@ def strip_whitespace(spark: SparkSession, root: str) -> DataFrame:
 
 def full_name(spark: SparkSession, root: str) -> DataFrame:
     obs = tables.read_table(spark, root, "survey_observers")
-    return cleaning.full_name(obs).select("objectid", "strFullName")
+    return cleaning.full_name(cleaning.strip_whitespace(obs, ["strFirstName", "strLastName"])).select("objectid", "strFullName")
 
 
 def strip_guid_braces(spark: SparkSession, root: str) -> DataFrame:
@@ -304,6 +304,51 @@ def approx_distinct_redds_by_stream(spark: SparkSession, root: str) -> DataFrame
     return analytics.approx_distinct_redds_by_stream(_ds(spark, root))
 
 
+# ------------------------------------------------------------ populations
+
+
+def area_under_curve_escapement(spark: SparkSession, root: str) -> DataFrame:
+    return populations.area_under_curve_escapement(_ds(spark, root), tables.read_table(spark, root, "marked_fish"), ReportConfig())
+
+
+def stream_density_per_km(spark: SparkSession, root: str) -> DataFrame:
+    return populations.stream_density_per_km(_ds(spark, root), tables.read_table(spark, root, "survey_reaches"), ReportConfig())
+
+
+def stream_population_trend(spark: SparkSession, root: str) -> DataFrame:
+    return populations.stream_population_trend(_ds(spark, root), ReportConfig())
+
+
+def run_timing_by_stream(spark: SparkSession, root: str) -> DataFrame:
+    return populations.run_timing_by_stream(_ds(spark, root), ReportConfig())
+
+
+def observer_crew_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return populations.observer_crew_consistency(_ds(spark, root), ReportConfig())
+
+
+def spawning_hotspot_grid(spark: SparkSession, root: str) -> DataFrame:
+    return populations.spawning_hotspot_grid(_ds(spark, root), ReportConfig())
+
+
+def carcass_report_corrections(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return populations.carcass_report_corrections(_ds(spark, root), tables.read_table(spark, root, "carcass_edits"), _cfg(year))
+
+
+def join_with_suffixes(spark: SparkSession, root: str) -> DataFrame:
+    """Every sighting beside its whole survey record."""
+    ds = _ds(spark, root)
+    return relational.join_with_suffixes(ds.surveys, ds.live, "globalid", "parentglobalid")
+
+
+def assign_where(spark: SparkSession, root: str) -> DataFrame:
+    """Carcass finds with a missing counted-before flag filled in from their decay."""
+    flag, decay = F.col("ysnCountedLast"), F.col("strDecomposedFresh")
+    inferred = [(flag.isNull() & (decay == state), F.lit(answer)) for state, answer in (("Decomposed", "yes"), ("Fresh", "no"))]
+    finds = tables.read_table(spark, root, "carcass_finds")
+    return cleaning.assign_where(finds, "ysnCountedLast", inferred).select("globalid", "strDecomposedFresh", "ysnCountedLast")
+
+
 # ------------------------------------------------------------ sources and sinks
 
 

@@ -119,6 +119,10 @@ CARCASS_EDITS = _struct(
     ]
 )
 
+REACHES = _struct([("globalid", _S), ("intStartMeter", T.IntegerType()), ("intEndMeter", T.IntegerType())])
+
+MARKED_FISH = _struct([("fish_id", T.LongType()), ("strLiveSpecies", _S), ("intResidenceDays", T.IntegerType())])
+
 # Table name in a survey folder -> declared schema.
 SURVEY_TABLES: dict[str, T.StructType] = {
     "survey_visits": SURVEYS,
@@ -127,7 +131,12 @@ SURVEY_TABLES: dict[str, T.StructType] = {
     "survey_observers": OBSERVERS,
 }
 
-ALL_TABLES: dict[str, T.StructType] = {**SURVEY_TABLES, "carcass_edits": CARCASS_EDITS}
+ALL_TABLES: dict[str, T.StructType] = {
+    **SURVEY_TABLES,
+    "carcass_edits": CARCASS_EDITS,
+    "survey_reaches": REACHES,
+    "marked_fish": MARKED_FISH,
+}
 
 
 def missing_or_mistyped(actual: T.StructType, declared: T.StructType) -> list[str]:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-SURVEY_TABLES = ["survey_visits", "live_sightings", "carcass_finds", "survey_observers", "carcass_edits"]
+SURVEY_TABLES = ["survey_visits", "live_sightings", "carcass_finds", "survey_observers", "carcass_edits", "survey_reaches", "marked_fish"]
 
 
 def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:

@@ -97,7 +97,11 @@ def test_strip_whitespace_handles_unicode_spaces(spark):
 
 def test_full_name_and_braces(spark):
     df = spark.createDataFrame([(" Kim ", "Lee"), ("Kim", None), ("", "Lee"), ("{Ann}", "O{}Neil")], "f string, l string")
-    full = [r[0] for r in df.select(text.full_name(F.col("f"), F.col("l"))).collect()]
+    first, last = (text.strip_whitespace(F.col(c)) for c in "fl")
+    full = [r[0] for r in df.select(text.full_name(first, last)).collect()]
+    # Names are trimmed before braces go, so space inside braces stays.
+    inside = spark.createDataFrame([("{ Ana }",)], "f string").select(text.strip_braces(text.strip_whitespace(F.col("f"))).alias("f"))
+    assert inside.select(text.full_name(F.col("f"), F.lit("Lee"))).first()[0] == " Ana  Lee"
     assert full == ["Kim Lee", None, " Lee", "{Ann} O{}Neil"]
     braces = [r[0] for r in df.select(text.strip_braces(F.col("l"))).collect()]
     assert braces == ["Lee", None, "Lee", "ONeil"]
