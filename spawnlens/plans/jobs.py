@@ -143,8 +143,8 @@ def all_years_report_backfill(
 
     Each survey belongs to exactly one UTC year, so the all-years tables are
     the union of the yearly ones. They are written partitioned by year (one
-    folder per year under each output); dynamic partition overwrite replaces a
-    year's folder without touching others, never appending. Returns the rows
+    folder per year under each output). A rerun replaces all years, so none
+    stays that the surveys no longer have. Returns the rows
     per year and output, counted from what was written.
     """
     ds = load_dataset(spark, root)
@@ -152,10 +152,14 @@ def all_years_report_backfill(
     stamp = stamp or writers.run_stamp()
     cfg = ReportConfig(None)
     extra = ("report_year",)
+    checkpoint_dir(spark)
+    ctx = reports.survey_context(ds, cfg).checkpoint(eager=True)
+    live = reports.live_parts_by_survey_species(ds.live)
+    carcasses = reports.carcass_parts_by_survey_species(ds.carcasses, drop_null_species=True)
     outputs = {
-        "metadata": reports.survey_metadata(ds, cfg, extra),
-        "live_summary": reports.live_summary_unsorted(ds, cfg, extra=extra),
-        "carcass_summary": reports.carcass_summary_unsorted(ds, cfg, extra),
+        "metadata": reports.survey_metadata(ds, cfg, extra, ctx),
+        "live_summary": reports.live_summary_from_parts(ctx, live, cfg, extra),
+        "carcass_summary": reports.carcass_summary_from_parts(ctx, carcasses, cfg, extra),
     }
     folder = f"{out_root.rstrip('/')}/{writers.REPORT_PREFIX}_backfill_{stamp}"
     counts = None
@@ -163,7 +167,7 @@ def all_years_report_backfill(
         path = f"{folder}/{name}"
         (
             df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static")
             .partitionBy("report_year")
             .parquet(path)
         )

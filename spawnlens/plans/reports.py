@@ -91,10 +91,10 @@ def survey_context(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
     return join_survey_observers(s, ds.observers)
 
 
-def survey_metadata(ds: SurveyDataset, cfg: ReportConfig, extra: tuple[str, ...] = ()) -> DataFrame:
+def survey_metadata(ds: SurveyDataset, cfg: ReportConfig, extra: tuple[str, ...] = (), ctx: DataFrame | None = None) -> DataFrame:
     """One row per survey of the year in the report's 17-column layout (plus ``extra`` context columns)."""
     cols = head_columns(cfg.suffix) + ["ysnLiveFish", "ysnCarcasses", "strComments", f"CreationDate{cfg.suffix}"]
-    return survey_context(ds, cfg).select(*cols, *extra)
+    return (survey_context(ds, cfg) if ctx is None else ctx).select(*cols, *extra)
 
 
 # ---------------------------------------------------------------- live fish

@@ -18,7 +18,7 @@ from spawnlens.config import DEFAULT_YEAR, ReportConfig
 from spawnlens.functions import timefuncs as tf
 from spawnlens.operators import cleaning, relational, rules, temporal
 from spawnlens.plans import analytics, jobs, populations, reports
-from spawnlens.session import shared_dir
+from spawnlens.session import checkpoint_dir, shared_dir
 from spawnlens.sources import schemas, tables, writers
 
 
@@ -383,7 +383,9 @@ def write_report_bundle(
     ds = _ds(spark, root)
     cfg = _cfg(year)
     folder = writers.bundle_folder(out_root or jobs.default_output_root(spark), year, stamp or writers.run_stamp())
-    return writers.write_report_bundle(spark, reports.report_tables(ds, cfg), folder)
+    checkpoint_dir(spark)
+    ctx = reports.survey_context(ds, cfg).checkpoint(eager=True)
+    return writers.write_report_bundle(spark, reports.report_tables(ds, cfg, ctx=ctx), folder)
 
 
 # ------------------------------------------------------------ jobs

@@ -173,3 +173,12 @@ def test_backfill_writes_each_year_apart_and_reruns_without_appending(spark, dat
     assert years == sorted(f"report_year={r[0]}" for r in surveys.select(F.year("dtmDate")).distinct().collect())
     metadata_rows = sum(n for (year, output, n), k in first.items() for _ in range(k) if output == "metadata")
     assert metadata_rows == surveys.count()
+
+
+def test_backfill_rerun_drops_years_without_surveys(spark, data_dir, scratch):
+    for table in ("live_sightings", "carcass_finds", "survey_observers", "survey_visits"):
+        rows = spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet")
+        rows.write.parquet(f"{scratch}/all/{table}.parquet")
+        (rows.where("year(dtmDate) = 2024") if table == "survey_visits" else rows).write.parquet(f"{scratch}/one/{table}.parquet")
+    years = [{r.year for r in jobs.all_years_report_backfill(spark, f"{scratch}/{part}", f"{scratch}/out", "s").collect()} for part in ("all", "one")]
+    assert len(years[0]) > 1 and years[1] == {2024}
