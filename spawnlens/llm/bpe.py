@@ -104,7 +104,7 @@ class ChunkEncoder:
                 yield " ".join([ids for ids, _ in parts if ids]), " ".join([tokens for _, tokens in parts if tokens])
 
 
-def shared_chunks(docs: DataFrame, vocabulary: str, most: int = 150_000) -> dict[str, tuple[str, str]]:
+def shared_chunks(docs: DataFrame, vocabulary: str, most: int = 450_000) -> dict[str, tuple[str, str]]:
     """The `most` frequent chunks of the corpus with their encodings, each encoded once.
 
     The bound only decides where a chunk is encoded, never the result.
@@ -114,7 +114,7 @@ def shared_chunks(docs: DataFrame, vocabulary: str, most: int = 150_000) -> dict
         seen: Counter[str] = Counter()
 
         def flush() -> pa.RecordBatch:
-            often = {chunk: n for chunk, n in seen.items() if n > 2 and len(chunk) < 64}
+            often = {chunk: n for chunk, n in seen.items() if n > 1 and len(chunk) < 64}
             seen.clear()
             return pa.RecordBatch.from_arrays([pa.array(list(often), pa.string()), pa.array(list(often.values()), pa.int64())], ["chunk", "n"])
 
