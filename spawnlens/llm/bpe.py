@@ -137,7 +137,8 @@ def shared_chunks(docs: DataFrame, vocabulary: str, most: int = 450_000) -> dict
         .orderBy(F.desc("n"), "chunk").limit(most).select("chunk")
     )
     spread = frequent.repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    return {row.chunk: (row.ids, row.tokens) for row in spread.mapInArrow(encode, "chunk string, ids string, tokens string").collect()}
+    chunks, ids, tokens = (column.to_pylist() for column in spread.mapInArrow(encode, "chunk string, ids string, tokens string").toArrow().columns)
+    return dict(zip(chunks, zip(ids, tokens)))
 
 
 def encode_documents(docs: DataFrame, vocabulary_file: str, with_ids: bool = False) -> DataFrame:
