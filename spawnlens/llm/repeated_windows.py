@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spawnlens.llm.fingerprints import BYTE, STEP, Repeated, mix, repeated_hashes
-from spawnlens.llm.tables import map_text
+from spawnlens.llm.tables import map_text, shuffles_freed
 from spawnlens.session import checkpoint_dir
 
 WINDOW = 50
@@ -179,21 +179,18 @@ def window_hashes(texts: list[bytes]) -> Iterator[np.ndarray]:
         yield hashes[inside]
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """One row per row of `docs`: doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept.
-
-    Texts are UTF-8 bytes, null counts as empty. A byte goes if a string of 50 bytes that covers it also starts in a
-    document with a smaller doc_id; repeats within one document stay. `n_spans` counts the removed runs, `kept` has the
-    bytes that remain and `kept_sha256` their digest. doc_id must be an integer: rows that share one are one document to
-    the comparison, each cut on its own. Rows without one are left whole and take nothing from others. Other columns are
-    ignored.
-    """
-    # A copy of a whole earlier text goes as a whole, so only the first of equal texts is sorted.
+def write_copies(docs: DataFrame, path: str) -> None:
+    """Write doc_id and n_bytes of documents whose whole text an earlier document has."""
     same = docs.where("doc_id IS NOT NULL").select("doc_id", F.sha2("text", 256).alias("sha"), F.octet_length("text").alias("n_bytes"))
     first = same.groupBy("sha").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    folder = f"{checkpoint_dir(docs.sparkSession)}/whole-copies-{uuid4().hex}"
-    same.join(first, "sha").where(f"doc_id > first AND n_bytes >= {WINDOW}").select("doc_id", "n_bytes").distinct().write.parquet(folder)
-    copies = docs.sparkSession.read.parquet(folder)
+    same.join(first, "sha").where(f"doc_id > first AND n_bytes >= {WINDOW}").select("doc_id", "n_bytes").distinct().write.parquet(path)
+
+
+def write_cuts(docs: DataFrame, copies: DataFrame, path: str) -> None:
+    """Write the byte spans (from, to) to remove from each document that has any.
+
+    A copy of a whole earlier text goes as a whole, so only the first of equal texts is sorted.
+    """
     numbered = docs.where("doc_id IS NOT NULL").join(copies.select("doc_id"), "doc_id", "left_anti")
     repeated = repeated_hashes(numbered, digits_of, size_bits=28, frequent_from=FREQUENT)
     found = places(numbered, repeated).join(owners(contents(numbered, repeated)), "content")
@@ -202,6 +199,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         (F.col("start") + s["from"]).alias("from"), (F.col("start") + s.to + WINDOW - 1).alias("to"))).alias("spans"))
     whole = F.array(F.struct(F.lit(0).alias("from"), F.col("n_bytes").alias("to")))
     cuts = cuts.union(copies.select("doc_id", whole.alias("spans"))).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    cuts.write.parquet(path)
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """One row per row of `docs`: doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept.
+
+    Texts are UTF-8 bytes, null counts as empty. A byte goes if a string of 50 bytes that covers it also starts in a
+    document with a smaller doc_id; repeats within one document stay. `n_spans` counts the removed runs, `kept` has the
+    bytes that remain and `kept_sha256` their digest. doc_id must be an integer: rows that share one are one document to
+    the comparison, each cut on its own. Rows without one are left whole and take nothing from others. Other columns are
+    ignored.
+    """
+    spark = docs.sparkSession
+    folder = f"{checkpoint_dir(spark)}/repeats-{uuid4().hex}"
+    with shuffles_freed(spark):
+        write_copies(docs, f"{folder}/copies")
+        copies = spark.read.parquet(f"{folder}/copies")
+        write_cuts(docs, copies, f"{folder}/cuts")
+    cuts = spark.read.parquet(f"{folder}/cuts")
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
