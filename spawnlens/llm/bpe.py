@@ -11,134 +11,142 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spawnlens.llm.tables import map_text, slices
 
-#: Distinct chunks that a task remembers before it starts anew.
-REMEMBERED = 150_000
-#: Up to so many kinds of joins are tried out ahead for all texts of a slice; beyond, only those that each text has.
-KINDS_AHEAD = 40_000
+#: Characters of further chunks that a task remembers before it starts anew.
+REMEMBERED = 2_000_000
+#: Text that a task counts chunks of at a time, in bytes.
+COUNTED = 32 << 20
 
 
 class ChunkEncoder:
-    """Encodes texts chunk by chunk. Encodings are kept as text: ids and tokens, each joined by one space."""
+    """Encodes texts chunk by chunk. Encodings are kept as the bytes of 32-bit ids."""
 
-    def __init__(self, vocabulary: str, shared: dict[str, tuple[str, str]]):
+    def __init__(self, vocabulary: str, shared: dict[str, bytes]):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.shared = shared
-        self.known: dict[str, tuple[str, str]] = dict(shared)
-        self.first: dict[str, tuple[str, str]] = {}
+        self.known: dict[str, bytes] = {}
+        self.room = REMEMBERED
         self.joins: dict[tuple[str, str], bool] = {}
 
-    def encode(self, texts: list[str]) -> list[tuple[str, str]]:
-        encoded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [(" ".join(map(str, e.ids)), " ".join(e.tokens)) for e in encoded]
-
-    def learn(self, known: dict[str, tuple[str, str]], chunks: set[str], before: str) -> None:
-        if new := [chunk for chunk in chunks if chunk not in known]:
-            known.update(zip(new, self.encode([before + chunk for chunk in new])))
-
-    def agrees(self, left: str, right: str) -> bool:
-        """Whether encoding across the join gives the same tokens as joining both encodings."""
-        apart, _ = zip(*self.encode([left, " " + right]))
-        return self.encode([f"{left} {right}"])[0][0] == " ".join(filter(None, apart))
-
-    def all_safe(self, chunks: set[str]) -> bool:
-        """Whether no order of these chunks has a join that changes the tokens; false also if that is too much to try."""
-        ends, starts = {c[-1:]: c for c in chunks}, {c[:1]: c for c in chunks}
-        if len(ends) * len(starts) > KINDS_AHEAD:
-            return False
-        for end, left in ends.items():
-            for start, right in starts.items():
-                if (end, start) not in self.joins:
-                    self.joins[end, start] = self.agrees(left, right)
-        return all(self.joins[end, start] for end in ends for start in starts)
-
-    def unsafe(self, chunks: list[str]) -> bool:
-        """Whether any join of these chunks is of a kind that changes the tokens. A kind is the characters beside it."""
-        found = False
-        for join in {(a[-1:], b[:1]) for a, b in zip(chunks, chunks[1:])}:
-            if join not in self.joins:
-                left, right = next((a, b) for a, b in zip(chunks, chunks[1:]) if (a[-1:], b[:1]) == join)
-                self.joins[join] = self.agrees(left, right)
-            found |= not self.joins[join]
-        return found
-
-    def repaired(self, chunks: list[str]) -> tuple[str, str]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def after_space(self, chunks: list[str]) -> list[bytes]:
+        """The encodings of chunks that follow a space."""
+        if self.room < 0:
+            self.known, self.room = {}, REMEMBERED
+        if new := [chunk for chunk in chunks if chunk not in self.shared and chunk not in self.known]:
+            self.known.update(zip(new, self.encode([" " + chunk for chunk in new])))
+            self.room -= sum(map(len, new))
+        return [self.shared[chunk] if chunk in self.shared else self.known[chunk] for chunk in chunks]
+
+    def agree(self, joins: list[tuple[str, str]]) -> list[bool]:
+        """Whether encoding across each join gives the same ids as joining both encodings."""
+        ids = self.encode([text for left, right in joins for text in (left, " " + right, f"{left} {right}")])
+        return [left + right == both for left, right, both in zip(ids[::3], ids[1::3], ids[2::3])]
+
+    def repaired(self, text: str) -> bytes:
         """Merge chunks across joins that disagree, encode each merged piece, and try the joins that are left again."""
-        pieces = [chunks[0]]
-        for chunk in chunks[1:]:
-            if self.joins[pieces[-1][-1:], chunk[:1]] and self.agrees(pieces[-1], chunk):
+        first, *chunks = text.split(" ")
+        pieces = [first]
+        for chunk in chunks:
+            if self.joins.get((pieces[-1][-1:], chunk[:1]), True) and self.agree([(pieces[-1], chunk)])[0]:
                 pieces.append(chunk)
             else:
                 pieces[-1] += " " + chunk
-        parts = self.encode([pieces[0], *(" " + piece for piece in pieces[1:])])
-        return tuple(" ".join(filter(None, side)) for side in zip(*parts))
-
-    def __call__(self, texts: list[str]) -> Iterator[tuple[str, str]]:
-        cut = [text.split(" ") for text in texts]
-        if len(self.known) > len(self.shared) + REMEMBERED:
-            self.known = dict(self.shared)
-        if len(self.first) > REMEMBERED:
-            self.first = {}
-        later, first = set().union(*(chunks[1:] for chunks in cut)), {chunks[0] for chunks in cut}
-        self.learn(self.known, later, " ")
-        self.learn(self.first, first, "")
-        safe = self.all_safe(later | first)
-        for chunks in cut:
-            if not safe and len(chunks) > 1 and self.unsafe(chunks):
-                yield self.repaired(chunks)
-            else:
-                parts = [self.first[chunks[0]], *map(self.known.__getitem__, chunks[1:])]
-                yield " ".join([ids for ids, _ in parts if ids]), " ".join([tokens for _, tokens in parts if tokens])
-
-
-def shared_chunks(docs: DataFrame, vocabulary: str, most: int = 450_000) -> dict[str, tuple[str, str]]:
+        return b"".join(self.encode([pieces[0], *(" " + piece for piece in pieces[1:])]))
+
+    def disagreeing(self, chunks: pa.Array, codes: np.ndarray, inner: np.ndarray) -> np.ndarray:
+        """Which of the joins after the places `inner` are of a kind that changes the tokens.
+
+        A kind is the characters beside the join. Each kind is tried once, on the first join that has it.
+        """
+        ends = pc.utf8_slice_codeunits(chunks, -1).dictionary_encode()
+        starts = pc.utf8_slice_codeunits(chunks, 0, 1).dictionary_encode()
+        n = len(starts.dictionary)
+        kinds = ends.indices.to_numpy()[codes[inner]].astype(np.int64) * n + starts.indices.to_numpy()[codes[inner + 1]]
+        distinct, examples = np.unique(kinds, return_index=True)
+        end_texts, start_texts = ends.dictionary.to_pylist(), starts.dictionary.to_pylist()
+        named = [(end_texts[k // n], start_texts[k % n]) for k in distinct.tolist()]
+        if new := [(kind, inner[at]) for kind, at in zip(named, examples.tolist()) if kind not in self.joins]:
+            tried = self.agree([(chunks[codes[at]].as_py(), chunks[codes[at + 1]].as_py()) for _, at in new])
+            self.joins.update(zip([kind for kind, _ in new], tried))
+        return np.isin(kinds, distinct[[not self.joins[kind] for kind in named]])
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        cut = pc.split_pattern(texts, " ")
+        places = cut.values.dictionary_encode()
+        chunks, codes, begins = places.dictionary.to_numpy(zero_copy_only=False), places.indices.to_numpy(), cut.offsets.to_numpy()[:-1]
+        later = np.ones(len(codes), bool)
+        later[begins] = False
+        inner = np.flatnonzero(later) - 1
+        broken = np.searchsorted(begins, inner[self.disagreeing(places.dictionary, codes, inner)], "right") - 1
+        used = np.unique(codes[later])
+        found = self.after_space(chunks[used].tolist()) + self.encode(chunks[codes[begins]].tolist())
+        row = np.zeros(len(chunks), np.int64)
+        row[used] = np.arange(len(used))
+        rows = row[codes]
+        rows[begins] = len(used) + np.arange(len(begins))
+        parts = id_lists(found).take(pa.array(rows))
+        ids = pa.ListArray.from_arrays(parts.offsets.take(cut.offsets), parts.values)
+        if not len(broken):
+            return ids
+        again = {i: self.repaired(texts[i].as_py()) for i in np.unique(broken).tolist()}
+        return id_lists([again[i] if i in again else np.array(ids[i].values).tobytes() for i in range(len(ids))])
+
+
+def id_lists(encodings: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, encodings)]) // 4
+    return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(encodings), np.int32))
+
+
+def spaced(ids: pa.ListArray, words: pa.Array) -> list[bytes]:
+    """For each list the words that its ids stand for, joined by one space."""
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, words.take(ids.values)), " ").cast(pa.binary()).to_pylist()
+
+
+def shared_chunks(docs: DataFrame, vocabulary: str, most: int = 450_000) -> dict[str, bytes]:
     """The `most` frequent chunks of the corpus with their encodings, each encoded once.
 
     The bound only decides where a chunk is encoded, never the result.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-
-        def flush() -> pa.RecordBatch:
-            often = {chunk: n for chunk, n in seen.items() if n > 1 and len(chunk) < 64}
-            seen.clear()
-            return pa.RecordBatch.from_arrays([pa.array(list(often), pa.string()), pa.array(list(often.values()), pa.int64())], ["chunk", "n"])
-
-        for part in slices(batches, "text"):
-            for text in part.column("text").to_pylist():
-                seen.update((text or "").split(" "))
-            if len(seen) > 2 * REMEMBERED:
-                yield flush()
-        yield flush()
+        for part in slices(batches, "text", COUNTED):
+            counted = pc.split_pattern(part.column("text").fill_null(""), " ").values.value_counts()
+            chunks, n = counted.field("values"), counted.field("counts")
+            often = pc.and_(pc.greater(n, 1), pc.less(pc.utf8_length(chunks), 64))
+            yield pa.RecordBatch.from_arrays([chunks.filter(often), n.filter(often)], ["chunk", "n"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(vocabulary, {})
         for batch in batches:
             chunks = batch.column("chunk").to_pylist()
-            ids, tokens = zip(*encoder.encode([" " + chunk for chunk in chunks])) if chunks else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column("chunk"), pa.array(ids, pa.string()), pa.array(tokens, pa.string())], ["chunk", "ids", "tokens"])
+            ids = encoder.encode([" " + chunk for chunk in chunks])
+            yield pa.RecordBatch.from_arrays([batch.column("chunk"), pa.array(ids, pa.binary())], ["chunk", "ids"])
 
     frequent = (
         docs.select("text").mapInArrow(count, "chunk string, n long").groupBy("chunk").agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "chunk").limit(most).select("chunk")
     )
     spread = frequent.repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    chunks, ids, tokens = (column.to_pylist() for column in spread.mapInArrow(encode, "chunk string, ids string, tokens string").toArrow().columns)
-    return dict(zip(chunks, zip(ids, tokens)))
+    chunks, ids = (column.to_pylist() for column in spread.mapInArrow(encode, "chunk string, ids binary").toArrow().columns)
+    return dict(zip(chunks, ids))
 
 
 def encode_documents(docs: DataFrame, vocabulary_file: str, with_ids: bool = False) -> DataFrame:
@@ -153,25 +161,24 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, with_ids: bool = Fal
         vocabulary = file.read()
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((vocabulary, shared_chunks(docs, vocabulary)))
-    held: list[ChunkEncoder] = []
+    held: list[tuple[ChunkEncoder, pa.Array, pa.Array]] = []
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         if not held:
-            held.append(ChunkEncoder(*shared.value))
-        encoder = held[0]
-        counts, ids_sha, decoded_sha, all_ids = [], [], [], []
-        for ids, tokens in encoder(batch.column("text").to_pylist()):
-            if encoder.tokenizer.decoder is not None:  # else decoding joins the tokens by a space
-                tokens = encoder.tokenizer.decode([int(i) for i in ids.split()], skip_special_tokens=False)
-            counts.append(ids.count(" ") + 1 if ids else 0)
-            ids_sha.append(hashlib.sha256(ids.encode()).hexdigest())
-            decoded_sha.append(hashlib.sha256(tokens.encode()).hexdigest())
-            if with_ids:
-                all_ids.append(np.array(ids.split(), np.int32))
-        columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(decoded_sha, pa.string())]
+            encoder = ChunkEncoder(*shared.value)
+            size = 1 + max(encoder.tokenizer.get_vocab().values())
+            held.append((encoder, pa.array(map(str, range(size)), pa.string()), pa.array(map(encoder.tokenizer.id_to_token, range(size)), pa.string())))
+        encoder, numbers, tokens = held[0]
+        ids = encoder(batch.column("text"))
+        if encoder.tokenizer.decoder is None:  # decoding joins the tokens by a space
+            decoded = spaced(ids, tokens)
+        else:
+            decoded = [text.encode() for text in encoder.tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False)]
+        digests = [pa.array([hashlib.sha256(text).hexdigest() for text in texts], pa.string()) for texts in (spaced(ids, numbers), decoded)]
+        columns = [batch.column(0), pc.list_value_length(ids).cast(pa.int64()), *digests]
         names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
         if with_ids:
-            columns, names = [*columns, pa.array(all_ids, pa.list_(pa.int32()))], [*names, "ids"]
+            columns, names = [*columns, ids], [*names, "ids"]
         return pa.RecordBatch.from_arrays(columns, names)
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string"
