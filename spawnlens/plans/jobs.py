@@ -243,16 +243,18 @@ def kept_carcasses(carcasses: DataFrame) -> DataFrame:
 
 
 def merge_carcass_edits(spark: SparkSession, kept_path: str, edits: DataFrame) -> DataFrame:
-    """Apply the change log to the kept table at ``kept_path`` and write the result in its place.
+    """Apply the change log to the kept table at ``kept_path`` and write the result as its next version.
 
-    The merged rows are checkpointed before the overwrite, so the write never
-    reads the files it replaces. Rerunning with the same changes gives the same table.
+    The version before is never touched, so a stop while writing loses nothing. Rerunning with the same changes gives
+    the same table. Read the table with ``read_kept_carcasses``.
     """
-    checkpoint_dir(spark)
-    kept = spark.read.parquet(kept_path)
-    merged = apply_changes(kept, winning_changes(edits)).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(kept_path)
-    return spark.read.parquet(kept_path)
+    merged = apply_changes(read_kept_carcasses(spark, kept_path), winning_changes(edits))
+    return writers.write_next_version(merged, kept_path)
+
+
+def read_kept_carcasses(spark: SparkSession, kept_path: str) -> DataFrame:
+    """The newest complete version of the kept table."""
+    return spark.read.parquet(writers.current_version(spark, kept_path)[1])
 
 
 def validate_survey_inputs(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:

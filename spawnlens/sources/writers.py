@@ -57,6 +57,25 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def current_version(spark: SparkSession, path: str) -> tuple[int, str]:
+    """Number and folder of the newest complete version of a kept table. Version 0 is what lies in ``path`` itself."""
+    fs, folder = _jvm_fs(spark, f"{path.rstrip('/')}/_versions")
+    names = [entry.getPath().getName() for entry in fs.listStatus(folder)] if fs.exists(folder) else []
+    newest = max((int(n) for n in names if n.isdigit() and is_complete(spark, f"{path.rstrip('/')}/_versions/{n}")), default=0)
+    return newest, f"{path.rstrip('/')}/_versions/{newest}" if newest else path
+
+
+def write_next_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of the kept table at ``path``; the version before stays as it is.
+
+    A version counts once its commit marker is there, so a stopped write changes nothing and is replaced by the next try.
+    """
+    spark = df.sparkSession
+    target = f"{path.rstrip('/')}/_versions/{current_version(spark, path)[0] + 1}"
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame | None:
     """The dataset at ``path`` if it was completely written, else None."""
     if not is_complete(spark, path):
