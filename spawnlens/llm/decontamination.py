@@ -23,7 +23,7 @@ SHINGLE = 5
 #: A word that a passage repeats says little more about a test item than one that it has once.
 K1 = 0.2
 BLOCK = 2
-#: A word is telling if at most one in so many items has it.
+#: A word is telling if at most one in so many items has it, or if an item would lack telling words without it.
 TELLING = 50
 #: Items in one index. More items make more indexes, each of which all passages query.
 ITEMS_PER_INDEX = 500
@@ -67,6 +67,12 @@ class ItemIndex:
         weights = [{terms[w]: float(idf[terms[w]]) for w in set(own)} for own in tokens]
         thresholds = np.array([share * sum(w.values()) for w in weights])
         blocks = range(0, len(items), BLOCK)
+        needed = np.array([thresholds[start : start + BLOCK].min() for start in blocks])
+        # No item may reach its threshold by common words alone, as passages without a telling word aren't scored.
+        for item, own in enumerate(weights):
+            common = sorted((t for t in own if not telling[t]), key=lambda t: (own[t], t))
+            while common and (K1 + 1) * sum(own[t] for t in common) >= needed[item // BLOCK]:
+                telling[common.pop()] = True
         block_max = np.zeros((len(terms), len(blocks)), np.float32)
         allowance = np.zeros(len(blocks))
         for b, start in enumerate(blocks):
@@ -75,7 +81,6 @@ class ItemIndex:
                     if telling[term]:
                         block_max[term, b] = max(block_max[term, b], weight)  # n times a word weigh at most n * weight
                 allowance[b] = max(allowance[b], (K1 + 1) * sum(w for t, w in own.items() if not telling[t]))
-        needed = np.array([thresholds[start : start + BLOCK].min() for start in blocks])
         answers = [b" ".join(words(answer)) for _, _, answer in items]
         dense = np.zeros((len(items), len(terms)), np.float32)
         for item, own in enumerate(weights):
