@@ -86,19 +86,24 @@ class ItemIndex:
         for item, own in enumerate(weights):
             dense[item, list(own)] = list(own.values())
         return cls([i for i, _, _ in items], [shingles(own) for own in tokens], answers, terms, dense, thresholds, block_max,
-                   allowance, needed, telling, max(64, *map(len, tokens)))
+                   allowance, needed, telling, max(64, *(len(own) + len(a.split()) for own, a in zip(tokens, answers))))
 
-    def retrieve(self, tokens: list[bytes]) -> dict[int, tuple[float, int]]:
-        """Items at or above their threshold in any passage of the text, with the best score and the passage's first word."""
+    def leaks(self, tokens: list[bytes], overlap: float) -> dict[int, tuple[float, float, int]]:
+        """Items that a passage of the text holds: the score, overlap and first word of the best passage that holds it.
+
+        Every passage in which an item reaches its threshold is verified, as one with a better score may hold only its words.
+        """
         at = np.fromiter(map(self.terms.get, tokens, repeat(-1)), np.int64, len(tokens))
         places = np.flatnonzero((at >= 0) & self.telling[at])
         if not len(places):
             return {}
-        # A passage is two neighbouring strides, so every run of up to `stride` words lies whole in one.
+        # A passage is two neighbouring strides, so every run of up to `stride` words, such as a question and its answer,
+        # lies whole in one.
         strides, first = np.unique(places // self.stride, return_index=True)
         sums = np.zeros((strides[-1] + 3, self.block_max.shape[1]), np.float32)
         sums[strides + 1] = np.add.reduceat(self.block_max[at[places]], first, axis=0)
-        found: dict[int, tuple[float, int]] = {}
+        found: dict[int, tuple[float, float, int]] = {}
+        runs: tuple[int, set[tuple[bytes, ...]]] = (-1, set())  # of the passage verified last
         for passage, block in zip(*np.nonzero(sums[:-1] + sums[1:] + self.allowance >= self.needed)):
             start = max(0, (int(passage) - 1) * self.stride)
             own = at[start : (int(passage) + 1) * self.stride]
@@ -106,16 +111,20 @@ class ItemIndex:
             items = slice(block * BLOCK, (block + 1) * BLOCK)
             scores = self.weights[items, held] @ (n * (K1 + 1) / (n + K1))
             for item in np.flatnonzero(scores >= self.thresholds[items]) + block * BLOCK:
-                if (score := float(scores[item - block * BLOCK])) > found.get(int(item), (0.0, 0))[0]:
-                    found[int(item)] = (score, start)
+                if (score := float(scores[item - block * BLOCK])) <= found.get(int(item), (0.0,))[0]:
+                    continue
+                text = tokens[start : start + 2 * self.stride]
+                if runs[0] != start:
+                    runs = (start, shingles(text))
+                if (share := self.overlap(item, text, runs[1])) >= overlap:
+                    found[int(item)] = (score, share, start)
         return found
 
-    def overlap(self, item: int, tokens: list[bytes], start: int) -> float:
-        """Share of the question's word runs in the passage; 0 if the item's answer isn't there."""
-        passage = tokens[start : start + 2 * self.stride]
+    def overlap(self, item: int, passage: list[bytes], runs: set[tuple[bytes, ...]]) -> float:
+        """Share of the question's word runs among the passage's; 0 if the item's answer isn't there."""
         if self.answers[item] and b" %b " % self.answers[item] not in b" %b " % b" ".join(passage):
             return 0.0
-        return len(self.questions[item] & shingles(passage)) / len(self.questions[item])
+        return len(self.questions[item] & runs) / len(self.questions[item])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = 0.8, share: float = 0.65) -> DataFrame:
@@ -146,11 +155,9 @@ def query(docs: DataFrame, index: ItemIndex, overlap: float, schema: str) -> Dat
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         own, rows, found = shared.value, [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
-            tokens = words(text)
-            for item, (score, first) in sorted(own.retrieve(tokens).items()):
-                if (held := own.overlap(item, tokens, first)) >= overlap:
-                    rows.append(row)
-                    found.append((own.ids[item], score, held, first))
+            for item, leak in sorted(own.leaks(words(text), overlap).items()):
+                rows.append(row)
+                found.append((own.ids[item], *leak))
         columns = list(zip(*found)) or [()] * 4
         types = [pa.int64() if " item_id bigint" in schema else None, pa.float64(), pa.float64(), pa.int64()]
         return pa.RecordBatch.from_arrays(
