@@ -46,7 +46,9 @@ def stem_counts(text: str, known: dict[str, int], roots: frozenset[str]) -> dict
 class ToxicityModel:
     terms: dict[str, int]
     idf: np.ndarray
-    weights: np.ndarray  # examples by terms, rows of length 1
+    starts: np.ndarray  # where each example's entries begin, and the end of the last
+    entry_terms: np.ndarray  # the examples' stems ...
+    entry_weights: np.ndarray  # ... and their weights, of length 1 in each example
     toxic: np.ndarray
     ids: np.ndarray
     block_max: np.ndarray  # blocks by terms
@@ -66,12 +68,15 @@ class ToxicityModel:
     def nearest(self, at: np.ndarray, weight: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the nearest examples, largest first, exactly; equal cosines go to the lower row."""
         bounds = self.block_max[:, at] @ weight
+        asked = np.zeros(len(self.terms))
+        asked[at] = weight
         rows, cosines = np.empty(0, np.int64), np.empty(0)
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or len(cosines) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-9:
                 break
-            own = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.weights)))
-            near = self.weights[own][:, at] @ weight
+            own = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.ids)))
+            first, last = self.starts[own[0]], self.starts[own[-1] + 1]
+            near = np.add.reduceat(self.entry_weights[first:last] * asked[self.entry_terms[first:last]], self.starts[own] - first)
             keep = (near > 0) & (own != but)
             rows, cosines = np.r_[rows, own[keep]], np.r_[cosines, near[keep]]
             order = np.lexsort((rows, -np.round(cosines, 9)))[:NEIGHBOURS]
@@ -103,11 +108,12 @@ def monotone(votes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.array([g[0] for g in groups]), np.array([(g[1] + 0.01) / (g[2] + 0.02) for g in groups])
 
 
-def fit(docs: DataFrame, labels: DataFrame, examples: int = 12_000, stems_kept: int = 800) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, examples: int = 12_000) -> ToxicityModel:
     """Learn from at most `examples` labelled documents, half of them toxic where there are as many.
 
     `labels` has doc_id and toxic (0 or 1); rows without either are left out, and of an id with two labels the larger
-    counts. The examples are those with the smallest hash of their id. Stem frequencies for the IDF are counted over
+    counts. The examples are those with the smallest hash of their id. Every stem that enough examples have and that
+    leans clearly to one kind spans the space. Stem frequencies for the IDF are counted over
     all rows of `docs`. Without examples of both kinds every text gets the share of toxic labels, 0 if there are none.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
@@ -136,9 +142,9 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = 12_000, stems_kept:
         texts.mapInArrow(stem_table, "stem string, clean long, toxic long").groupBy("stem")
         .agg(F.log(share("toxic") / share("clean")).alias("lean"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") + F.col("clean") >= 5) & (F.abs("lean") > 1.5))
-        .orderBy(F.desc(F.abs("lean") * F.sqrt(F.col("toxic") + F.col("clean"))), "stem").limit(stems_kept)
+        .select("stem").orderBy("stem")
     )
-    terms = {row.stem: i for i, row in enumerate(told.select("stem").collect())} if all(totals[k] for k in (0, 1)) else {}
+    terms = {row.stem: i for i, row in enumerate(told.collect())} if all(totals[k] for k in (0, 1)) else {}
     roots = frozenset(stem[: STEM_LENGTHS[0]] for stem in terms)
 
     def frequencies(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -173,14 +179,15 @@ def build(terms: dict[str, int], idf: np.ndarray, examples: list[tuple[int, int,
     known = [e for e in examples if e[2]]
     # Examples whose heaviest stem agrees lie together: their block has large weights for few stems.
     known.sort(key=lambda e: (max(e[2], key=lambda t: (idf[t], t)), e[0]))
-    weights = np.zeros((len(known), len(terms)))
-    model = ToxicityModel(terms, idf, weights, np.array([e[1] for e in known], float), np.array([e[0] for e in known], np.int64),
-                          np.empty((0, len(terms))), np.empty(0), np.empty(0), prior)
+    starts = np.cumsum([0, *(len(counts) for _, _, counts in known)])
+    model = ToxicityModel(terms, idf, starts, np.empty(0, np.int64), np.empty(0), np.array([e[1] for e in known], float),
+                          np.array([e[0] for e in known], np.int64), np.zeros((-(-len(known) // BLOCK), len(terms))),
+                          np.empty(0), np.empty(0), prior)
     vectors = [model.vector(counts) for _, _, counts in known]
     for row, (at, weight) in enumerate(vectors):
-        weights[row, at] = weight
+        model.block_max[row // BLOCK, at] = np.maximum(model.block_max[row // BLOCK, at], weight)
     if known:
-        model.block_max = np.stack([weights[i : i + BLOCK].max(0) for i in range(0, len(known), BLOCK)])
+        model.entry_terms, model.entry_weights = map(np.concatenate, zip(*vectors))
         votes = np.array([model.vote(*model.nearest(*vector, but=row)) for row, vector in enumerate(vectors)])
         model.steps, model.levels = monotone(np.round(votes, 3), model.toxic)
     return model
