@@ -36,26 +36,28 @@ def fit_dictionaries(
     """Raw-content dictionaries by language, from a bounded sample of labelled documents.
 
     `labelled` has doc_id, text and lang. Each language gives at most `documents_per_language` documents, chosen by
-    a hash of their id, and each of them an equal share of at most `dictionary_bytes` of lower-cased text. Rows
-    without a language or without letters teach nothing. An empty table gives no dictionaries.
+    a hash of their id, and each of them an equal share of at most `dictionary_bytes` of lower-cased words. Rows
+    without an id, a language or letters teach nothing. An empty table gives no dictionaries.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & (F.length(F.trim("text")) > 0))
+    usable = labelled.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         usable.select("lang", "doc_id").withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= documents_per_language).select("doc_id").distinct()
+        .where(F.col("place") <= documents_per_language).select("lang", "doc_id").distinct()
+        .withColumn("documents", F.count("*").over(Window.partitionBy("lang")))
     )
-    rows = usable.join(F.broadcast(chosen), "doc_id").select("lang", "doc_id", "text").distinct()
-    share = max(64, dictionary_bytes // documents_per_language)
-    pieces = rows.select("lang", "doc_id", F.substring(F.lower("text"), 1, 8 * share).alias("text")).collect()
+
+    def shares(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = zip(batch.column("text").to_pylist(), batch.column("documents").to_pylist())
+        cut = [words_only(text)[: max(64, dictionary_bytes // documents)] for text, documents in texts]
+        return pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("doc_id"), pa.array(cut, pa.binary())], ["lang", "doc_id", "words"])
+
+    rows = usable.join(F.broadcast(chosen), ["lang", "doc_id"])
+    schema = f"lang string, doc_id {labelled.schema['doc_id'].dataType.simpleString()}, words binary"
     found: dict[str, list[bytes]] = {}
-    for row in sorted(pieces, key=lambda r: (r.lang, r.doc_id is None, r.doc_id)):
-        if LETTER.search(row.text):
-            found.setdefault(row.lang, []).append(words_only(row.text))
-    result = {}
-    for lang, texts in sorted(found.items()):
-        each = max(64, dictionary_bytes // len(texts))
-        result[lang] = b"\n".join(text[:each] for text in texts)[:dictionary_bytes]
+    for row in sorted(map_text(rows, ["lang", "doc_id", "documents"], shares, schema).distinct().collect()):
+        found.setdefault(row.lang, []).append(bytes(row.words))
+    result = {lang: b"\n".join(texts)[:dictionary_bytes] for lang, texts in found.items()}
     return {lang: data for lang, data in result.items() if len(data) >= 8}
 
 
