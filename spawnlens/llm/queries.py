@@ -8,11 +8,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spawnlens.llm import bpe, chat, credentials, decontamination, exact_dedup, jaccard, language, repeated_windows, toxicity, warc
+from spawnlens.llm import (
+    bpe, chat, credentials, decontamination, exact_dedup, jaccard, language, pivot_clusters, repeated_windows, resampling, token_files, toxicity, warc
+)
 from spawnlens.llm.tables import id_remainder, read
 from spawnlens.session import checkpoint_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
 
 
 def language_identification(spark: SparkSession, root: str) -> DataFrame:
@@ -76,3 +80,21 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that are near duplicates of each other."""
     return jaccard.near_duplicates(read(spark, root, "documents"))
+
+
+def resembling_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and the tenth of the documents drawn by it."""
+    return resampling.resample(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding, and how tight the clusters are."""
+    return pivot_clusters.cluster(read(spark, root, "embeddings"))
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token ids written to files for training and read back: where each document starts, and a checksum."""
+    folder = f"{checkpoint_dir(spark)}/token-files-{uuid4().hex}"
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY)
+    token_files.write_tokens(read(spark, root, "documents"), vocabulary, folder, END_OF_DOCUMENT)
+    return token_files.checksums(token_files.read_tokens(spark, folder))
