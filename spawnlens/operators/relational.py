@@ -86,7 +86,9 @@ def union_eras(legacy: DataFrame, current: DataFrame) -> DataFrame:
 
 def sum_numeric_columns(df: DataFrame, keys: list[str], drop_null_keys: bool = True) -> DataFrame:
     """Sum every numeric non-key column by ``keys`` (nulls as zero); optionally drop null keys."""
-    src = df.dropna(subset=keys) if drop_null_keys else df
+    src = df
+    for key in keys if drop_null_keys else []:
+        src = src.where(F.col(key).isNotNull())
     numeric = [
         f.name for f in src.schema.fields if f.name not in keys and isinstance(f.dataType, T.NumericType)
     ]

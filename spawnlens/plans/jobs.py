@@ -7,6 +7,8 @@ back from storage, so a caller can verify the run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,8 +44,9 @@ EXTRACT_SCHEMA = T.StructType(
 )
 
 
-def default_output_root(spark: SparkSession) -> str:
-    return shared_dir(spark, "spawning-reports")
+def new_output_root(spark: SparkSession, job: str) -> str:
+    """A folder of its own for one run of a job that wasn't told where to write, so that runs never meet."""
+    return f"{shared_dir(spark, 'spawning-reports')}/{job}-{uuid.uuid4().hex}"
 
 
 def annual_report(
@@ -85,7 +88,7 @@ def hosted_layer_annual_report(
 ) -> DataFrame:
     """The main yearly run over the exported hosted layers in ``root``."""
     ds = load_dataset(spark, root)
-    return annual_report(spark, ds, out_root or default_output_root(spark), stamp or writers.run_stamp(), ReportConfig(year))
+    return annual_report(spark, ds, out_root or new_output_root(spark, "hosted-layer-report"), stamp or writers.run_stamp(), ReportConfig(year))
 
 
 def snapshot_folder_annual_report(
@@ -96,7 +99,7 @@ def snapshot_folder_annual_report(
     if check:
         raise SchemaMismatch("snapshot tables failing their schema: " + ", ".join(r["table"] for r in check))
     ds = load_dataset(spark, root)
-    return annual_report(spark, ds, out_root or default_output_root(spark), stamp or writers.run_stamp(), ReportConfig(year))
+    return annual_report(spark, ds, out_root or new_output_root(spark, "snapshot-report"), stamp or writers.run_stamp(), ReportConfig(year))
 
 
 def script_tool_annual_report_v1(
@@ -105,7 +108,7 @@ def script_tool_annual_report_v1(
     """The older parameterised tool: year and output folder as arguments, older live sums, no CSV extract."""
     ds = load_dataset(spark, root)
     return annual_report(
-        spark, ds, out_folder or default_output_root(spark), stamp or writers.run_stamp(), ReportConfig(year),
+        spark, ds, out_folder or new_output_root(spark, "script-tool-report"), stamp or writers.run_stamp(), ReportConfig(year),
         csv_extract=False, v1=True,
     )
 
@@ -139,20 +142,18 @@ def rerun_annual_report(spark: SparkSession, ds: SurveyDataset, out_root: str, s
 def all_years_report_backfill(
     spark: SparkSession, root: str, out_root: str | None = None, stamp: str | None = None
 ) -> DataFrame:
-    """Build metadata and both summaries for every survey year in one pass each.
+    """Build metadata and both summaries of every survey year in one pass and write them to a folder per year.
 
-    Each survey belongs to exactly one UTC year, so the all-years tables are
-    the union of the yearly ones. They are written partitioned by year (one
-    folder per year under each output). A rerun replaces all years, so none
-    stays that the surveys no longer have. Returns the rows
-    per year and output, counted from what was written.
+    Each survey belongs to exactly one UTC year. The outputs are computed once for all years, stored by year, and each
+    year's part is then written to ``<year>/<output>``, where it replaces what a run with the same stamp left. Years that
+    only an earlier run had keep their folder with empty tables. Returns the rows per year and output as read back.
     """
     ds = load_dataset(spark, root)
-    out_root = out_root or default_output_root(spark)
-    stamp = stamp or writers.run_stamp()
+    out_root = out_root or new_output_root(spark, "backfill")
+    folder = f"{out_root.rstrip('/')}/{writers.REPORT_PREFIX}_backfill_{stamp or writers.run_stamp()}"
     cfg = ReportConfig(None)
     extra = ("report_year",)
-    checkpoint_dir(spark)
+    stored = f"{checkpoint_dir(spark)}/backfill-{uuid.uuid4().hex}"
     ctx = reports.survey_context(ds, cfg).checkpoint(eager=True)
     live = reports.live_parts_by_survey_species(ds.live)
     carcasses = reports.carcass_parts_by_survey_species(ds.carcasses, drop_null_species=True)
@@ -161,24 +162,21 @@ def all_years_report_backfill(
         "live_summary": reports.live_summary_from_parts(ctx, live, cfg, extra),
         "carcass_summary": reports.carcass_summary_from_parts(ctx, carcasses, cfg, extra),
     }
-    folder = f"{out_root.rstrip('/')}/{writers.REPORT_PREFIX}_backfill_{stamp}"
-    counts = None
-    for name, df in outputs.items():
-        path = f"{folder}/{name}"
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("report_year")
-            .parquet(path)
-        )
-        written = (
-            spark.read.parquet(path)
-            .groupBy(F.col("report_year").cast("int").alias("year"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .withColumn("output", F.lit(name))
-        )
-        counts = written if counts is None else counts.unionByName(written)
-    return counts.select("year", "output", "rows")
+    for name, rows in outputs.items():
+        rows.write.partitionBy("report_year").parquet(f"{stored}/{name}")
+    years = {r["report_year"] for r in ctx.select("report_year").distinct().collect()}
+
+    def job(year: int, name: str):
+        def run():
+            rows = spark.read.schema(outputs[name].schema).parquet(f"{stored}/{name}").where(F.col("report_year") == year).drop("report_year")
+            rows.write.mode("overwrite").parquet(f"{folder}/{year}/{name}")
+            return year, name, writers.read_back(spark, f"{folder}/{year}/{name}").count()
+
+        return run
+
+    known = years | {int(n) for n in writers.subfolders(spark, folder) if n.isdigit()}
+    written = writers.write_all([job(year, name) for year in sorted(known) for name in outputs], max_parallel=4)
+    return spark.createDataFrame([row for row in written if row[0] in years], "year int, output string, rows bigint")
 
 
 # ---------------------------------------------------------------- carcass change log
@@ -243,24 +241,24 @@ def kept_carcasses(carcasses: DataFrame) -> DataFrame:
 
 
 def merge_carcass_edits(spark: SparkSession, kept_path: str, edits: DataFrame) -> DataFrame:
-    """Apply the change log to the kept table at ``kept_path`` and write the result as its next version.
+    """Apply the change log to the kept table at ``kept_path``, which then holds the result.
 
-    The version before is never touched, so a stop while writing loses nothing. Rerunning with the same changes gives
-    the same table. Read the table with ``read_kept_carcasses``.
+    A stop at any time loses nothing: ``read_kept_carcasses`` then finds the table before or after the merge, and the next
+    merge goes on from there. Rerunning with the same changes gives the same table.
     """
-    merged = apply_changes(read_kept_carcasses(spark, kept_path), winning_changes(edits))
-    return writers.write_next_version(merged, kept_path)
+    writers.finish_replacement(spark, kept_path)
+    return writers.replace_table(apply_changes(spark.read.parquet(kept_path), winning_changes(edits)), kept_path)
 
 
 def read_kept_carcasses(spark: SparkSession, kept_path: str) -> DataFrame:
-    """The newest complete version of the kept table."""
-    return spark.read.parquet(writers.current_version(spark, kept_path)[1])
+    """The kept table, also while a merge replaces it or after a stop did so halfway."""
+    return spark.read.parquet(writers.complete_copy(spark, kept_path))
 
 
 def validate_survey_inputs(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
     """List every problem in the four layers and write the list as a quarantine table."""
     ds = load_dataset(spark, root)
     problems = analytics.validate_survey_inputs(ds)
-    path = quarantine_path or f"{shared_dir(spark, 'spawning-quarantine')}/problems"
+    path = quarantine_path or f"{new_output_root(spark, 'input-check')}/problems"
     problems.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -85,6 +85,64 @@ FROM survey_visits s JOIN live_sightings l ON l.parentglobalid = s.globalid"""
 FILLED_COUNTED_BEFORE_SQL = """SELECT globalid, strDecomposedFresh,
   coalesce(ysnCountedLast, CASE strDecomposedFresh WHEN 'Decomposed' THEN 'yes' WHEN 'Fresh' THEN 'no' END) AS ysnCountedLast FROM carcass_finds"""
 
+REDD_LIFE_BY_STREAM_SQL = f"""WITH {VISITS},
+r AS (SELECT season, strStream, strReddID, MIN(day) AS a, MAX(day) AS b FROM v JOIN live_sightings ON parentglobalid = v.globalid WHERE strReddID IS NOT NULL GROUP BY ALL),
+n AS (SELECT r.*, (SELECT MAX(day) FROM v WHERE v.season = r.season AND v.strStream IS NOT DISTINCT FROM r.strStream AND day < a) AS a0,
+  (SELECT MIN(day) FROM v WHERE v.season = r.season AND v.strStream IS NOT DISTINCT FROM r.strStream AND day > b) AS b1 FROM r),
+l AS (SELECT season, strStream, b1 IS NOT NULL AS gone, (b - a) + coalesce(a - a0, 0) / 2 + coalesce(b1 - b, 0) / 2 AS life FROM n),
+u AS (SELECT DISTINCT season, strStream, life FROM l WHERE gone),
+f AS (SELECT u.*, 1 - COUNT(*) FILTER (gone AND l.life = u.life) / COUNT(*) AS stay FROM u JOIN l ON l.season = u.season AND l.strStream IS NOT DISTINCT FROM u.strStream AND l.life >= u.life GROUP BY ALL),
+p AS (SELECT season, strStream, life, round(product(stay) OVER (PARTITION BY season, strStream ORDER BY life), 9) AS share FROM f),
+m AS (SELECT season, strStream, MIN(life) FILTER (share <= 0.5) AS median_life_days FROM p GROUP BY ALL)
+SELECT l.season, l.strStream, COUNT(*) AS redds, COUNT(*) FILTER (gone) AS vanished, any_value(median_life_days) AS median_life_days
+FROM l LEFT JOIN m ON m.season = l.season AND m.strStream IS NOT DISTINCT FROM l.strStream GROUP BY ALL"""
+
+SURVEY_COVERAGE_GAPS_SQL = f"""WITH {VISITS},
+w AS (SELECT season, strStream, day, CreationDate IS NOT NULL AND EXISTS (SELECT 1 FROM live_sightings WHERE parentglobalid = v.globalid AND (strLiveSex IN ('M', 'F', 'Unk') OR later AND ysnPairs = 'yes')) AS saw FROM v),
+b AS (SELECT season, strStream, MIN(day) AS first_fish, MAX(day) AS last_fish FROM w WHERE saw GROUP BY ALL),
+d AS (SELECT b.*, CAST(unnest(generate_series(first_fish, last_fish, INTERVAL 1 DAY)) AS DATE) AS date FROM b),
+e AS (SELECT * FROM d WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.season = d.season AND w.strStream IS NOT DISTINCT FROM d.strStream AND w.day = d.date)),
+i AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY season, strStream ORDER BY date) AS INTEGER) AS island FROM e),
+g AS (SELECT season, strStream, island, COUNT(*) AS n, MIN(date) AS a, MAX(date) AS b FROM i GROUP BY season, strStream, island
+  QUALIFY row_number() OVER (PARTITION BY season, strStream ORDER BY COUNT(*) DESC, MIN(date)) = 1)
+SELECT b.season, b.strStream, first_fish, last_fish, CAST(coalesce(n, 0) AS INTEGER) AS gap_days, a AS gap_start, g.b AS gap_end
+FROM b LEFT JOIN g ON g.season = b.season AND g.strStream IS NOT DISTINCT FROM b.strStream"""
+
+REACH_COVERAGE_MAP_SQL = f"""WITH {VISITS},
+r AS (SELECT season, strStream, least(intStartMeter, intEndMeter) AS a, greatest(intStartMeter, intEndMeter) AS b FROM v JOIN survey_reaches r ON r.globalid = v.globalid WHERE intStartMeter != intEndMeter),
+p AS (SELECT DISTINCT s.season, r.strStream, unnest([a, b]) AS meter FROM r JOIN (SELECT DISTINCT season, strStream FROM r) s ON s.strStream IS NOT DISTINCT FROM r.strStream),
+c AS (SELECT *, lead(meter) OVER (PARTITION BY season, strStream ORDER BY meter) AS upto FROM p),
+n AS (SELECT *, (SELECT COUNT(*) FROM r WHERE r.season = c.season AND r.strStream IS NOT DISTINCT FROM c.strStream AND a <= meter AND b >= upto) AS visits FROM c WHERE upto IS NOT NULL),
+i AS (SELECT *, visits IS DISTINCT FROM lag(visits) OVER (PARTITION BY season, strStream ORDER BY meter) AS starts FROM n),
+k AS (SELECT *, COUNT(*) FILTER (starts) OVER (PARTITION BY season, strStream ORDER BY meter) AS stretch FROM i)
+SELECT season, strStream, MIN(meter) AS from_meter, MAX(upto) AS to_meter, any_value(visits) AS visits FROM k GROUP BY season, strStream, stretch"""
+
+RECOUNTS_WITHOUT_SOURCE_SQL = f"""WITH {VISITS},
+f AS (SELECT season, strStream, strCarcassSpecies, day AS date, coalesce(intNumCarcasses, 0) AS n,
+  coalesce(ysnCountedLast = 'yes' OR (ysnCountedLast IS NULL AND strDecomposedFresh = 'Decomposed'), FALSE) AS again FROM v JOIN carcass_finds ON parentglobalid = v.globalid),
+d AS (SELECT season, strStream, strCarcassSpecies, date, CAST(coalesce(SUM(n) FILTER (again), 0) AS BIGINT) AS intCountedLast FROM f GROUP BY ALL),
+e AS (SELECT d.*, (SELECT CAST(coalesce(SUM(n), 0) AS BIGINT) FROM f WHERE NOT again AND f.season = d.season AND f.date < d.date AND f.strStream IS NOT DISTINCT FROM d.strStream
+  AND f.strCarcassSpecies IS NOT DISTINCT FROM d.strCarcassSpecies) AS intNewEarlier FROM d)
+SELECT * FROM e WHERE intCountedLast > intNewEarlier"""
+
+CARCASS_VERSION_HISTORY_SQL = """WITH k AS (SELECT * FROM carcass_finds QUALIFY row_number() OVER (PARTITION BY globalid) = 1),
+c AS (SELECT * FROM carcass_edits QUALIFY row_number() OVER (PARTITION BY globalid, dtmEdited ORDER BY edit_seq DESC) = 1),
+v AS (SELECT globalid, CAST(NULL AS TIMESTAMP) AS valid_from, FALSE AS gone, strCarcassSpecies, strCarcassSex, strDecomposedFresh, ysnCountedLast, intNumCarcasses FROM k
+  UNION ALL SELECT globalid, dtmEdited, strOperation = 'delete', strCarcassSpecies, strCarcassSex, strDecomposedFresh, ysnCountedLast, intNumCarcasses FROM c)
+SELECT globalid, valid_from, (SELECT MIN(dtmEdited) FROM c WHERE c.globalid = v.globalid AND (valid_from IS NULL OR dtmEdited > valid_from)) AS valid_to,
+  (SELECT parentglobalid FROM k WHERE k.globalid = v.globalid) AS parentglobalid, strCarcassSpecies, strCarcassSex, strDecomposedFresh, ysnCountedLast, intNumCarcasses
+FROM v WHERE NOT gone"""
+
+FIELD_SYNC_TOTALS_SQL = rf"""WITH o AS (SELECT translate(parentglobalid, '{{}}', '') AS id, objectid, {TRIMMED_NAMES} FROM survey_observers),
+w AS (SELECT id, string_agg(a || ' ' || b, ', ' ORDER BY objectid) AS names FROM o GROUP BY id),
+f AS (SELECT parentglobalid AS id, COUNT(*) FILTER (strLiveSex IN ('M', 'F', 'Unk')) AS before,
+  SUM(CASE WHEN ysnPairs = 'yes' THEN CASE WHEN strLiveSex = 'Unk' THEN 3 ELSE 2 END WHEN strLiveSex IN ('M', 'F', 'Unk') THEN 1 ELSE 0 END) AS since FROM live_sightings GROUP BY ALL),
+c AS (SELECT parentglobalid AS id, SUM(intNumCarcasses) AS n FROM carcass_finds WHERE strCarcassSpecies IS NOT NULL GROUP BY ALL)
+SELECT s.globalid, s.strStream, names AS strFullName,
+  CAST(CASE WHEN CreationDate >= TIMESTAMP '2021-11-05 07:00:00' THEN coalesce(since, 0) WHEN CreationDate IS NULL THEN 0 ELSE coalesce(before, 0) END AS BIGINT) AS intLiveFish,
+  CAST(coalesce(c.n, 0) AS BIGINT) AS intTotalCarcasses
+FROM survey_visits s LEFT JOIN w ON w.id = s.globalid LEFT JOIN f ON f.id = s.globalid LEFT JOIN c ON c.id = s.globalid WHERE year(dtmDate) = 2024"""
+
 BY_QUERY = {
     "area_under_curve_escapement": AREA_UNDER_CURVE_ESCAPEMENT_SQL,
     "stream_density_per_km": STREAM_DENSITY_PER_KM_SQL,
@@ -93,6 +151,12 @@ BY_QUERY = {
     "observer_crew_consistency": OBSERVER_CREW_CONSISTENCY_SQL,
     "spawning_hotspot_grid": SPAWNING_HOTSPOT_GRID_SQL,
     "carcass_report_corrections": CARCASS_REPORT_CORRECTIONS_SQL,
+    "redd_life_by_stream": REDD_LIFE_BY_STREAM_SQL,
+    "survey_coverage_gaps": SURVEY_COVERAGE_GAPS_SQL,
+    "reach_coverage_map": REACH_COVERAGE_MAP_SQL,
+    "recounts_without_source": RECOUNTS_WITHOUT_SOURCE_SQL,
+    "carcass_version_history": CARCASS_VERSION_HISTORY_SQL,
+    "streaming_field_sync_totals": FIELD_SYNC_TOTALS_SQL,
     "join_with_suffixes": WIDE_SIGHTINGS_SQL,
     "assign_where": FILLED_COUNTED_BEFORE_SQL,
 }

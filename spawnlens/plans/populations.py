@@ -142,3 +142,98 @@ def carcass_report_corrections(ds: SurveyDataset, edits: DataFrame, cfg: ReportC
     both = figures(ds.carcasses, "published", "corrected").unionByName(figures(corrected, "corrected", "published"))
     sides = [F.sum(side).alias(side) for side in ("published", "corrected")]
     return both.groupBy("globalid", "strStream", "strCarcassSpecies", "measure").agg(*sides).where("published != corrected")
+
+
+def visit_dates(visits: DataFrame) -> DataFrame:
+    """One row per season, stream and date with a visit, with the visit dates before and after it in the season."""
+    season = Window.partitionBy("season", "strStream").orderBy("day")
+    dates = visits.select("season", "strStream", "day").distinct()
+    return dates.withColumns({"before": F.lag("day").over(season), "after": F.lead("day").over(season)})
+
+
+def redd_life_by_stream(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
+    """How long redds stay visible, per season and stream: redds, how many of them vanished, and their median life in days.
+
+    Visits only bound a redd's life, so it begins and ends halfway to the visits around those that recorded its label. A redd
+    that the last visit still saw counts as alive until then: the median comes from the share that survives each life that
+    ended (the product-limit estimate). Lives are counted in half days, so they stay whole numbers.
+    """
+    keys = ["season", "strStream"]
+    visits = dated_visits(ds.surveys, cfg)
+    labels = ds.live.where("strReddID IS NOT NULL").select("parentglobalid", "strReddID").distinct()
+    seen = labels.join(visits, F.col("parentglobalid") == F.col("globalid")).groupBy(*keys, "strReddID").agg(
+        F.min("day").alias("first"), F.max("day").alias("last"))
+    dates = visit_dates(visits)
+    bounded = joined_on_groups(seen.withColumn("day", F.col("first")), dates.drop("after"), [*keys, "day"]).drop("day")
+    bounded = joined_on_groups(bounded.withColumn("day", F.col("last")), dates.drop("before"), [*keys, "day"])
+    half_days = F.datediff("last", "first") + F.coalesce(F.datediff("first", "before"), F.lit(0)) + F.datediff("last", "first") + F.coalesce(F.datediff("after", "last"), F.lit(0))
+    lives = bounded.groupBy(*keys, half_days.alias("life")).agg(F.count("*").alias("redds"), F.count("after").alias("vanished"))
+    stream = Window.partitionBy(*keys)
+    alive = F.sum("redds").over(stream.orderBy(F.desc("life")))
+    survived = F.when(F.col("vanished") == F.col("alive"), F.lit(float("-inf"))).otherwise(F.log(1 - F.col("vanished") / F.col("alive")))
+    lives = lives.withColumn("alive", alive).withColumn("share", F.round(F.exp(F.sum(survived).over(stream.orderBy("life"))), 9))
+    return lives.groupBy(*keys).agg(
+        F.sum("redds").alias("redds"), F.sum("vanished").alias("vanished"),
+        (F.min(F.when((F.col("vanished") > 0) & (F.col("share") <= 0.5), F.col("life"))) / 2).alias("median_life_days"))
+
+
+def survey_coverage_gaps(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
+    """The longest run of days without a visit between the first and last visit that saw fish, per season and stream."""
+    keys = ["season", "strStream"]
+    signs = ds.live.groupBy("parentglobalid").agg(
+        F.max(F.coalesce(F.col("strLiveSex").isin("M", "F", "Unk"), F.lit(False))).alias("fish"), F.max(F.coalesce(F.col("ysnPairs") == "yes", F.lit(False))).alias("pairs"))
+    visits = dated_visits(ds.surveys, cfg).join(signs, F.col("globalid") == F.col("parentglobalid"), "left")
+    era = temporal.era(F.col("CreationDate"), cfg.cutover_utc)
+    saw = era.isNotNull() & (F.col("fish") | F.col("pairs") & (era == temporal.CURRENT))
+    dates = visits.groupBy(*keys, "day").agg(F.max(F.coalesce(saw, F.lit(False))).alias("saw"))
+    stream = Window.partitionBy(*keys)
+    present = dates.withColumns({f"{side}_fish": pick(F.when(F.col("saw"), F.col("day"))).over(stream) for side, pick in (("first", F.min), ("last", F.max))})
+    present = present.where("day BETWEEN first_fish AND last_fish").withColumn("before", F.lag("day").over(stream.orderBy("day")))
+    gap = F.struct(F.coalesce(F.datediff("before", "day") + 1, F.lit(0)).alias("less"), F.date_add("before", 1).alias("start"), F.date_sub("day", 1).alias("end"))
+    longest = present.groupBy(*keys, "first_fish", "last_fish").agg(F.min(gap).alias("gap"))
+    edge = lambda name: F.when(F.col("gap.less") < 0, F.col(f"gap.{name}")).alias(f"gap_{name}")
+    return longest.select(*keys, "first_fish", "last_fish", (-F.col("gap.less")).alias("gap_days"), edge("start"), edge("end"))
+
+
+def reach_coverage_map(ds: SurveyDataset, reaches: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """How many visits of a season walked each stretch of a stream, from the lowest to the highest point ever walked.
+
+    Every reach adds one at its lower end and takes one away at its upper end, so the visits of a stretch are a running sum.
+    """
+    ends = reaches.select(F.col("globalid").alias("_of"), F.least("intStartMeter", "intEndMeter").alias("low"), F.greatest("intStartMeter", "intEndMeter").alias("high"))
+    ends = ends.join(reaches.where("intStartMeter != intEndMeter").select(F.col("globalid").alias("_walked")), F.col("_of") == F.col("_walked"), "left_semi")
+    walked = dated_visits(ds.surveys, cfg).join(ends, F.col("globalid") == F.col("_of")).select("season", "strStream", "low", "high")
+    ranges = walked.groupBy("strStream").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    whole = joined_on_groups(walked.select("season", "strStream").distinct(), ranges, ["strStream"])
+    step = lambda rows, by: rows.select("season", "strStream", F.inline(F.array(
+        F.struct(F.col("low").alias("meter"), F.lit(by).alias("step")), F.struct(F.col("high").alias("meter"), F.lit(-by).alias("step")))))
+    points = step(walked, 1).union(step(whole, 0)).groupBy("season", "strStream", "meter").agg(F.sum("step").alias("step"))
+    along = Window.partitionBy("season", "strStream").orderBy("meter")
+    last = F.lead("meter").over(along).isNull()
+    changes = points.withColumns({"visits": F.sum("step").over(along), "last": last, "first": F.lag("meter").over(along).isNull()}).where("step != 0 OR first OR last")
+    cut = changes.withColumn("to_meter", F.lead("meter").over(along)).where("to_meter IS NOT NULL")
+    return cut.select("season", "strStream", F.col("meter").alias("from_meter"), "to_meter", "visits")
+
+
+def recounts_without_source(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
+    """Dates on which more carcasses were entered as counted before than earlier visits of the season had found new."""
+    keys = ["season", "strStream", "strCarcassSpecies"]
+    n, flag = F.coalesce("intNumCarcasses", F.lit(0)), F.col("ysnCountedLast")
+    again = F.coalesce(flag == "yes", F.coalesce(F.col("strDecomposedFresh") == "Decomposed", F.lit(False)))
+    sums = ds.carcasses.groupBy("parentglobalid", "strCarcassSpecies").agg(F.sum(F.when(again, n).otherwise(0)).alias("again"), F.sum(F.when(again, 0).otherwise(n)).alias("new"))
+    dates = sums.join(dated_visits(ds.surveys, cfg), F.col("parentglobalid") == F.col("globalid")).groupBy(*keys, F.col("day").alias("date")).agg(
+        F.sum("again").alias("intCountedLast"), F.sum("new").alias("new"))
+    earlier = F.sum("new").over(Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, -1))
+    return dates.withColumn("intNewEarlier", F.coalesce(earlier, F.lit(0))).drop("new").where("intCountedLast > intNewEarlier")
+
+
+def carcass_versions(carcasses: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every version of every find with the time from which and until which it held; deletes only end the version before."""
+    values = ["parentglobalid", *jobs.EDITED_VALUES]
+    changes = edits.groupBy("globalid", F.col("dtmEdited").alias("valid_from")).agg(
+        F.max_by(F.struct("strOperation", F.lit(None).cast("string").alias("parentglobalid"), *jobs.EDITED_VALUES), "edit_seq").alias("change")).select("globalid", "valid_from", "change.*")
+    start = jobs.kept_carcasses(carcasses).select("globalid", F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit("start").alias("strOperation"), *values)
+    find = Window.partitionBy("globalid")
+    versions = start.unionByName(changes).withColumns({
+        "valid_to": F.lead("valid_from").over(find.orderBy(F.asc_nulls_first("valid_from"))), "parentglobalid": F.max("parentglobalid").over(find)})
+    return versions.where("strOperation != 'delete'").select("globalid", "valid_from", "valid_to", *values)

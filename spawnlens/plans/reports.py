@@ -102,9 +102,9 @@ def survey_metadata(ds: SurveyDataset, cfg: ReportConfig, extra: tuple[str, ...]
 
 def live_parts_by_survey_species(live: DataFrame, drop_null_species: bool = False) -> DataFrame:
     """Per parent survey and species, the summed parts from which both eras' measures follow."""
-    src = live.where(F.col("strLiveSpecies").isNotNull()) if drop_null_species else live
-    parts = rules.live_era_parts()
-    return src.groupBy("parentglobalid", "strLiveSpecies").agg(*[F.sum(c).alias(n) for n, c in parts.items()])
+    keys = ["parentglobalid", "strLiveSpecies"]
+    parts = live.select(*keys, *(c.alias(n) for n, c in rules.live_era_parts().items()))
+    return relational.sum_numeric_columns(parts, keys, drop_null_keys=drop_null_species)
 
 
 def counted_live_sums(surveys: DataFrame, live: DataFrame, cfg: ReportConfig, drop_null_species: bool = False) -> DataFrame:

@@ -335,6 +335,30 @@ def carcass_report_corrections(spark: SparkSession, root: str, year: int = DEFAU
     return populations.carcass_report_corrections(_ds(spark, root), tables.read_table(spark, root, "carcass_edits"), _cfg(year))
 
 
+def redd_life_by_stream(spark: SparkSession, root: str) -> DataFrame:
+    return populations.redd_life_by_stream(_ds(spark, root), ReportConfig())
+
+
+def survey_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return populations.survey_coverage_gaps(_ds(spark, root), ReportConfig())
+
+
+def reach_coverage_map(spark: SparkSession, root: str) -> DataFrame:
+    return populations.reach_coverage_map(_ds(spark, root), tables.read_table(spark, root, "survey_reaches"), ReportConfig())
+
+
+def recounts_without_source(spark: SparkSession, root: str) -> DataFrame:
+    return populations.recounts_without_source(_ds(spark, root), ReportConfig())
+
+
+def carcass_version_history(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write every version of every carcass find as a table and read it back."""
+    path = out_path or f"{jobs.new_output_root(spark, 'carcass-history')}/versions"
+    finds, edits = (tables.read_table(spark, root, t) for t in ("carcass_finds", "carcass_edits"))
+    populations.carcass_versions(finds, edits).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def join_with_suffixes(spark: SparkSession, root: str) -> DataFrame:
     """Every sighting beside its whole survey record."""
     ds = _ds(spark, root)
@@ -363,7 +387,7 @@ def scan_survey_dataset(spark: SparkSession, root: str) -> DataFrame:
 def write_raw_backup(spark: SparkSession, root: str, out_root: str | None = None, stamp: str | None = None) -> DataFrame:
     ds = _ds(spark, root)
     return writers.write_raw_backup(
-        spark, ds.tables(), out_root or jobs.default_output_root(spark), stamp or writers.run_stamp()
+        spark, ds.tables(), out_root or jobs.new_output_root(spark, "raw-backup"), stamp or writers.run_stamp()
     )
 
 
@@ -371,7 +395,7 @@ def write_csv_extract(
     spark: SparkSession, root: str, year: int = DEFAULT_YEAR, out_root: str | None = None, stamp: str | None = None
 ) -> DataFrame:
     ds = _ds(spark, root)
-    folder = writers.bundle_folder(out_root or jobs.default_output_root(spark), year, stamp or writers.run_stamp())
+    folder = writers.bundle_folder(out_root or jobs.new_output_root(spark, "csv-extract"), year, stamp or writers.run_stamp())
     path = f"{folder}/{writers.EXTRACT_OUTPUT}"
     writers.write_csv_extract(reports.live_current_extract(ds, _cfg(year)), path)
     return writers.read_csv_extract(spark, path, jobs.EXTRACT_SCHEMA)
@@ -382,7 +406,7 @@ def write_report_bundle(
 ) -> DataFrame:
     ds = _ds(spark, root)
     cfg = _cfg(year)
-    folder = writers.bundle_folder(out_root or jobs.default_output_root(spark), year, stamp or writers.run_stamp())
+    folder = writers.bundle_folder(out_root or jobs.new_output_root(spark, "report-bundle"), year, stamp or writers.run_stamp())
     checkpoint_dir(spark)
     ctx = reports.survey_context(ds, cfg).checkpoint(eager=True)
     return writers.write_report_bundle(spark, reports.report_tables(ds, cfg, ctx=ctx), folder)
@@ -473,3 +497,13 @@ def streaming_raw_archive(spark: SparkSession, root: str) -> DataFrame:
         _run_to_end(summaries.start_raw_archive(spark, table, stream, path, f"{base}/_checkpoints/{table}"))
         result.append((table, spark.read.parquet(path).count()))
     return spark.createDataFrame(result, "table string, rows bigint")
+
+
+def streaming_field_sync_totals(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Run all four layers in ``root`` as streams to their end and return the totals per visit."""
+    from spawnlens.streaming import summaries
+
+    base = _fresh_dir(spark, "spawning-streams")
+    layers = {t: summaries.read_table_stream(spark, root, t, schemas.ALL_TABLES[t]) for t in schemas.SURVEY_TABLES}
+    _run_to_end(summaries.start_field_sync_totals(spark, layers, f"{base}/totals", f"{base}/_checkpoint", _cfg(year)))
+    return summaries.read_field_sync_totals(spark, f"{base}/totals")

@@ -123,10 +123,11 @@ def scan_survey_dataset(spark: SparkSession, root: str, fmt: str = "parquet") ->
     return spark.createDataFrame(rows, "table string, rows bigint, schema_ok boolean")
 
 
-def scan_feature_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def scan_feature_layer(spark: SparkSession, path: str, schema=None, page_per_line: bool = False) -> DataFrame:
     """Read a layer exported as feature JSON pages into one row per feature.
 
-    Each page is a JSON object with a ``features`` list; a feature holds an
+    A file holds one page in any layout or, with ``page_per_line``, a page on
+    each line; such files are read in splits. Each page is a JSON object with a ``features`` list; a feature holds an
     ``attributes`` object (timestamps as epoch milliseconds) and an optional
     ``geometry`` with ``x``, ``y`` and ``spatialReference.wkid``. Pages are read
     in parallel with a declared schema (no inference pass), features are
@@ -167,7 +168,7 @@ def scan_feature_layer(spark: SparkSession, path: str, schema=None) -> DataFrame
             )
         ]
     )
-    pages = spark.read.schema(page_schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    pages = spark.read.schema(page_schema).option("multiLine", not page_per_line).option("mode", "FAILFAST").json(path)
     feats = pages.select(F.explode("features").alias("f"))
     cols = []
     for f in layer.fields:

@@ -45,7 +45,7 @@ def bundle_folder(root: str, year: int, stamp: str) -> str:
     return f"{root.rstrip('/')}/{REPORT_PREFIX}_{year}_{stamp}"
 
 
-def _jvm_fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -53,27 +53,44 @@ def _jvm_fs(spark: SparkSession, path: str):
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a dataset folder holds the commit marker of a finished write."""
-    fs, hpath = _jvm_fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    fs, hpath = file_system(spark, f"{path.rstrip('/')}/_SUCCESS")
     return bool(fs.exists(hpath))
 
 
-def current_version(spark: SparkSession, path: str) -> tuple[int, str]:
-    """Number and folder of the newest complete version of a kept table. Version 0 is what lies in ``path`` itself."""
-    fs, folder = _jvm_fs(spark, f"{path.rstrip('/')}/_versions")
-    names = [entry.getPath().getName() for entry in fs.listStatus(folder)] if fs.exists(folder) else []
-    newest = max((int(n) for n in names if n.isdigit() and is_complete(spark, f"{path.rstrip('/')}/_versions/{n}")), default=0)
-    return newest, f"{path.rstrip('/')}/_versions/{newest}" if newest else path
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it doesn't exist."""
+    fs, folder = file_system(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(folder)] if fs.exists(folder) else []
 
 
-def write_next_version(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next version of the kept table at ``path``; the version before stays as it is.
+def staged_path(path: str) -> str:
+    """Where a table's next content is put together before it replaces the table."""
+    return f"{path.rstrip('/')}.next"
 
-    A version counts once its commit marker is there, so a stopped write changes nothing and is replaced by the next try.
+
+def complete_copy(spark: SparkSession, path: str) -> str:
+    """The folder that holds the table at ``path`` whole: the staged one if a stop cut its replacement short."""
+    staged = staged_path(path)
+    return staged if not is_complete(spark, path) and is_complete(spark, staged) else path
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Bring a replacement of the table at ``path`` to its end if a stop cut it short."""
+    if (staged := complete_copy(spark, path)) != path:
+        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by ``df``, which may be derived from it, so that a stop at any time loses nothing.
+
+    The rows are staged beside the table and stay there until the table is whole again; ``complete_copy`` finds them.
     """
-    spark = df.sparkSession
-    target = f"{path.rstrip('/')}/_versions/{current_version(spark, path)[0] + 1}"
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    spark, staged = df.sparkSession, staged_path(path)
+    df.write.mode("overwrite").parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+    fs, folder = file_system(spark, staged)
+    fs.delete(folder, True)
+    return spark.read.parquet(path)
 
 
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame | None:
@@ -106,7 +123,7 @@ def backup_view(df: DataFrame, table: str, cfg: ReportConfig) -> DataFrame:
     return temporal.render_timestamps(with_twins, cfg.zone, cfg.suffix, cfg.abbreviations)
 
 
-def _write_all(jobs: list, max_parallel: int) -> list:
+def write_all(jobs: list, max_parallel: int) -> list:
     """Run independent write jobs from a few driver threads; results in input order.
 
     Each job is its own Spark job, so small tables do not wait for each other;
@@ -142,7 +159,7 @@ def write_raw_backup(
 
         return run
 
-    result = _write_all([job(t, df) for t, df in tables.items()], max_parallel)
+    result = write_all([job(t, df) for t, df in tables.items()], max_parallel)
     return spark.createDataFrame(result, "table string, rows bigint, columns int")
 
 
@@ -190,5 +207,5 @@ def write_report_bundle(
 
         return run
 
-    result = _write_all([job(n, df) for n, df in report.items()], max_parallel)
+    result = write_all([job(n, df) for n, df in report.items()], max_parallel)
     return spark.createDataFrame(result, "output string, rows bigint")

@@ -1,6 +1,8 @@
 """Streams that stop and resume, and written datasets read back."""
 
+import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from tests.oracle import bag
 
 from spawnlens.config import ReportConfig
 from spawnlens.plans import jobs, reports
-from spawnlens.sources import schemas, writers
+from spawnlens.sources import schemas, tables, writers
 from spawnlens.sources.tables import load_dataset
 from spawnlens.streaming import summaries
 
@@ -156,7 +158,7 @@ def test_carcass_summary_stream_in_many_batches(spark, data_dir, scratch):
     incoming = f"{scratch}/finds"
     split_into_files(f"{root}/carcass_finds.parquet", incoming, 5)
     stream = summaries.read_layer_stream(spark, incoming, schemas.CARCASSES, max_files_per_trigger=1)
-    q = summaries.start_carcass_summary(spark, ds, stream, f"{scratch}/out", f"{scratch}/ckpt", CFG, n_buckets=7)
+    q = summaries.start_carcass_summary(spark, ds, stream, f"{scratch}/out", f"{scratch}/ckpt", CFG)
     q.awaitTermination()
     assert q.exception() is None
     assert bag(summaries.read_summary_table(spark, f"{scratch}/out")) == bag(reports.carcass_summary(ds, CFG))
@@ -167,10 +169,11 @@ def test_backfill_writes_each_year_apart_and_reruns_without_appending(spark, dat
     first = bag(jobs.all_years_report_backfill(spark, root, scratch, "2025-01-01_0000"))
     again = bag(jobs.all_years_report_backfill(spark, root, scratch, "2025-01-01_0000"))
     assert first == again
-    folder = f"{scratch}/{writers.REPORT_PREFIX}_backfill_2025-01-01_0000/metadata"
-    years = sorted(d for d in os.listdir(folder) if d.startswith("report_year="))
+    folder = f"{scratch}/{writers.REPORT_PREFIX}_backfill_2025-01-01_0000"
     surveys = load_dataset(spark, root).surveys.where(F.col("dtmDate").isNotNull())
-    assert years == sorted(f"report_year={r[0]}" for r in surveys.select(F.year("dtmDate")).distinct().collect())
+    assert sorted(os.listdir(folder)) == sorted(str(r[0]) for r in surveys.select(F.year("dtmDate")).distinct().collect())
+    assert sorted(os.listdir(f"{folder}/2024")) == ["carcass_summary", "live_summary", "metadata"]
+    assert bag(spark.read.parquet(f"{folder}/2024/live_summary")) == bag(reports.live_summary(load_dataset(spark, root), CFG))
     metadata_rows = sum(n for (year, output, n), k in first.items() for _ in range(k) if output == "metadata")
     assert metadata_rows == surveys.count()
 
@@ -182,3 +185,25 @@ def test_backfill_rerun_drops_years_without_surveys(spark, data_dir, scratch):
         (rows.where("year(dtmDate) = 2024") if table == "survey_visits" else rows).write.parquet(f"{scratch}/one/{table}.parquet")
     years = [{r.year for r in jobs.all_years_report_backfill(spark, f"{scratch}/{part}", f"{scratch}/out", "s").collect()} for part in ("all", "one")]
     assert len(years[0]) > 1 and years[1] == {2024}
+    folder = f"{scratch}/out/{writers.REPORT_PREFIX}_backfill_s"
+    assert {year for year in os.listdir(folder) if spark.read.parquet(f"{folder}/{year}/metadata").count()} == {"2024"}
+
+
+def test_two_runs_at_once_have_folders_of_their_own(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    with ThreadPoolExecutor() as pool:
+        reports_run = [pool.submit(jobs.hosted_layer_annual_report, spark, root, year, None, "2025-01-01_0000") for year in (2024, 2024, 2023)]
+        first, second, other = (bag(run.result()) for run in reports_run)
+    assert first == second != other
+    assert jobs.new_output_root(spark, "report") != jobs.new_output_root(spark, "report")
+
+
+def test_feature_pages_many_to_a_file(spark, scratch):
+    # Made-up pages: three in one file, the last without features.
+    feature = {"attributes": {"globalid": "a", "CreationDate": 1_000, "other": 1}, "geometry": {"x": 1.0, "y": 2.0, "spatialReference": {"wkid": 3857}}}
+    pages = [{"features": [feature, {"attributes": {"globalid": "b"}}]}, {"features": [feature]}, {"features": []}]
+    with open(f"{scratch}/pages.json", "w", encoding="utf-8") as file:
+        file.write("\n".join(map(json.dumps, pages)))
+    found = tables.scan_feature_layer(spark, f"{scratch}/pages.json", page_per_line=True).collect()
+    assert sorted(r.globalid for r in found) == ["a", "a", "b"]
+    assert {(r.globalid, r.SHAPE and r.SHAPE.wkid, r.CreationDate and r.CreationDate.second) for r in found} == {("a", 3857, 1), ("b", None, None)}
