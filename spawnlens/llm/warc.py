@@ -7,17 +7,28 @@ from the start of the file tells the records from the rest.
 
 from __future__ import annotations
 
+import base64
+import hashlib
+from collections.abc import Iterator
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spawnlens.llm.tables import slices
 from spawnlens.session import checkpoint_dir
 
 MAGIC = "WARC/1.0\r\n"
 END = "\r\n\r\n"
 PAGE_URN = "urn:x-page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
+#: Columns that tell where a piece was read, and those that tell what is in it.
+PLACE = ["file", "split", "place"]
+RECORD = {"record_type": pa.string(), "page_id": pa.int64(), "refers_to": pa.int64(), "payload_bytes": pa.int64(), "payload_digest": pa.string()}
+RECORD_SCHEMA = "record_type string, page_id long, refers_to long, payload_bytes long, payload_digest string"
+PARSED = {"bytes": pa.int64(), "head_bytes": pa.int64(), "length": pa.int64(), "complete": pa.bool_(), **RECORD}
+NOTHING = (None,) * len(RECORD)
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -59,17 +70,37 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
     joined.select(record.alias("value")).write.option("lineSep", END).text(folder, compression=compression)
 
 
-def header(name: str, head: str = "head") -> Column:
-    """The value of a header line, null if there is none."""
-    found = F.regexp_extract(head, rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1)
-    return F.when(found != "", found)
+def header_fields(head: bytes) -> dict[bytes, bytes]:
+    """The header lines of a record or an HTTP message by lower-case name; of repeated ones the first."""
+    fields: dict[bytes, bytes] = {}
+    for line in head.split(b"\r\n"):
+        name, colon, value = line.partition(b":")
+        if colon:
+            fields.setdefault(name.strip().lower(), value.strip())
+    return fields
+
+
+def whole_number(text: bytes | None) -> int | None:
+    return int(text) if text and text.isdigit() and len(text) < 19 else None
+
+
+def described(fields: dict[bytes, bytes], block: bytes) -> tuple[str | None, int | None, int | None, int | None, str | None]:
+    """What a record says: its type, page, the page it refers to, and the size and digest of the full payload."""
+    page = lambda name: whole_number(fields.get(name, b"").removeprefix(b"<" + PAGE_URN.encode()).removesuffix(b">"))
+    http, _, payload = block.partition(END.encode())
+    kind, digest, size = fields.get(b"warc-type", b"").decode(errors="replace"), fields.get(b"warc-payload-digest", b""), len(payload)
+    if kind == "revisit":
+        digest, size = digest.rpartition(b":")[2].decode(errors="replace"), whole_number(header_fields(http).get(b"content-length"))
+    else:
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    return kind or None, page(b"warc-record-id"), page(b"warc-refers-to"), size, digest or None
 
 
 def pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The archives cut at every place that looks like a record's first line, in as many splits as the reader likes."""
     return spark.read.option("lineSep", MAGIC).text(folder).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"))
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), "value")
 
 
 def candidates(cut: DataFrame) -> DataFrame:
@@ -77,31 +108,25 @@ def candidates(cut: DataFrame) -> DataFrame:
 
     `complete` tells that the record ends where the next piece begins.
     """
-    head = F.substring_index("value", END, 1)
-    body = F.expr(f"substr(value, length(head) + {len(END) + 1})")
-    length = header("Content-Length").cast("long")
-    parsed = cut.select("*", head.alias("head"), F.octet_length("value").alias("bytes"))
-    parsed = parsed.select("*", length.alias("length"), (F.octet_length("head") + len(END)).alias("head_bytes"), body.alias("body"))
-    complete = F.col("bytes") == F.col("head_bytes") + F.col("length") + len(END)
-    return parsed.select("file", "split", "place", "bytes", "head_bytes", "length", F.coalesce(complete, F.lit(False)).alias("complete"),
-                         *described(F.expr(f"substr(body, 1, length(body) - {len(END)})")))
-
-
-def described(block: Column) -> list[Column]:
-    """Columns for what a record's headers and its block say."""
-    http = F.substring_index(block, END, 1)
-    payload = F.substr(block, F.length(http) + F.lit(len(END) + 1))
-    page = lambda name: F.regexp_extract(header(name), f"<{PAGE_URN}([^>]*)>", 1).try_cast("long")
-    revisit = header("WARC-Type") == "revisit"
-    return [
-        header("WARC-Type").alias("record_type"), page("WARC-Record-ID").alias("page_id"), page("WARC-Refers-To").alias("refers_to"),
-        F.when(revisit, header("Content-Length", http).cast("long")).otherwise(F.octet_length(payload).cast("long")).alias("payload_bytes"),
-        F.when(revisit, F.substring_index(header("WARC-Payload-Digest"), ":", -1)).otherwise(base32_sha1(payload)).alias("payload_digest"),
-    ]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "value"):
+            rows = []
+            for value in batch.column("value").cast(pa.binary()).to_pylist():
+                head, _, body = value.partition(END.encode())
+                fields = header_fields(head)
+                length = whole_number(fields.get(b"content-length"))
+                complete = length is not None and len(body) == length + len(END)
+                rows.append((len(value), len(head) + len(END), length, complete, *(described(fields, body[: -len(END)]) if complete else NOTHING)))
+            columns = zip(*rows) if rows else [()] * len(PARSED)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in PLACE), *(pa.array(c, kind) for c, kind in zip(columns, PARSED.values()))], [*PLACE, *PARSED])
+
+    return cut.mapInArrow(parse, "file string, split long, place long, bytes long, head_bytes long, length long, complete boolean, " + RECORD_SCHEMA)
 
 
 def located(found: DataFrame) -> DataFrame:
-    """Add each candidate's offset in its file and that of its successor. Sums run within splits, then over splits."""
+    """Add each piece's offset in its file. Sums run within splits, then over splits."""
     step = F.col("bytes") + len(MAGIC)
     within = Window.partitionBy("file", "split").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     splits = found.groupBy("file", "split").agg(F.sum(step).alias("size"))
@@ -109,8 +134,7 @@ def located(found: DataFrame) -> DataFrame:
     starts = splits.select("file", "split", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
     placed = found.withColumn("within", F.coalesce(F.sum(step).over(within), F.lit(0))).join(starts, ["file", "split"])
     offset = F.col("start") + F.col("within") - len(MAGIC)  # what stands before the first cut of a file begins at -len(MAGIC)
-    return placed.withColumn("offset", offset).where("offset >= 0").withColumn(
-        "next", F.col("offset") + len(MAGIC) + F.col("head_bytes") + F.col("length") + len(END)).drop("start", "within")
+    return placed.withColumn("offset", offset).where("offset >= 0").drop("start", "within")
 
 
 def reachable(found: DataFrame) -> DataFrame:
@@ -143,23 +167,38 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the archives in `folder`: page_id, payload_bytes, payload_digest, record_type, refers_to.
 
     Size and digest are those of the full payload: computed for responses, as recorded for revisits. Text inside a
-    payload that looks like a record isn't one. Nothing behind a damaged record of a file is read.
+    payload that looks like a record isn't one. Nothing behind a damaged record of a file is read. An empty folder of
+    archives gives no rows.
     """
     work = f"{checkpoint_dir(spark)}/archive-index-{uuid4().hex}"
     candidates(pieces(spark, folder)).write.parquet(work)
-    found = located(spark.read.parquet(work))
-    records = reachable(found).checkpoint()
+    successor = F.col("offset") + len(MAGIC) + F.col("head_bytes") + F.col("length") + len(END)
+    records = reachable(located(spark.read.parquet(work)).withColumn("next", successor)).checkpoint()
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     whole = records.where("complete").select(*columns)
-    broken = records.where("NOT complete AND next IS NOT NULL")
-    return whole if broken.isEmpty() else whole.unionByName(rejoined(pieces(spark, folder), found, broken).select(*columns))
-
-
-def rejoined(cut: DataFrame, found: DataFrame, broken: DataFrame) -> DataFrame:
-    """Records whose payload holds text that the reader cuts at, put together from their pieces."""
-    ranges = broken.select("file", F.col("offset").alias("record"), F.col("next").alias("until"))
-    parts = found.select("file", "split", "place", "offset").join(ranges, "file").where("offset >= record AND offset < until")
-    texts = cut.join(parts, ["file", "split", "place"]).groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("offset", "value"))).alias("parts"))
-    value = texts.select(F.array_join("parts.value", MAGIC).alias("value"))
-    block = F.expr(f"substr(value, length(head) + {len(END) + 1}, length(value) - length(head) - {2 * len(END)})")
-    return value.withColumn("head", F.substring_index("value", END, 1)).select(*described(block))
+    broken = records.where("NOT complete AND next IS NOT NULL").select("file", F.col("offset").alias("record"), F.col("next").alias("until"))
+    return whole if broken.isEmpty() else whole.unionByName(rejoined(spark, folder, broken).select(*columns))
+
+
+def rejoined(spark: SparkSession, folder: str, broken: DataFrame) -> DataFrame:
+    """Records whose payload holds text that the reader cuts at, put together from their pieces.
+
+    Their files are cut anew, maybe in other splits than before. So the pieces are stored, and found by the offsets that
+    follow from these stored pieces alone.
+    """
+    work = f"{checkpoint_dir(spark)}/archive-pieces-{uuid4().hex}"
+    pieces(spark, folder).join(broken.select("file").distinct(), "file", "left_semi").write.parquet(work)
+    cut = spark.read.parquet(work)
+    parts = located(cut.select(*PLACE, F.octet_length("value").cast("long").alias("bytes"))).join(broken, "file").where("offset >= record AND offset < until")
+    texts = cut.join(parts, PLACE).groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("offset", "value"))).alias("parts"))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for value in batch.column("value").cast(pa.binary()).to_pylist():
+                head, _, body = value.partition(END.encode())
+                rows.append(described(header_fields(head), body[: -len(END)]))
+            columns = zip(*rows) if rows else [()] * len(NOTHING)
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, RECORD.values())], [*RECORD])
+
+    return texts.select(F.array_join("parts.value", MAGIC).alias("value")).mapInArrow(parse, RECORD_SCHEMA)
