@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spawnlens.llm.tables import slices
+from spawnlens.llm.tables import SMALL_SLICE_BYTES, slices
 
 #: The corpus' hashes are dealt to this many buckets by their first bits.
 BUCKET_BITS = 10
@@ -79,7 +79,7 @@ def repeated_hashes(
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SMALL_SLICE_BYTES):
             found = extract(part.column("text").to_pylist())
             gathered.append(found)
             size += len(found)

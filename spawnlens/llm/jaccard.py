@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spawnlens.llm.components import components
 from spawnlens.llm.fingerprints import BYTE, STEP, Repeated, mix, repeated_hashes
-from spawnlens.llm.tables import map_text
+from spawnlens.llm.tables import SMALL_SLICE_BYTES, map_text
 
 SHINGLE = 5
 #: A shingle in the prefixes of more documents than this makes them a family.
@@ -96,7 +96,7 @@ def signatures(docs: DataFrame, repeated: Repeated, percent: int) -> DataFrame:
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
             ["doc_id", "n_shingles", "set_key", "prefix", "shingles"])
 
-    return map_text(docs, ["doc_id"], work, "doc_id long, n_shingles long, set_key binary, prefix array<long>, shingles binary")
+    return map_text(docs, ["doc_id"], work, "doc_id long, n_shingles long, set_key binary, prefix array<long>, shingles binary", most=SMALL_SLICE_BYTES)
 
 
 def verified_pairs(pairs: DataFrame, percent: int) -> DataFrame:

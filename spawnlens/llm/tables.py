@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: Text is worked on in slices of about this many bytes, so that a task's memory doesn't follow the batch size.
 SLICE_BYTES = 4 << 20
+#: Work that makes several numbers of every byte takes smaller slices.
+SMALL_SLICE_BYTES = 1 << 20
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -50,13 +52,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
 
 
 def map_text(
-    docs: DataFrame, columns: list[str], work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, text: str = "text"
+    docs: DataFrame, columns: list[str], work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, text: str = "text", most: int = SLICE_BYTES
 ) -> DataFrame:
     """Apply `work` to slices of the named columns of every row; the text column comes last, null as empty."""
     rows = docs.select(*columns, F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", most):
             yield work(part)
 
     return rows.mapInArrow(run, schema)
