@@ -6,7 +6,7 @@ conversation; a conversation whose own hash is the beginning of a longer one is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,13 +17,16 @@ def turn_digest() -> Column:
 
 
 def prefix_hashes(turns: DataFrame) -> DataFrame:
-    """One row per conversation: conv_id, and the rolling hash after each of its turns."""
-    digests = turns.select("conv_id", F.struct("turn", turn_digest().alias("digest")).alias("step"))
-    ordered = digests.groupBy("conv_id").agg(F.array_sort(F.collect_set("step")).alias("steps"))
-    rolling = F.aggregate(
-        "steps", F.array().cast("array<string>"),
-        lambda done, step: F.concat(done, F.array(F.sha2(F.concat(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit("")), step.digest), 256))))
-    return ordered.select("conv_id", rolling.alias("hashes"))
+    """One row per turn: conv_id, its place from 1, whether it is the last, and `hash`, the rolling hash up to it.
+
+    The hash adds up a value for each turn and its place, so it grows by one addition a turn however long a conversation is.
+    """
+    digests = turns.select("conv_id", "turn", turn_digest().alias("digest")).distinct()
+    placed = digests.withColumn("place", F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "digest")))
+    so_far = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    halves = [F.sum(F.xxhash64(F.lit(seed), "place", "digest").cast("decimal(20,0)")).over(so_far) for seed in (1, 2)]
+    following = F.lead("place").over(Window.partitionBy("conv_id").orderBy("place"))
+    return placed.select("conv_id", "place", following.isNull().alias("last"), F.concat_ws(":", "place", *halves).alias("hash"))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -32,9 +35,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     Of conversations with the same turns the smallest conv_id stays.
     """
     hashed = prefix_hashes(turns)
-    whole = hashed.select("conv_id", F.size("hashes").alias("n_turns"), F.element_at("hashes", -1).alias("hash"))
-    distinct = whole.groupBy("hash").agg(F.min(F.struct("conv_id", "n_turns")).alias("first"))
-    beginnings = hashed.select(F.explode(F.slice("hashes", F.lit(1), F.size("hashes") - 1)).alias("hash")).distinct()
+    distinct = hashed.where("last").groupBy("hash").agg(F.min(F.struct("conv_id", F.col("place").alias("n_turns"))).alias("first"))
+    beginnings = hashed.where("NOT last").select("hash").distinct()
     return distinct.join(beginnings, "hash", "left_anti").select("first.conv_id", "first.n_turns")
 
 
@@ -43,13 +45,13 @@ def render(turns: DataFrame) -> DataFrame:
 
     `turns` has conv_id, turn, role and text. Turns are put in order of `turn`; a repeated row counts once, and of
     different turns with one number all stay, in order of role and text digest. Rows without conv_id belong to no
-    conversation and are left out. A null role is written as `user`, a null text as empty. Role markers inside a text
-    are broken up, so that no text can pose as a turn. Other columns are ignored.
+    conversation and are left out. A null role is written as `user`, a null text as empty. Role markers inside a text or
+    role are broken up and line breaks in a role become spaces, so that neither can pose as a turn. Other columns are ignored.
     """
     turns = turns.select("conv_id", "turn", "role", "text").where(F.col("conv_id").isNotNull())
     kept = maximal_conversations(turns)
-    said = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1|>")
-    line = F.concat(F.lit("<|im_start|>"), F.coalesce("role", F.lit("user")), F.lit("\n"), said, F.lit("<|im_end|>\n"))
+    role, said = (F.regexp_replace(F.coalesce(name, F.lit(empty)), r"<\|(im_start|im_end)\|>", "< |$1|>") for name, empty in (("role", "user"), ("text", "")))
+    line = F.concat(F.lit("<|im_start|>"), F.regexp_replace(role, r"[\r\n]+", " "), F.lit("\n"), said, F.lit("<|im_end|>\n"))
     lines = turns.join(kept, "conv_id").select("conv_id", "n_turns", F.struct("turn", turn_digest().alias("digest"), line.alias("line")).alias("line"))
     together = lines.groupBy("conv_id", "n_turns").agg(F.array_sort(F.collect_set("line")).alias("lines"))
     return together.select("conv_id", "n_turns", F.array_join("lines.line", "").alias("text"))

@@ -11,6 +11,7 @@ import hashlib
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -69,17 +70,17 @@ def interval_join(left: list[Span], right: list[Span], scope: Callable[[Span], S
 def linked_spans(text: str, strong: dict[str, list[Span]], reach: int) -> dict[str, list[Span]]:
     """Weak parts that complete another part of a credential in the same block or close by."""
     taken = sorted(span for spans in strong.values() for span in spans)
-    starts = [s for s, _ in taken]
-    longest = max((e - s for s, e in taken), default=0)
+    starts, furthest = [s for s, _ in taken], [0, *accumulate((e for _, e in taken), max)]
 
     def free(span: Span) -> bool:
-        return not any(e > span[0] for _, e in taken[bisect_left(starts, span[0] - longest) : bisect_left(starts, span[1])])
+        return furthest[bisect_left(starts, span[1])] <= span[0]
 
     endpoints = [m.span() for m in ENDPOINT.finditer(text)] if "://" in text else []
     identities = [span for m in IDENTITY.finditer(text) if free(span := m.span())]
     if not (endpoints or identities or strong["access"]):
         return {}
-    inside = lambda span: any(s <= span[0] < e for s, e in endpoints[max(0, bisect_right([s for s, _ in endpoints], span[0]) - 1) :][:1])
+    begun, ended = [s for s, _ in endpoints], [0, *(e for _, e in endpoints)]
+    inside = lambda span: span[0] < ended[bisect_right(begun, span[0])]
     companions = [span for m in COMPANION.finditer(text) if free(span := m.span()) and not inside(span)]
     scope = scopes(text, reach)
     found: dict[str, set[Span]] = {"identity": set(), "endpoint": set(), "companion": set()}

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spawnlens.session import checkpoint_dir
+from spawnlens.sources.writers import is_complete
 
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: State stays on disk. Many small stores would each reserve megabytes for files that they hardly fill.
@@ -56,12 +57,14 @@ def exact_duplicates(docs: DataFrame, digest_length: int = 64, folder: str | Non
     other. Of equal texts the one with the largest doc_id stays; `group_size` counts all of them. A row that repeats
     an id counts as one more copy and is kept or dropped with it. A null id ranks below all others. Other columns are
     ignored, and an empty table gives an empty result. `digest_length` is the number of hex digits that key the state;
-    with short ones different texts meet and are told apart by their bytes.
+    with short ones different texts meet and are told apart by their bytes. `folder` belongs to one table: called again
+    with it, after a stop or not, the work goes on with the rows that the first call stored there.
     """
     spark = docs.sparkSession
     folder = folder or f"{checkpoint_dir(spark)}/exact-dedup-{uuid4().hex}"
     sha = F.sha2(normalised(), 256)
-    docs.select("doc_id", sha.alias("text_sha256"), F.input_file_name().alias("locator")).write.mode("overwrite").parquet(f"{folder}/arrivals")
+    if not is_complete(spark, f"{folder}/arrivals"):
+        docs.select("doc_id", sha.alias("text_sha256"), F.input_file_name().alias("locator")).write.mode("overwrite").parquet(f"{folder}/arrivals")
     arrivals = spark.read.parquet(f"{folder}/arrivals").withColumn("digest", F.substring("text_sha256", 1, digest_length))
 
     before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}

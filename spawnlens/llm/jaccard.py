@@ -162,6 +162,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     link with nothing. doc_id must be an integer; rows that share one are one document. Rows without one are nobody's
     partner and have no component. Other columns are ignored.
     """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     repeated = repeated_hashes(docs, lambda texts: shingle_sets(texts)[0])
     every = signatures(docs, repeated, percent).checkpoint()
     possible = every.where("set_key IS NOT NULL AND doc_id IS NOT NULL")

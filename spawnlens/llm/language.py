@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spawnlens.llm.tables import map_text
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = re.compile(r"[^\W\d_]")  # also finds fractions and superscripts, which aren't letters
 NO_LETTERS = re.compile(r"[\W\d_]+")
 #: A dictionary only helps the text that follows it closely, so long texts are compressed in pieces of this size.
 PIECE_BYTES = 8192
@@ -30,6 +30,10 @@ def words_only(text: str) -> bytes:
     return NO_LETTERS.sub(" ", text.lower()).strip().encode()
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in LETTER.finditer(text))
+
+
 def fit_dictionaries(
     labelled: DataFrame, documents_per_language: int = 256, dictionary_bytes: int = 96_000
 ) -> dict[str, bytes]:
@@ -39,7 +43,7 @@ def fit_dictionaries(
     a hash of their id, and each of them an equal share of at most `dictionary_bytes` of lower-cased words. Rows
     without an id, a language or letters teach nothing. An empty table gives no dictionaries.
     """
-    usable = labelled.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.select("doc_id", "text", "lang").where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         usable.select("lang", "doc_id").withColumn("place", F.row_number().over(order))
@@ -83,7 +87,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float
         return held
 
     def judge(text: str) -> tuple[str, float, float, bool]:
-        if not langs or not LETTER.search(text):
+        if not langs or not has_letter(text):
             return UNDETERMINED, 0.0, 0.0, False
         data = words_only(text)
         pieces = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]

@@ -21,6 +21,8 @@ from spawnlens.llm.fingerprints import BYTE, STEP, Repeated, mix, repeated_hashe
 from spawnlens.llm.tables import map_text, shuffles_freed
 from spawnlens.session import checkpoint_dir
 
+#: Rows that share an id may have different texts, so cuts belong to an id and a text.
+ROW = ["doc_id", "text_key"]
 WINDOW = 50
 PIECE = 20
 #: Runs whose first digit at least so many documents share are compared window by window, each on its own.
@@ -92,17 +94,17 @@ def content_key(run: bytes) -> bytes:
 
 
 def places(docs: DataFrame, repeated: Repeated) -> DataFrame:
-    """Where the documents have runs that others may have: doc_id, start, content."""
+    """Where the documents have runs that others may have: doc_id, text_key, start, content."""
     shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [(i, start, content_key(run)) for i, text in zip(batch.column(0).to_pylist(), batch.column("text").to_pylist())
+        rows = [(i, key, start, content_key(run)) for i, key, text in zip(*(batch.column(c).to_pylist() for c in (*ROW, "text")))
                 for start, run, _ in hit_runs(text.encode(), shared.value)]
-        columns = list(zip(*rows)) or [()] * 3
-        kinds = [pa.int64(), pa.int32(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "start", "content"])
+        columns = list(zip(*rows)) or [()] * 4
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [*ROW, "start", "content"])
 
-    return map_text(docs, ["doc_id"], work, "doc_id long, start int, content binary")
+    return map_text(docs, ROW, work, "doc_id long, text_key long, start int, content binary")
 
 
 def contents(docs: DataFrame, repeated: Repeated) -> DataFrame:
@@ -180,10 +182,10 @@ def window_hashes(texts: list[bytes]) -> Iterator[np.ndarray]:
 
 
 def write_copies(docs: DataFrame, path: str) -> None:
-    """Write doc_id and n_bytes of documents whose whole text an earlier document has."""
-    same = docs.where("doc_id IS NOT NULL").select("doc_id", F.sha2("text", 256).alias("sha"), F.octet_length("text").alias("n_bytes"))
+    """Write doc_id, text_key and n_bytes of documents whose whole text an earlier document has."""
+    same = docs.where("doc_id IS NOT NULL").select(*ROW, F.sha2("text", 256).alias("sha"), F.octet_length("text").alias("n_bytes"))
     first = same.groupBy("sha").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    same.join(first, "sha").where(f"doc_id > first AND n_bytes >= {WINDOW}").select("doc_id", "n_bytes").distinct().write.parquet(path)
+    same.join(first, "sha").where(f"doc_id > first AND n_bytes >= {WINDOW}").select(*ROW, "n_bytes").distinct().write.parquet(path)
 
 
 def write_cuts(docs: DataFrame, copies: DataFrame, path: str) -> None:
@@ -191,14 +193,14 @@ def write_cuts(docs: DataFrame, copies: DataFrame, path: str) -> None:
 
     A copy of a whole earlier text goes as a whole, so only the first of equal texts is sorted.
     """
-    numbered = docs.where("doc_id IS NOT NULL").join(copies.select("doc_id"), "doc_id", "left_anti")
+    numbered = docs.where("doc_id IS NOT NULL").join(copies.select(*ROW), ROW, "left_anti")
     repeated = repeated_hashes(numbered, digits_of, size_bits=28, frequent_from=FREQUENT)
     found = places(numbered, repeated).join(owners(contents(numbered, repeated)), "content")
-    found = found.select("doc_id", "start", F.filter("spans", lambda s: s.owner < F.col("doc_id")).alias("spans")).where(F.size("spans") > 0)
-    cuts = found.select("doc_id", F.transform("spans", lambda s: F.struct(
+    found = found.select(*ROW, "start", F.filter("spans", lambda s: s.owner < F.col("doc_id")).alias("spans")).where(F.size("spans") > 0)
+    cuts = found.select(*ROW, F.transform("spans", lambda s: F.struct(
         (F.col("start") + s["from"]).alias("from"), (F.col("start") + s.to + WINDOW - 1).alias("to"))).alias("spans"))
     whole = F.array(F.struct(F.lit(0).alias("from"), F.col("n_bytes").alias("to")))
-    cuts = cuts.union(copies.select("doc_id", whole.alias("spans"))).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    cuts = cuts.union(copies.select(*ROW, whole.alias("spans"))).groupBy(*ROW).agg(F.flatten(F.collect_list("spans")).alias("spans"))
     cuts.write.parquet(path)
 
 
@@ -213,6 +215,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = f"{checkpoint_dir(spark)}/repeats-{uuid4().hex}"
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     with shuffles_freed(spark):
         write_copies(docs, f"{folder}/copies")
         copies = spark.read.parquet(f"{folder}/copies")
@@ -236,5 +239,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    joined = docs.select("doc_id", "text").join(cuts, "doc_id", "left")
+    joined = docs.join(cuts, ROW, "left")
     return map_text(joined, ["doc_id", "spans"], work, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

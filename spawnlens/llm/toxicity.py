@@ -124,7 +124,7 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = 12_000) -> ToxicityM
     ]
     spark = docs.sparkSession
     sample = spark.createDataFrame([(r.doc_id, r.toxic) for r in chosen], "doc_id long, toxic int")
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
 
     def stem_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, list[int]] = {}
