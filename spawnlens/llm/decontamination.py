@@ -1,14 +1,15 @@
 """Finding test items in training text.
 
-The test items form a small BM25 index in blocks that know each word's largest weight. Every passage of every document
-queries it: blocks whose bound stays under the threshold are skipped, all items above it are retrieved, and a retrieved
-item counts as leaked if the passage holds its question, and its answer where it has one.
+The test items form an inverted BM25 index in blocks. Every passage of every document queries it: the posting lists of its
+telling words bound what each block can reach, blocks whose bound stays under the threshold are skipped, all items above it
+are retrieved, and a retrieved item counts as leaked if the passage holds its question, and its answer where it has one.
 """
 
 from __future__ import annotations
 
 import string
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -25,8 +26,8 @@ K1 = 0.2
 BLOCK = 2
 #: A word is telling if at most one in so many items has it, or if an item would lack telling words without it.
 TELLING = 50
-#: Items in one index. More items make more indexes, each of which all passages query.
-ITEMS_PER_INDEX = 500
+#: Words of the items in one index, which takes a few dozen bytes for each.
+WORDS_PER_INDEX = 2_000_000
 
 
 def words(text: str | None) -> list[bytes]:
@@ -41,52 +42,70 @@ def shingles(tokens: list[bytes]) -> set[tuple[bytes, ...]]:
 
 @dataclass
 class ItemIndex:
-    """BM25 weights without length normalisation, as all passages are equally long."""
+    """BM25 posting lists of the test items' words, in blocks of items. Passages are equally long, so lengths don't count.
+
+    A telling word's posting list names the blocks that have it. What a block's other words can add at most is known.
+    """
 
     ids: list
-    questions: list[set[tuple[bytes, ...]]]
+    questions: list[bytes]
     answers: list[bytes]
     terms: dict[bytes, int]
-    weights: np.ndarray  # items by words
+    idf: np.ndarray
+    item_terms: list[np.ndarray]
     thresholds: np.ndarray
-    block_max: np.ndarray  # telling words by blocks
+    starts: np.ndarray  # where each word's posting list begins, and the end of the last; other than telling words have none
+    blocks: np.ndarray
     allowance: np.ndarray  # per block, what common words can add at most
     needed: np.ndarray  # per block, the lowest threshold
-    telling: np.ndarray
     stride: int
 
     @classmethod
-    def of(cls, items: list[tuple[object, str, str | None]], share: float) -> ItemIndex:
+    def of(cls, items: list[tuple[object, str, str | None]], share: float, known: Counter, total: int) -> ItemIndex:
+        """Index some of `total` items; `known` tells in how many of all items each word is, so scores don't depend on the others here."""
         tokens = [words(question) for _, question, _ in items]
         order = sorted(range(len(items)), key=lambda i: (len(tokens[i]), i))  # alike in length, so alike in threshold
         items, tokens = [items[i] for i in order], [tokens[i] for i in order]
-        df = Counter(word for own in tokens for word in set(own))
-        terms = {word: i for i, word in enumerate(df)}
-        idf = np.array([np.log1p((len(items) - n + 0.5) / (n + 0.5)) for n in df.values()])
-        telling = np.array([n <= max(2, len(items) // TELLING) for n in df.values()])
-        weights = [{terms[w]: float(idf[terms[w]]) for w in set(own)} for own in tokens]
-        thresholds = np.array([share * sum(w.values()) for w in weights])
-        blocks = range(0, len(items), BLOCK)
-        needed = np.array([thresholds[start : start + BLOCK].min() for start in blocks])
+        terms = {word: i for i, word in enumerate(dict.fromkeys(word for own in tokens for word in own))}
+        df = np.array([known[word] for word in terms])
+        idf = np.log1p((total - df + 0.5) / (df + 0.5))
+        telling = df <= max(2, total // TELLING)
+        item_terms = [np.unique([terms[word] for word in own]) for own in tokens]
+        thresholds = np.array([share * idf[own].sum() for own in item_terms])
+        needed = np.minimum.reduceat(thresholds, np.arange(0, len(items), BLOCK))
         # No item may reach its threshold by common words alone, as passages without a telling word aren't scored.
-        for item, own in enumerate(weights):
-            common = sorted((t for t in own if not telling[t]), key=lambda t: (own[t], t))
-            while common and (K1 + 1) * sum(own[t] for t in common) >= needed[item // BLOCK]:
-                telling[common.pop()] = True
-        block_max = np.zeros((len(terms), len(blocks)), np.float32)
-        allowance = np.zeros(len(blocks))
-        for b, start in enumerate(blocks):
-            for own in weights[start : start + BLOCK]:
-                for term, weight in own.items():
-                    if telling[term]:
-                        block_max[term, b] = max(block_max[term, b], weight)  # n times a word weigh at most n * weight
-                allowance[b] = max(allowance[b], (K1 + 1) * sum(w for t, w in own.items() if not telling[t]))
+        for item, own in enumerate(item_terms):
+            common = own[~telling[own]]
+            common = common[np.lexsort((common, idf[common]))]
+            reach = (K1 + 1) * np.cumsum(idf[common])
+            telling[common[np.searchsorted(reach, needed[item // BLOCK]) :]] = True
+        places = np.unique(np.array([(term, item // BLOCK) for item, own in enumerate(item_terms) for term in own[telling[own]].tolist()], np.int64).reshape(-1, 2), axis=0)
+        rest = np.array([(K1 + 1) * idf[own[~telling[own]]].sum() for own in item_terms])
         answers = [b" ".join(words(answer)) for _, _, answer in items]
-        dense = np.zeros((len(items), len(terms)), np.float32)
-        for item, own in enumerate(weights):
-            dense[item, list(own)] = list(own.values())
-        return cls([i for i, _, _ in items], [shingles(own) for own in tokens], answers, terms, dense, thresholds, block_max,
-                   allowance, needed, telling, max(64, *(len(own) + len(a.split()) for own, a in zip(tokens, answers))))
+        return cls([i for i, _, _ in items], [b" ".join(own) for own in tokens], answers, terms, idf, item_terms, thresholds,
+                   np.searchsorted(places[:, 0], np.arange(len(terms) + 1)), places[:, 1], np.maximum.reduceat(rest, np.arange(0, len(items), BLOCK)), needed,
+                   max(64, *(len(own) + len(a.split()) for own, a in zip(tokens, answers))))
+
+    def within_reach(self, at: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Passages and blocks of which an item may reach its threshold, by the posting lists of the passages' telling words.
+
+        A passage is two neighbouring strides, so every run of up to `stride` words, such as a question and its answer, lies
+        whole in one. `at` has the words' numbers, -1 for words that no item has.
+        """
+        places = np.flatnonzero(at >= 0)
+        lengths = self.starts[at[places] + 1] - self.starts[at[places]]
+        places, lengths = places[lengths > 0], lengths[lengths > 0]
+        if not len(places):
+            return
+        own = at[places]
+        entries = np.repeat(self.starts[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        n = len(self.needed)
+        keys, inverse = np.unique(np.repeat(places // self.stride, lengths) * n + self.blocks[entries], return_inverse=True)
+        bounds = np.bincount(inverse, np.repeat(self.idf[own], lengths))  # n times a word weigh at most n times its weight
+        keys, inverse = np.unique(np.r_[keys, keys + n], return_inverse=True)
+        bounds = np.bincount(inverse, np.r_[bounds, bounds])
+        reach = keys[bounds + self.allowance[keys % n] >= self.needed[keys % n] - 1e-9]
+        yield from zip((reach // n).tolist(), (reach % n).tolist())
 
     def leaks(self, tokens: list[bytes], overlap: float) -> dict[int, tuple[float, float, int]]:
         """Items that a passage of the text holds: the score, overlap and first word of the best passage that holds it.
@@ -94,37 +113,31 @@ class ItemIndex:
         Every passage in which an item reaches its threshold is verified, as one with a better score may hold only its words.
         """
         at = np.fromiter(map(self.terms.get, tokens, repeat(-1)), np.int64, len(tokens))
-        places = np.flatnonzero((at >= 0) & self.telling[at])
-        if not len(places):
-            return {}
-        # A passage is two neighbouring strides, so every run of up to `stride` words, such as a question and its answer,
-        # lies whole in one.
-        strides, first = np.unique(places // self.stride, return_index=True)
-        sums = np.zeros((strides[-1] + 3, self.block_max.shape[1]), np.float32)
-        sums[strides + 1] = np.add.reduceat(self.block_max[at[places]], first, axis=0)
         found: dict[int, tuple[float, float, int]] = {}
-        runs: tuple[int, set[tuple[bytes, ...]]] = (-1, set())  # of the passage verified last
-        for passage, block in zip(*np.nonzero(sums[:-1] + sums[1:] + self.allowance >= self.needed)):
-            start = max(0, (int(passage) - 1) * self.stride)
-            own = at[start : (int(passage) + 1) * self.stride]
-            held, n = np.unique(own[own >= 0], return_counts=True)
-            items = slice(block * BLOCK, (block + 1) * BLOCK)
-            scores = self.weights[items, held] @ (n * (K1 + 1) / (n + K1))
-            for item in np.flatnonzero(scores >= self.thresholds[items]) + block * BLOCK:
-                if (score := float(scores[item - block * BLOCK])) <= found.get(int(item), (0.0,))[0]:
+        gain, held, last, runs = np.zeros(len(self.terms)), np.empty(0, np.int64), None, None
+        for passage, block in self.within_reach(at):
+            start = max(0, (passage - 1) * self.stride)
+            if passage != last:
+                gain[held] = 0
+                own = at[start : (passage + 1) * self.stride]
+                held, n = np.unique(own[own >= 0], return_counts=True)
+                gain[held], last, runs = self.idf[held] * n * (K1 + 1) / (n + K1), passage, None
+            for item in range(block * BLOCK, min((block + 1) * BLOCK, len(self.ids))):
+                score = float(gain[self.item_terms[item]].sum())
+                if score < self.thresholds[item] or score <= found.get(item, (0.0,))[0]:
                     continue
-                text = tokens[start : start + 2 * self.stride]
-                if runs[0] != start:
-                    runs = (start, shingles(text))
-                if (share := self.overlap(item, text, runs[1])) >= overlap:
-                    found[int(item)] = (score, share, start)
+                text = tokens[start : (passage + 1) * self.stride]
+                runs = shingles(text) if runs is None else runs
+                if (share := self.overlap(item, text, runs)) >= overlap:
+                    found[item] = (score, share, start)
         return found
 
     def overlap(self, item: int, passage: list[bytes], runs: set[tuple[bytes, ...]]) -> float:
         """Share of the question's word runs among the passage's; 0 if the item's answer isn't there."""
         if self.answers[item] and b" %b " % self.answers[item] not in b" %b " % b" ".join(passage):
             return 0.0
-        return len(self.questions[item] & runs) / len(self.questions[item])
+        own = shingles(self.questions[item].split(b" "))
+        return len(own & runs) / len(own)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = 0.8, share: float = 0.65) -> DataFrame:
@@ -134,23 +147,27 @@ def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = 0.8, share: f
     whose BM25 score reaches `share` of the score that it gives itself; `overlap` is the least share of the question's
     five-word runs that the passage must hold. Documents without a leak, null and empty ones included, give no row. A
     repeated document gives its rows again; of an item_id with several texts each is looked for; other columns are
-    ignored.
+    ignored. The items' index goes to every task, and the corpus is read once. Only items of more than WORDS_PER_INDEX
+    words in all need further indexes and reads, with the same scores.
     """
     kinds = [items.schema["item_id"].dataType.simpleString(), docs.schema["doc_id"].dataType.simpleString()]
     columns = ["item_id", "question", *(["answer"] if "answer" in items.columns else [])]
     rows = items.select(*columns).distinct().toLocalIterator()
     usable = [(r[0], r[1], r[2] if len(r) > 2 else None) for r in rows if words(r[1])]
     usable.sort(key=lambda r: (str(r[0]), r[1]))
+    known = Counter(word for _, question, _ in usable for word in set(words(question)))
+    sizes = np.cumsum([0, *(len(words(question)) for _, question, _ in usable)]) // WORDS_PER_INDEX
     schema = f"doc_id {kinds[1]}, item_id {kinds[0]}, score double, overlap double, first_word long"
     result = docs.sparkSession.createDataFrame([], schema)
-    for start in range(0, len(usable), ITEMS_PER_INDEX):
-        index = ItemIndex.of(usable[start : start + ITEMS_PER_INDEX], share)
-        result = result.unionByName(query(docs, index, overlap, schema))
+    for part in np.unique(sizes[:-1]):
+        own = [usable[i] for i in np.flatnonzero(sizes[:-1] == part)]
+        result = result.unionByName(query(docs, ItemIndex.of(own, share, known, len(usable)), overlap, schema))
     return result
 
 
 def query(docs: DataFrame, index: ItemIndex, overlap: float, schema: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
+    item_type = next((kind for name, kind in {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}.items() if f" item_id {name}," in schema), None)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         own, rows, found = shared.value, [], []
@@ -159,7 +176,7 @@ def query(docs: DataFrame, index: ItemIndex, overlap: float, schema: str) -> Dat
                 rows.append(row)
                 found.append((own.ids[item], *leak))
         columns = list(zip(*found)) or [()] * 4
-        types = [pa.int64() if " item_id bigint" in schema else None, pa.float64(), pa.float64(), pa.int64()]
+        types = [item_type, pa.float64(), pa.float64(), pa.int64()]
         return pa.RecordBatch.from_arrays(
             [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(c, t) for c, t in zip(columns, types))],
             ["doc_id", "item_id", "score", "overlap", "first_word"])
