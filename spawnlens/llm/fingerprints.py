@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from spawnlens.llm.tables import SMALL_SLICE_BYTES, slices
 
-#: The corpus' hashes are dealt to this many buckets by their first bits.
+#: The corpus' hashes are dealt to buckets by their first bits: at least so many, and more where a session shuffles to more
+#: partitions, so that a bucket stays as small as a partition.
 BUCKET_BITS = 10
 #: Hashes that a task gathers before it counts and sends them.
 GATHERED = 1_500_000
@@ -65,7 +66,9 @@ def repeated_hashes(
     `extract` takes texts and returns each one's distinct hashes. Tasks count what they have before they send it, so a
     hash that every document has costs no more than others. The filter has 2 ** size_bits bits, whatever the corpus.
     """
-    shift = np.uint64(64 - BUCKET_BITS)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket_bits = min(20, max(BUCKET_BITS, (partitions - 1).bit_length()))
+    shift = np.uint64(64 - bucket_bits)
 
     def packed(gathered: list[np.ndarray]) -> pa.RecordBatch:
         hashes, counts = np.unique(np.concatenate(gathered), return_counts=True)
@@ -89,7 +92,7 @@ def repeated_hashes(
         if size:
             yield packed(gathered)
 
-    width = 1 << (size_bits - BUCKET_BITS)
+    width = 1 << (size_bits - bucket_bits)
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[bytes, bytes]]] = {}
@@ -98,7 +101,7 @@ def repeated_hashes(
                 held.setdefault(bucket, []).append((hashes, counts))
         for bucket, parts in held.items():
             short = np.frombuffer(b"".join(h for h, _ in parts), np.uint8).reshape(-1, 7)
-            hashes = np.full((len(short), 8), bucket >> (BUCKET_BITS - 8), np.uint8)
+            hashes = np.full((len(short), 8), bucket >> (bucket_bits - 8), np.uint8)
             hashes[:, :7] = short
             hashes = hashes.view(np.uint64).ravel()
             counts = np.frombuffer(b"".join(c for _, c in parts), np.uint16)
@@ -117,10 +120,9 @@ def repeated_hashes(
                 ["bucket", "bits", "frequent", "totals"])
 
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    partitions = min(1 << BUCKET_BITS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = texts.mapInArrow(gather, "bucket int, hashes binary, counts binary").repartition(partitions, "bucket")
+    dealt = texts.mapInArrow(gather, "bucket int, hashes binary, counts binary").repartition(min(1 << bucket_bits, partitions), "bucket")
     rows = dealt.mapInArrow(reduce, "bucket int, bits binary, frequent binary, totals binary").collect()
-    bits = np.zeros((1 << BUCKET_BITS, width // 8), np.uint8)
+    bits = np.zeros((1 << bucket_bits, width // 8), np.uint8)
     for row in rows:
         bits[row.bucket] = np.frombuffer(row.bits, np.uint8)
     frequent = np.frombuffer(b"".join(bytes(r.frequent) for r in rows), np.uint64)

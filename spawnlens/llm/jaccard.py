@@ -3,8 +3,9 @@
 Shingles have one order, rare ones first. Two documents that are similar enough share a shingle among the first of
 each, their prefixes; a document whose prefix holds only shingles of its own has no partner. Documents with one set count
 once, those with one prefix and size form a group. Groups that share a rare shingle are paired, and their members
-verified. Large families, where many groups share a shingle, are dealt out in blocks and verified block against block,
-so that no task sees a whole family and no list of all its pairs is ever made.
+verified. Large families, where many groups share a shingle, are dealt out in blocks. Every block is verified against one
+of them first, and only members that this leaves apart against all, so that no task sees a whole family and no list of all
+its pairs is ever made.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spawnlens.llm.components import components
@@ -138,21 +139,50 @@ def linked_in_blocks(ids: np.ndarray, totals: np.ndarray, sets: list[np.ndarray]
     return ids[joined], ids[label[joined]]
 
 
-def family_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links within families; `members` has family, size, doc_id, n_shingles and shingles."""
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    dealt = members.select("family", "doc_id", "n_shingles", "shingles", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    dealt = dealt.select("family", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "doc_id", "n_shingles", "shingles")
+def links_between(dealt: DataFrame, percent: int) -> DataFrame:
+    """Links among the documents that were dealt to one pair of blocks (family, x, y); one that came twice counts once."""
 
     def work(table: pa.Table) -> pa.Table:
+        ids, first = np.unique(table.column("doc_id").to_numpy(), return_index=True)
+        table = table.take(pa.array(first))
         sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
-        a, b = linked_in_blocks(table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy(), sets, percent)
+        a, b = linked_in_blocks(ids, table.column("n_shingles").to_numpy(), sets, percent)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return dealt.groupBy("family", "x", "y").applyInArrow(work, "a long, b long")
 
 
+def dealt_to(members: DataFrame, x: Column, y: Column) -> DataFrame:
+    """Send the sets of `members` to the pairs of blocks that the arrays `x` and `y` make."""
+    sent = members.select("family", "doc_id", "n_shingles", "shingles", x.alias("x"), F.explode(y).alias("y"))
+    return sent.select("family", F.explode("x").alias("x"), "y", "doc_id", "n_shingles", "shingles")
+
+
+def family_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links that join the members of families as all their similar pairs would; `members` has family, size, doc_id, n_shingles and shingles.
+
+    Each block of a family meets itself and the family's first block, which takes two rows a member. That joins nearly all
+    of a family of near copies. Only what is still apart from the largest part then meets all blocks.
+    """
+    blocks = lambda size: F.ceil(size / BLOCK).cast("int")
+    every = lambda size: F.sequence(F.lit(0), blocks(size) - 1)
+    placed = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks(F.col("size"))).cast("int"))
+    first = dealt_to(placed, F.array(F.lit(0)), F.when(F.col("block") == 0, every(F.col("size"))).otherwise(F.array("block")))
+    links = links_between(first, percent).checkpoint()
+    large = placed.where(F.col("size") > BLOCK)
+    parts = large.select("family", "size", "doc_id", "block").join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    parts = parts.withColumn("part", F.coalesce("component", "doc_id")).drop("component").checkpoint()
+    main = parts.groupBy("family", "part").agg(F.count("*").alias("n")).groupBy("family").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
+    apart = parts.join(main, "family").where("part != main").select("family", "doc_id").checkpoint()
+    if apart.isEmpty():
+        return links
+    left = apart.groupBy("family").agg(F.count("*").alias("left"))
+    waiting = large.join(apart, ["family", "doc_id"]).join(left, "family")
+    own = F.pmod(F.xxhash64("doc_id", F.lit(1)), blocks(F.col("left"))).cast("int")
+    meeting = dealt_to(large.join(left, "family"), every(F.col("left")), F.array("block")).union(dealt_to(waiting, F.array(own), every(F.col("size"))))
+    return links.union(links_between(meeting, percent))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row per row of `docs`: doc_id, n_shingles, component_id.
 

@@ -122,6 +122,7 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = 12_000) -> ToxicityM
         row for kind in (0, 1)
         for row in marked.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples // 2).collect()
     ]
+    population = {row.toxic: row["count"] for row in marked.groupBy("toxic").count().collect()}
     spark = docs.sparkSession
     sample = spark.createDataFrame([(r.doc_id, r.toxic) for r in chosen], "doc_id long, toxic int")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
@@ -168,14 +169,19 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = 12_000) -> ToxicityM
                  pa.array([list(c.values()) for c in counts], pa.list_(pa.int64()))], ["doc_id", "toxic", "terms", "counts"])
 
     rows = texts.mapInArrow(vectors, "doc_id long, toxic int, terms array<long>, counts array<long>").collect()
-    return build(terms, idf, [(r.doc_id, r.toxic, dict(zip(r.terms, r.counts))) for r in rows])
+    drawn = Counter(r.toxic for r in rows)
+    stands_for = {kind: population[kind] / n for kind, n in drawn.items()}
+    return build(terms, idf, [(r.doc_id, r.toxic, dict(zip(r.terms, r.counts))) for r in rows], stands_for)
 
 
-def build(terms: dict[str, int], idf: np.ndarray, examples: list[tuple[int, int, dict[int, int]]]) -> ToxicityModel:
-    """Index the examples that hold a known stem and calibrate their votes."""
-    none = [toxic for _, toxic, counts in examples if not counts]
-    # Toxic and other examples are drawn apart, so a text without any known stem is at most as likely toxic as here.
-    prior = min(0.4, sum(none) / len(none)) if none else 0.0
+def build(terms: dict[str, int], idf: np.ndarray, examples: list[tuple[int, int, dict[int, int]]], stands_for: dict[int, float]) -> ToxicityModel:
+    """Index the examples that hold a known stem and calibrate their votes.
+
+    Toxic and other examples are drawn apart; `stands_for` tells how many labelled documents one of each kind stands for.
+    """
+    none = Counter(toxic for _, toxic, counts in examples if not counts)
+    weights = {kind: n * stands_for[kind] for kind, n in none.items()}
+    prior = weights.get(1, 0.0) / sum(weights.values()) if none else 0.0
     known = [e for e in examples if e[2]]
     # Examples whose heaviest stem agrees lie together: their block has large weights for few stems.
     known.sort(key=lambda e: (max(e[2], key=lambda t: (idf[t], t)), e[0]))
