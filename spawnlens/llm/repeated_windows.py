@@ -14,6 +14,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,7 +91,7 @@ def hit_runs(data: bytes, known: Repeated) -> Iterator[tuple[int, bytes, int | N
 
 
 def content_key(run: bytes) -> bytes:
-    return hashlib.blake2b(run, digest_size=16).digest()
+    return xxhash.xxh3_128_digest(run)
 
 
 def places(docs: DataFrame, repeated: Repeated) -> DataFrame:
