@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spawnlens.llm.components import components
 from spawnlens.llm.fingerprints import BYTE, STEP, Repeated, mix, repeated_hashes
-from spawnlens.llm.tables import SMALL_SLICE_BYTES, map_text
+from spawnlens.llm.tables import SMALL_SLICE_BYTES, map_text, shuffles_freed
 
 SHINGLE = 5
 #: A shingle in the prefixes of more documents than this makes them a family.
@@ -193,7 +193,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     partner and have no component. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    repeated = repeated_hashes(docs, lambda texts: shingle_sets(texts)[0])
+    with shuffles_freed(docs.sparkSession):
+        repeated = repeated_hashes(docs, lambda texts: shingle_sets(texts)[0])
     every = signatures(docs, repeated, percent).checkpoint()
     possible = every.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
     first = possible.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
