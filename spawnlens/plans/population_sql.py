@@ -143,7 +143,16 @@ SELECT s.globalid, s.strStream, names AS strFullName,
   CAST(coalesce(c.n, 0) AS BIGINT) AS intTotalCarcasses
 FROM survey_visits s LEFT JOIN w ON w.id = s.globalid LEFT JOIN f ON f.id = s.globalid LEFT JOIN c ON c.id = s.globalid WHERE year(dtmDate) = 2024"""
 
+OBSERVER_PEOPLE_SQL = rf"""WITH RECURSIVE o AS (SELECT {TRIMMED_NAMES} FROM survey_observers),
+n AS (SELECT a || ' ' || b AS name, COUNT(*) AS entries FROM o WHERE a || ' ' || b IS NOT NULL GROUP BY ALL),
+near AS (SELECT x.name AS a, y.name AS b FROM n x, n y WHERE lower(x.name) = lower(y.name) OR (abs(length(x.name) - length(y.name)) <= 1 AND EXISTS (
+  FROM range(0, 200) t(i) WHERE i <= length(x.name) AND lower(x.name)[:i] = lower(y.name)[:i] AND
+    (lower(x.name)[i + 2:] = lower(y.name)[i + 2:] OR lower(x.name)[i + 1:] = lower(y.name)[i + 2:] OR lower(x.name)[i + 2:] = lower(y.name)[i + 1:])))),
+r AS (SELECT name AS a, name AS b FROM n UNION SELECT r.a, near.b FROM r JOIN near ON near.a = r.b)
+SELECT a AS strFullName, (SELECT entries FROM n WHERE name = a) AS entries, first(b ORDER BY n.entries DESC, b) AS person FROM r JOIN n ON n.name = r.b GROUP BY a"""
+
 BY_QUERY = {
+    "observer_people": OBSERVER_PEOPLE_SQL,
     "area_under_curve_escapement": AREA_UNDER_CURVE_ESCAPEMENT_SQL,
     "stream_density_per_km": STREAM_DENSITY_PER_KM_SQL,
     "stream_population_trend": STREAM_POPULATION_TREND_SQL,

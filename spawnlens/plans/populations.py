@@ -22,11 +22,11 @@ CARCASS_MEASURES = {"intNumCarcasses": "intTotalCarcasses"} | {
     name: name for name in ("intCountedLast", "intNewNumCarcasses", *reports.CARCASS_NEW_COLUMNS)}
 
 
-def dated_visits(surveys: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Visits with a date: UTC `year`, local `day`, and the `season` in whose July-to-June span that day lies."""
+def dated_visits(surveys: DataFrame, cfg: ReportConfig, *more: str) -> DataFrame:
+    """Visits with a date: UTC `year`, local `day`, the `season` in whose July-to-June span that day lies, and `more` columns."""
     day = F.to_date(tf.utc_to_local(F.col("dtmDate"), cfg.zone))
     return surveys.where("dtmDate IS NOT NULL").select(
-        "globalid", "strStream", "dtmDate", "CreationDate", F.year("dtmDate").alias("year"), day.alias("day"), F.year(F.add_months(day, -6)).alias("season"))
+        "globalid", "strStream", "dtmDate", "CreationDate", F.year("dtmDate").alias("year"), day.alias("day"), F.year(F.add_months(day, -6)).alias("season"), *more)
 
 
 def counted_visits(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:

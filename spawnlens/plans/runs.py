@@ -9,6 +9,7 @@ otherwise.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from spawnlens.config import DEFAULT_YEAR, ReportConfig
 from spawnlens.functions import timefuncs as tf
 from spawnlens.operators import cleaning, relational, rules, temporal
-from spawnlens.plans import analytics, jobs, populations, reports
+from spawnlens.plans import analytics, jobs, people, populations, reports, viewing
 from spawnlens.session import checkpoint_dir, shared_dir
 from spawnlens.sources import schemas, tables, writers
 
@@ -359,6 +360,26 @@ def carcass_version_history(spark: SparkSession, root: str, out_path: str | None
     return spark.read.parquet(path)
 
 
+def viewing_condition_factors(spark: SparkSession, root: str) -> DataFrame:
+    return viewing.viewing_condition_factors(_ds(spark, root), ReportConfig())
+
+
+def observer_people(spark: SparkSession, root: str) -> DataFrame:
+    return people.observer_people(tables.read_table(spark, root, "survey_observers"))
+
+
+def public_survey_release(spark: SparkSession, root: str, secret: str | None = None, out_path: str | None = None) -> DataFrame:
+    """Write the visits without observer names as a table and read it back.
+
+    Releases with the same ``secret`` have the same codes. Without one, a random secret is used once and forgotten, so that
+    codes agree within this release only.
+    """
+    path = out_path or f"{jobs.new_output_root(spark, 'public-release')}/visits"
+    surveys, observers = (tables.read_table(spark, root, t) for t in ("survey_visits", "survey_observers"))
+    people.public_survey_release(surveys, observers, secret or secrets.token_hex(32)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def join_with_suffixes(spark: SparkSession, root: str) -> DataFrame:
     """Every sighting beside its whole survey record."""
     ds = _ds(spark, root)
