@@ -1,8 +1,8 @@
 """Toxicity scores from the nearest labelled examples.
 
 Words are reduced to stems (their first letters). The stems that tell toxic examples from others span a TF-IDF
-space. A document's nearest labelled examples in it are found by exact cosine over an inverted index whose blocks
-know their largest weight per stem, so that blocks which cannot hold a near example are skipped. The neighbours vote
+space. A document's nearest labelled examples in it are found by exact cosine over an inverted index: each stem's list
+of examples is cut into blocks that know their largest weight, so that blocks which cannot hold a near example are skipped. The neighbours vote
 with their similarity; the votes are calibrated on the examples themselves, each judged without its own label.
 """
 
@@ -42,16 +42,69 @@ def stem_counts(text: str, known: dict[str, int], roots: frozenset[str]) -> dict
     return counts
 
 
+def spans(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each begin up to its end, one range after the other."""
+    sizes = ends - begins
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class BlockMaxIndex:
+    """For each term the examples that hold it, in lists that are cut into blocks of examples and know each block's largest weight."""
+
+    def __init__(self, n_terms: int, terms: np.ndarray, rows: np.ndarray, weights: np.ndarray):
+        order = np.lexsort((rows, terms))
+        terms, self.rows, self.weights = terms[order], rows[order], weights[order]
+        blocks = self.rows // BLOCK
+        new = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
+        self.pieces = np.r_[new, len(terms)]  # where each block's piece of a list begins
+        self.blocks = blocks[new]
+        self.peaks = np.maximum.reduceat(self.weights, new) if len(new) else np.empty(0)
+        self.lists = np.searchsorted(terms[new], np.arange(n_terms + 1))  # where each term's pieces begin
+
+    def nearest(self, at: np.ndarray, weight: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and cosines of the nearest examples, largest first, exactly; equal cosines go to the lower row.
+
+        A block's largest weights bound the cosine of its examples. Blocks are read from the largest bound on, each time twice
+        as many, until the next bound is below the last of the nearest found. `but` is a row to leave out.
+        """
+        begins, ends = self.lists[at], self.lists[at + 1]
+        pieces, asked = spans(begins, ends), np.repeat(weight, ends - begins)
+        bounds = np.bincount(self.blocks[pieces], asked * self.peaks[pieces])
+        order = np.argsort(-bounds, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        places = place[self.blocks[pieces]]
+        rows, cosines, read, step = np.empty(0, np.int64), np.empty(0), 0, 1
+        while read < len(order) and bounds[order[read]] > 0:
+            if len(cosines) == NEIGHBOURS and bounds[order[read]] < cosines[-1] - 1e-9:
+                break
+            due = (places >= read) & (places < read + step)
+            first, last = self.pieces[pieces[due]], self.pieces[pieces[due] + 1]
+            entries = spans(first, last)
+            sums = np.bincount(self.rows[entries], np.repeat(asked[due], last - first) * self.weights[entries])
+            found = np.flatnonzero(sums)
+            found = found[found != but]
+            rows, cosines = np.r_[rows, found], np.r_[cosines, sums[found]]
+            best = np.lexsort((rows, -np.round(cosines, 9)))[:NEIGHBOURS]
+            rows, cosines = rows[best], cosines[best]
+            read, step = read + step, 2 * step
+        return rows, cosines
+
+
+def unit_vector(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of a text and their TF-IDF weights, of length 1 together."""
+    at = np.fromiter(sorted(counts), np.int64, len(counts))
+    weight = (1 + np.log([counts[t] for t in at])) * idf[at]
+    return at, weight / (np.linalg.norm(weight) or 1)
+
+
 @dataclass
 class ToxicityModel:
     terms: dict[str, int]
     idf: np.ndarray
-    starts: np.ndarray  # where each example's entries begin, and the end of the last
-    entry_terms: np.ndarray  # the examples' stems ...
-    entry_weights: np.ndarray  # ... and their weights, of length 1 in each example
+    index: BlockMaxIndex
     toxic: np.ndarray
     ids: np.ndarray
-    block_max: np.ndarray  # blocks by terms
     steps: np.ndarray  # calibration: votes from here on ...
     levels: np.ndarray  # ... have this share of toxic examples
     prior: float  # share of toxic examples among those without any known stem
@@ -60,28 +113,8 @@ class ToxicityModel:
     def roots(self) -> frozenset[str]:
         return frozenset(stem[: STEM_LENGTHS[0]] for stem in self.terms)
 
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        at = np.fromiter(sorted(counts), np.int64, len(counts))
-        weight = (1 + np.log([counts[t] for t in at])) * self.idf[at]
-        return at, weight / (np.linalg.norm(weight) or 1)
-
-    def nearest(self, at: np.ndarray, weight: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the nearest examples, largest first, exactly; equal cosines go to the lower row."""
-        bounds = self.block_max[:, at] @ weight
-        asked = np.zeros(len(self.terms))
-        asked[at] = weight
-        rows, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(cosines) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-9:
-                break
-            own = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.ids)))
-            first, last = self.starts[own[0]], self.starts[own[-1] + 1]
-            near = np.add.reduceat(self.entry_weights[first:last] * asked[self.entry_terms[first:last]], self.starts[own] - first)
-            keep = (near > 0) & (own != but)
-            rows, cosines = np.r_[rows, own[keep]], np.r_[cosines, near[keep]]
-            order = np.lexsort((rows, -np.round(cosines, 9)))[:NEIGHBOURS]
-            rows, cosines = rows[order], cosines[order]
-        return rows, cosines
+    def nearest(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        return self.index.nearest(*unit_vector(counts, self.idf))
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """The neighbours' labels weighted by closeness; one vote's worth of the prior keeps far ones from deciding."""
@@ -180,22 +213,20 @@ def build(terms: dict[str, int], idf: np.ndarray, examples: list[tuple[int, int,
     Toxic and other examples are drawn apart; `stands_for` tells how many labelled documents one of each kind stands for.
     """
     none = Counter(toxic for _, toxic, counts in examples if not counts)
-    weights = {kind: n * stands_for[kind] for kind, n in none.items()}
-    prior = weights.get(1, 0.0) / sum(weights.values()) if none else 0.0
+    shares = {kind: n * stands_for[kind] for kind, n in none.items()}
+    prior = shares.get(1, 0.0) / sum(shares.values()) if none else 0.0
     known = [e for e in examples if e[2]]
     # Examples whose heaviest stem agrees lie together: their block has large weights for few stems.
     known.sort(key=lambda e: (max(e[2], key=lambda t: (idf[t], t)), e[0]))
-    starts = np.cumsum([0, *(len(counts) for _, _, counts in known)])
-    model = ToxicityModel(terms, idf, starts, np.empty(0, np.int64), np.empty(0), np.array([e[1] for e in known], float),
-                          np.array([e[0] for e in known], np.int64), np.zeros((-(-len(known) // BLOCK), len(terms))),
-                          np.empty(0), np.empty(0), prior)
-    vectors = [model.vector(counts) for _, _, counts in known]
-    for row, (at, weight) in enumerate(vectors):
-        model.block_max[row // BLOCK, at] = np.maximum(model.block_max[row // BLOCK, at], weight)
+    vectors = [unit_vector(counts, idf) for _, _, counts in known]
+    rows = np.repeat(np.arange(len(known)), [len(at) for at, _ in vectors])
+    held, weights = map(np.concatenate, zip(*vectors)) if known else (np.empty(0, np.int64), np.empty(0))
+    index = BlockMaxIndex(len(terms), held, rows.astype(np.int64), weights)
+    toxic, ids = np.array([e[1] for e in known], float), np.array([e[0] for e in known], np.int64)
+    model = ToxicityModel(terms, idf, index, toxic, ids, np.empty(0), np.empty(0), prior)
     if known:
-        model.entry_terms, model.entry_weights = map(np.concatenate, zip(*vectors))
-        votes = np.array([model.vote(*model.nearest(*vector, but=row)) for row, vector in enumerate(vectors)])
-        model.steps, model.levels = monotone(np.round(votes, 3), model.toxic)
+        votes = np.array([model.vote(*index.nearest(*vector, but=row)) for row, vector in enumerate(vectors)])
+        model.steps, model.levels = monotone(np.round(votes, 3), toxic)
     return model
 
 
@@ -214,7 +245,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         scores, near = [], []
         for text in batch.column("text").to_pylist():
             if counts := stem_counts(text, known.terms, roots) if roots else {}:
-                rows, cosines = known.nearest(*known.vector(counts))
+                rows, cosines = known.nearest(counts)
                 scores.append(known.calibrated(known.vote(rows, cosines)) if len(rows) else known.prior)
                 near.append([{"doc_id": int(known.ids[r]), "similarity": float(c), "toxic": int(known.toxic[r])}
                              for r, c in zip(rows[:EVIDENCE], cosines)])
