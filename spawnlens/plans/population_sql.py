@@ -47,6 +47,17 @@ SELECT season, strStream, strLiveSpecies, CAST(any_value(total) AS BIGINT) AS in
   MIN(day) FILTER (so_far >= 0.1 * total) AS date_10, MIN(day) FILTER (so_far >= 0.5 * total) AS date_50,
   MIN(day) FILTER (so_far >= 0.9 * total) AS date_90, MAX(day) AS last_date FROM t GROUP BY ALL"""
 
+RUN_FORECAST_BY_DATE_SQL = f"""WITH {SIGHTINGS}, d AS (
+  SELECT season, strStream, strLiveSpecies, day, day - make_date(season, 7, 1) AS into_season, SUM(fish) AS fish FROM f GROUP BY ALL HAVING SUM(fish) > 0),
+t AS (SELECT *, SUM(fish) OVER (PARTITION BY season, strStream, strLiveSpecies) AS total FROM d),
+p AS (SELECT t.season, t.strStream, t.strLiveSpecies, t.day, t.total, COUNT(DISTINCT e.season) AS n,
+    coalesce(SUM(e.fish / e.total) FILTER (e.into_season <= t.into_season), 0) AS share
+  FROM t LEFT JOIN t e ON e.season < t.season AND e.strStream IS NOT DISTINCT FROM t.strStream AND e.strLiveSpecies IS NOT DISTINCT FROM t.strLiveSpecies GROUP BY ALL),
+c2 AS (SELECT p.*, (SELECT SUM(fish) FROM d WHERE d.season = p.season AND d.day <= p.day AND d.strStream IS NOT DISTINCT FROM p.strStream
+    AND d.strLiveSpecies IS NOT DISTINCT FROM p.strLiveSpecies) AS so_far FROM p)
+SELECT season, strStream, strLiveSpecies, day AS date, CAST(so_far AS BIGINT) AS intLiveFish, CAST(n AS INTEGER) AS earlier_seasons,
+  CASE WHEN n > 0 THEN share / n END AS expected_share, CASE WHEN share > 0 THEN so_far * n / share END AS forecast, CAST(total AS BIGINT) AS season_fish FROM c2"""
+
 TRIMMED_NAMES = ", ".join(
     rf"translate(regexp_replace({name}, '^[\t\n\x0B\f\r\x1C-\x1F\x{{85}}\p{{Z}}]+|[\t\n\x0B\f\r\x1C-\x1F\x{{85}}\p{{Z}}]+$', '', 'g'), '{{}}', '') AS {alias}"
     for name, alias in (("strFirstName", "a"), ("strLastName", "b")))
@@ -157,6 +168,7 @@ BY_QUERY = {
     "stream_density_per_km": STREAM_DENSITY_PER_KM_SQL,
     "stream_population_trend": STREAM_POPULATION_TREND_SQL,
     "run_timing_by_stream": RUN_TIMING_BY_STREAM_SQL,
+    "run_forecast_by_date": RUN_FORECAST_BY_DATE_SQL,
     "observer_crew_consistency": OBSERVER_CREW_CONSISTENCY_SQL,
     "spawning_hotspot_grid": SPAWNING_HOTSPOT_GRID_SQL,
     "carcass_report_corrections": CARCASS_REPORT_CORRECTIONS_SQL,

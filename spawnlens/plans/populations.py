@@ -95,6 +95,30 @@ def run_timing_by_stream(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
     return days.groupBy(*keys).agg(F.sum("fish").alias("intLiveFish"), F.min("day").alias("first_date"), *reached, F.max("day").alias("last_date"))
 
 
+def run_forecast_by_date(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
+    """What each date's count so far says about the whole season: fish so far over the share that earlier seasons had by that day.
+
+    One row per season, stream, species and date with live fish. `expected_share` is the mean over the earlier seasons with
+    fish; without any it is null, and so is the forecast where none had fish so early. `season_fish` is what the season came to.
+    A day's share is repeated for each later season, so rows grow with the years on record, never with the sightings of a day.
+    """
+    run = ["strStream", "strLiveSpecies"]
+    days = reports.counted_live_sums(counted_visits(ds, cfg), ds.live, cfg).groupBy(*run, "season", "day").agg(F.sum("intLiveFish").alias("fish")).where("fish > 0")
+    season, stream = Window.partitionBy(*run, "season"), Window.partitionBy(*run)
+    days = days.withColumns({
+        "into": F.datediff("day", F.make_date("season", F.lit(7), F.lit(1))), "season_fish": F.sum("fish").over(season),
+        "so_far": F.sum("fish").over(season.orderBy("day")), "seasons": F.array_sort(F.collect_set("season").over(stream))})
+    # Each date counts for its own season with no share, and for every later season with its share of its own.
+    target = F.explode(F.filter("seasons", lambda later: later >= F.col("season"))).alias("target")
+    spread = days.select("*", target).withColumn("share", F.when(F.col("target") > F.col("season"), F.col("fish") / F.col("season_fish")))
+    earlier = F.sum("share").over(Window.partitionBy(*run, "target").orderBy("into").rangeBetween(Window.unboundedPreceding, 0))
+    known = F.array_position("seasons", F.col("season")).cast("int") - 1
+    return spread.withColumns({"earlier": F.coalesce(earlier, F.lit(0.0)), "earlier_seasons": known}).where("target = season").select(
+        "season", *run, F.col("day").alias("date"), F.col("so_far").alias("intLiveFish"), "earlier_seasons",
+        F.try_divide("earlier", "earlier_seasons").alias("expected_share"),
+        F.try_divide(F.col("so_far") * F.col("earlier_seasons"), "earlier").alias("forecast"), "season_fish")
+
+
 def observer_crew_consistency(ds: SurveyDataset, cfg: ReportConfig) -> DataFrame:
     """Per season and stream: visits with a crew, distinct crews, and visits whose crew was also on the visit before.
 

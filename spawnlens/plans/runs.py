@@ -324,6 +324,10 @@ def run_timing_by_stream(spark: SparkSession, root: str) -> DataFrame:
     return populations.run_timing_by_stream(_ds(spark, root), ReportConfig())
 
 
+def run_forecast_by_date(spark: SparkSession, root: str) -> DataFrame:
+    return populations.run_forecast_by_date(_ds(spark, root), ReportConfig())
+
+
 def observer_crew_consistency(spark: SparkSession, root: str) -> DataFrame:
     return populations.observer_crew_consistency(_ds(spark, root), ReportConfig())
 

@@ -67,6 +67,14 @@ def test_run_timing(ds):
     assert rows(populations.run_timing_by_stream(ds, CFG)) == [(2023, "Mill Creek", "Coho", 2, z, z, z, z, z), (2024, "Mill Creek", "Coho", 10, a, a, b, c, c)]
 
 
+def test_forecast(ds):
+    """In 2023 all fish were there by the first of October, so each count of 2024 so far is also its forecast."""
+    z, a, b, c = DATES.values()
+    run = ("Mill Creek", "Coho")
+    assert rows(populations.run_forecast_by_date(ds, CFG)) == [
+        (2023, *run, z, 2, 0, None, None, 2), (2024, *run, a, 1, 1, 1.0, 1.0, 10), (2024, *run, b, 6, 1, 1.0, 6.0, 10), (2024, *run, c, 10, 1, 1.0, 10.0, 10)]
+
+
 def test_crews(ds):
     """The same two people walk twice, then one of them alone."""
     assert rows(populations.observer_crew_consistency(ds, CFG)) == [(2024, "Mill Creek", 3, 2, 1)]
