@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spawnlens.llm.fingerprints import BYTE, STEP, Repeated, mix, repeated_hashes
-from spawnlens.llm.tables import map_text, shuffles_freed
+from spawnlens.llm.tables import large_join, map_text, shuffles_freed
 from spawnlens.session import checkpoint_dir
 
 #: Rows that share an id may have different texts, so cuts belong to an id and a text.
@@ -28,6 +28,8 @@ WINDOW = 50
 PIECE = 20
 #: Runs whose first digit at least so many documents share are compared window by window, each on its own.
 FREQUENT = 200_000
+#: Windows that a task compares at a time, or all of one first digit if those are more.
+COMPARED = 2_000_000
 
 
 def power_hashes(data: np.ndarray, longest: int) -> dict[int, np.ndarray]:
@@ -133,17 +135,11 @@ def contents(docs: DataFrame, repeated: Repeated) -> DataFrame:
 def owners(sent: DataFrame) -> DataFrame:
     """For each run that several documents have a window of: content, and spans (from, to, owner) of its windows.
 
-    The owner is the smallest doc_id that has the window.
+    The owner is the smallest doc_id that has the window. Equal windows have one first digit, so a task takes its digits in
+    order and compares some of them at a time: its memory doesn't follow the size of a partition.
     """
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        smallest: dict[bytes, tuple[int, bool]] = {}
-        for batch in batches:
-            for run, i, shared in zip(*(batch.column(c).to_pylist() for c in ("run", "doc_id", "shared"))):
-                known = smallest.get(run)
-                smallest[run] = (i, shared) if known is None else (min(i, known[0]), shared or known[1] or i != known[0])
-        if not smallest:
-            return
+    def compared(smallest: dict[bytes, tuple[int, bool]]) -> pa.RecordBatch:
         texts = list(smallest)
         ids = np.array([i for i, _ in smallest.values()], np.int64)
         sizes = np.array([len(t) for t in texts]) - WINDOW + 1
@@ -164,10 +160,27 @@ def owners(sent: DataFrame) -> DataFrame:
         named = np.flatnonzero(taken)
         offsets = pa.array(np.r_[np.searchsorted(rows, named), len(rows)].astype(np.int32))
         keys = pa.array([content_key(texts[t]) for t in named], pa.binary())
-        yield pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(offsets, spans)], ["content", "spans"])
+        return pa.RecordBatch.from_arrays([keys, pa.ListArray.from_arrays(offsets, spans)], ["content", "spans"])
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        smallest: dict[bytes, tuple[int, bool]] = {}
+        windows, last = 0, None
+        for batch in batches:
+            for digit, run, i, shared in zip(*(batch.column(c).to_pylist() for c in ("digit", "run", "doc_id", "shared"))):
+                if digit != last and windows >= COMPARED:
+                    yield compared(smallest)
+                    smallest, windows = {}, 0
+                last, known = digit, smallest.get(run)
+                if known is None:
+                    windows += len(run) - WINDOW + 1
+                    smallest[run] = (i, shared)
+                else:
+                    smallest[run] = (min(i, known[0]), shared or known[1] or i != known[0])
+        if smallest:
+            yield compared(smallest)
 
     partitions = int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sent.repartition(partitions, "digit").mapInArrow(work, "content binary, spans array<struct<from: int, to: int, owner: long>>")
+    return sent.repartition(partitions, "digit").sortWithinPartitions("digit").mapInArrow(work, "content binary, spans array<struct<from: int, to: int, owner: long>>")
 
 
 def window_hashes(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -196,7 +209,7 @@ def write_cuts(docs: DataFrame, copies: DataFrame, path: str) -> None:
     """
     numbered = docs.where("doc_id IS NOT NULL").join(copies.select(*ROW), ROW, "left_anti")
     repeated = repeated_hashes(numbered, digits_of, size_bits=28, frequent_from=FREQUENT)
-    found = places(numbered, repeated).join(owners(contents(numbered, repeated)), "content")
+    found = large_join(places(numbered, repeated), owners(contents(numbered, repeated)), "content")
     found = found.select(*ROW, "start", F.filter("spans", lambda s: s.owner < F.col("doc_id")).alias("spans")).where(F.size("spans") > 0)
     cuts = found.select(*ROW, F.transform("spans", lambda s: F.struct(
         (F.col("start") + s["from"]).alias("from"), (F.col("start") + s.to + WINDOW - 1).alias("to"))).alias("spans"))
