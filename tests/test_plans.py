@@ -5,6 +5,7 @@ import pytest
 
 from spawnlens.config import ReportConfig
 from spawnlens.plans import reports
+from spawnlens.session import rows_filtered_before_joins
 from spawnlens.sources.tables import load_dataset
 
 CFG = ReportConfig()
@@ -57,3 +58,21 @@ def test_observations_are_aggregated_before_the_survey_join(ds):
     join_at = plan.index("Join LeftOuter")
     agg_at = plan.index("Aggregate [parentglobalid")
     assert agg_at > join_at
+
+
+@pytest.mark.parametrize("prepared", [False, True])
+@pytest.mark.parametrize("build", [reports.live_detail, reports.carcass_detail])
+def test_observations_of_other_years_are_not_shuffled(spark, ds, build, prepared):
+    """With more surveys than can be broadcast, observations pass a filter of the year's survey ids before the shuffle."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        surveys = reports.survey_context(ds, CFG)
+        if prepared:
+            surveys = surveys.localCheckpoint().where(f"report_year = {CFG.year}")
+        with rows_filtered_before_joins(spark):
+            plan = plan_text(build(ds, CFG, surveys))
+    finally:
+        spark.conf.set(threshold, before)
+    assert any("might_contain" in line and "parentglobalid" in line for line in plan.splitlines())
